@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from triplake.functions.contract import schema_drift, schema_of
 from triplake.operators import audits, bronze, cleanse, facts, ledger, reports, runlog
-from triplake.session import prepare
+from triplake.plans.lake import Lake
+from triplake.plans.load import Loader, layer_counts_for, seed_lake
+from triplake.session import fresh_folder, prepare
 from triplake.sources import tables
 from triplake.sources.listing import MANIFEST_COLUMNS, invalid_file_names
 from triplake.sources.snapshot import Snapshot
@@ -276,7 +278,120 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.stage_durations(_snap(spark, folder).run_log)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "schema_drift", "schema_of", "audits", "bronze", "cleanse",
-    "facts", "ledger", "reports", "runlog", "prepare", "tables", "MANIFEST_COLUMNS", "invalid_file_names",
-    "Snapshot"}]
+
+
+# ---------------------------------------------------------------- lake loads
+#
+# These jobs write a new lake under the session's shared work folder
+# (``spark.checkpoint.dir``), seeded with the ledger and run log of the input
+# folder, and return what they read back from it.
+
+
+
+def _new_loader(spark: SparkSession, folder: str) -> Loader:
+    snap = _snap(spark, folder)
+    lake = seed_lake(Lake(spark, fresh_folder(spark, "lake")), snap.ledger, snap.run_log)
+    return Loader(lake, snap.conformed, snap.listing, snap.landing_root)
+
+
+def bronze_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Full bronze load: every validly named landed file, read back from bronze."""
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild(stages=("bronze",))
+    return loader.lake.read("bronze")
+
+
+def silver_refine(spark: SparkSession, folder: str) -> DataFrame:
+    """Full bronze and silver load; the stored silver table."""
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild(stages=("bronze", "silver"))
+    return loader.lake.read("silver")
+
+
+def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Full bronze and silver load; the stored reject quarantine."""
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild(stages=("bronze", "silver"))
+    return loader.lake.read("rejects")
+
+
+def _gold(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild()
+    return loader.lake.read(table)
+
+
+def daily_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load; the stored daily fact."""
+    return _gold(spark, folder, "daily_fact")
+
+
+def payment_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load; the stored payment fact."""
+    return _gold(spark, folder, "payment_fact")
+
+
+def hourly_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load; the stored hourly fact."""
+    return _gold(spark, folder, "hourly_fact")
+
+
+def lake_full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rebuild of all six layers; rows per table and period read back."""
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild()
+    return loader.lake.period_counts()
+
+
+def period_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rebuild, then reconcile the stored layers per file period."""
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild()
+    lake = loader.lake
+    return audits.period_reconciliation(
+        lake.read("bronze"), lake.read("silver"), lake.read("rejects"),
+        lake.read("daily_fact"), lake.read("payment_fact"), lake.read("hourly_fact"),
+    )
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the periods of pending files; their layer counts afterwards."""
+    loader = _new_loader(spark, folder)
+    periods = loader.refresh()
+    return layer_counts_for(loader.lake, periods)
+
+
+def stage_runner(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all stages, only when files are pending; the run-log events appended."""
+    loader = _new_loader(spark, folder)
+    loader.refresh(stages=("bronze", "silver", "gold"), only_new=True)
+    return loader.log.frame(spark)
+
+
+def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Run an incremental refresh; the ledger rows it appended."""
+    loader = _new_loader(spark, folder)
+    loader.refresh()
+    return loader.appended_ledger_rows()
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a refresh after bronze, rerun it, and compare with an uninterrupted run.
+
+    One row per (table, period) present in either lake: rows after the
+    restart, rows of the uninterrupted load, and whether they agree.
+    """
+    stopped = _new_loader(spark, folder)
+    stopped.refresh(stages=("bronze",))
+    snap = _snap(spark, folder)
+    resumed = Loader(stopped.lake, snap.conformed, snap.listing, snap.landing_root)
+    resumed.refresh()
+    clean = _new_loader(spark, folder)
+    clean.refresh()
+    keys = ["table_name", "dataset_year", "dataset_month"]
+    a = resumed.lake.period_counts().withColumnRenamed("rows", "rows_after_restart")
+    b = clean.lake.period_counts().withColumnRenamed("rows", "rows_uninterrupted")
+    return a.join(b, on=keys, how="full_outer").select(
+        *keys, "rows_after_restart", "rows_uninterrupted",
+        F.col("rows_after_restart").eqNullSafe(F.col("rows_uninterrupted")).alias("equal"),
+    )
