@@ -12,15 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.contract import schema_drift, schema_of
-from triplake.operators import audits, bronze, cleanse, facts, ledger, reports, runlog
-from triplake.plans.lake import Lake
+from triplake import streaming
+from triplake.functions.contract import BRONZE_COLUMNS, SILVER_COLUMNS, schema_drift, schema_of
+from triplake.operators import (
+    anomalies,
+    approx,
+    audits,
+    bronze,
+    cleanse,
+    clusters,
+    facts,
+    forecast,
+    ledger,
+    models,
+    reports,
+    runlog,
+)
+from triplake.plans.lake import DAILY_TYPES, HOURLY_TYPES, Lake
 from triplake.plans.load import Loader, layer_counts_for, seed_lake
 from triplake.session import fresh_folder, prepare
 from triplake.sources import tables
 from triplake.sources.listing import MANIFEST_COLUMNS, invalid_file_names
 from triplake.sources.snapshot import Snapshot
 
+DAILY_COLUMNS = tuple(n for n, _ in DAILY_TYPES)
+HOURLY_COLUMNS = tuple(n for n, _ in HOURLY_TYPES)
+
 
 def _snap(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(prepare(spark), folder)
@@ -395,3 +412,113 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         *keys, "rows_after_restart", "rows_uninterrupted",
         F.col("rows_after_restart").eqNullSafe(F.col("rows_uninterrupted")).alias("equal"),
     )
+
+
+# ---------------------------------------------------------------- streaming
+#
+# The trip tables are read as file streams (one per layout) and processed
+# with ``availableNow`` triggers; results are read back from the sinks.
+
+
+def _trip_stream(spark: SparkSession, folder: str):
+    sources = [streaming.StreamSource(folder, f"{name}.parquet") for name in tables.TRIP_LAYOUTS]
+    snap = _snap(spark, folder)
+    return snap, streaming.bronze_stream(streaming.conformed_trip_stream(spark, sources), snap.manifest)
+
+
+def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream trip rows into a bronze sink; the rows it holds afterwards."""
+    _, bronze_stream = _trip_stream(spark, folder)
+    run = fresh_folder(spark, "stream-bronze")
+    streaming.ingest_bronze(bronze_stream, f"{run}/bronze", f"{run}/_checkpoints/bronze")
+    return streaming.read_partitioned(spark, f"{run}/bronze", BRONZE_COLUMNS)
+
+
+def streaming_silver_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Split streamed trips into silver and rejects; the silver rows."""
+    _, bronze_stream = _trip_stream(spark, folder)
+    run = fresh_folder(spark, "stream-silver")
+    streaming.split_silver(bronze_stream, f"{run}/silver", f"{run}/rejects", f"{run}/_checkpoints/split")
+    return streaming.read_partitioned(spark, f"{run}/silver", SILVER_COLUMNS)
+
+
+def streaming_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the daily fact from streamed trips; its latest snapshot."""
+    _, bronze_stream = _trip_stream(spark, folder)
+    run = fresh_folder(spark, "stream-daily")
+    streaming.maintain_snapshot(streaming.daily_fact_stream(bronze_stream), f"{run}/daily_fact",
+                                f"{run}/_checkpoints/daily")
+    return streaming.latest_snapshot(spark, f"{run}/daily_fact").select(*DAILY_COLUMNS)
+
+
+def streaming_hourly_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the hourly fact from streamed trips; its latest snapshot."""
+    _, bronze_stream = _trip_stream(spark, folder)
+    run = fresh_folder(spark, "stream-hourly")
+    streaming.maintain_snapshot(streaming.hourly_fact_stream(bronze_stream), f"{run}/hourly_fact",
+                                f"{run}/_checkpoints/hourly")
+    return streaming.latest_snapshot(spark, f"{run}/hourly_fact").select(*HOURLY_COLUMNS)
+
+
+def streaming_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Running reject counts per period and rule; the latest snapshot."""
+    _, bronze_stream = _trip_stream(spark, folder)
+    run = fresh_folder(spark, "stream-rejects")
+    streaming.maintain_snapshot(streaming.reject_monitor_stream(bronze_stream), f"{run}/reject_monitor",
+                                f"{run}/_checkpoints/rejects")
+    return streaming.latest_snapshot(spark, f"{run}/reject_monitor").select(
+        "dataset_year", "dataset_month", "reason", "rows")
+
+
+def streaming_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch the listing as a stream; the landed files that need loading."""
+    snap = _snap(spark, folder)
+    listing = streaming.StreamSource(folder, f"{tables.RAW_LISTING}.parquet").read_stream(spark)
+    pending = streaming.pending_file_stream(listing, snap.ledger, snap.landing_root)
+    run = fresh_folder(spark, "stream-files")
+    streaming.append_to_sink(pending, f"{run}/pending", f"{run}/_checkpoints/pending")
+    return spark.read.parquet(f"{run}/pending").select(*MANIFEST_COLUMNS, "reason")
+
+
+# ---------------------------------------------------------------- statistics and models
+
+
+def approx_total_quantiles_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of the trip total per payment label."""
+    return approx.total_quantiles_by_payment(_snap(spark, folder).silver())
+
+
+def approx_distinct_zone_pairs_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct pickup-dropoff pairs per file period and date."""
+    return approx.distinct_zone_pairs_by_day(_snap(spark, folder).trip_metrics())
+
+
+def fare_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on 2023 Jan-Apr valid trips, evaluate total-amount predictions on May-Jun."""
+    features = models.trip_features(_snap(spark, folder).silver())
+    train = models.in_months(features, 2023, (1, 2, 3, 4))
+    test = models.in_months(features, 2023, (5, 6)).where(F.col("total_amount").isNotNull())
+    return models.evaluate_by_month(train, test, "total_amount", models.FARE_FEATURES)
+
+
+def trip_duration_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on 2023 Jan-Apr valid trips, evaluate duration predictions on May-Jun."""
+    features = models.trip_features(_snap(spark, folder).silver())
+    train = models.in_months(features, 2023, (1, 2, 3, 4))
+    test = models.in_months(features, 2023, (5, 6))
+    return models.evaluate_by_month(train, test, "duration_min", models.DURATION_FEATURES)
+
+
+def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast daily valid trips of the month after the daily fact history."""
+    return forecast.daily_demand_forecast(daily_fact_rows(spark, folder))
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones clustered by hour-of-day demand profile."""
+    return clusters.zone_demand_clusters(_snap(spark, folder).trip_metrics())
+
+
+def anomalous_trip_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips scored for unusual distance, duration, speed and amounts."""
+    return anomalies.anomalous_trips(_snap(spark, folder).trip_metrics())

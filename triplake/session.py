@@ -38,7 +38,11 @@ def work_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder that every "
             "executor can reach"
         )
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        # DataFrame.checkpoint() writes to the context's folder; use the same one.
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
