@@ -12,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Measures scored, as expressions over trip metrics.
-MEASURES = {
-    "distance": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0))),
-    "duration": F.log1p(F.greatest(F.col("duration_min"), F.lit(0.0))),
-    "speed": F.col("speed_mph"),
-    "total": F.col("total_amount"),
-    "revenue_per_mile": F.col("revenue_per_mile"),
-}
+
+
+def measures() -> dict[str, Column]:
+    """Measures scored, as expressions over trip metrics."""
+    return {
+        "distance": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0))),
+        "duration": F.log1p(F.greatest(F.col("duration_min"), F.lit(0.0))),
+        "speed": F.col("speed_mph"),
+        "total": F.col("total_amount"),
+        "revenue_per_mile": F.col("revenue_per_mile"),
+    }
+
 # A trip is flagged when its largest robust score exceeds this.
 SCORE_LIMIT = 6.0
 # Plain limits for readings no meter should produce.
@@ -36,13 +40,14 @@ def _finite(c: Column) -> Column:
 
 def anomalous_trips(trip_rows: DataFrame) -> DataFrame:
     """Every valid trip with its robust score, the reasons, and a flag."""
-    scored_input = trip_rows.select("*", *[_finite(e).alias(f"m_{n}") for n, e in MEASURES.items()])
+    named = measures()
+    scored_input = trip_rows.select("*", *[_finite(e).alias(f"m_{n}") for n, e in named.items()])
     stats = scored_input.agg(
-        *[F.percentile_approx(f"m_{n}", [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"q_{n}") for n in MEASURES]
+        *[F.percentile_approx(f"m_{n}", [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"q_{n}") for n in named]
     )
     joined = scored_input.crossJoin(F.broadcast(stats))
     zs = {}
-    for n in MEASURES:
+    for n in named:
         q = F.col(f"q_{n}")
         scale = (q[2] - q[0]) / IQR_TO_SIGMA
         zs[n] = F.when(scale > 0, F.abs(F.col(f"m_{n}") - q[1]) / scale)

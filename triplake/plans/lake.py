@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.contract import BRONZE_TYPES, REJECT_TYPES, SILVER_TYPES, schema_of
@@ -150,18 +150,30 @@ class Lake:
             self._prepared(table, df).write.insertInto(f"{self.database}.{table}_data", overwrite=True)
 
     def replace_periods(self, table: str, df: DataFrame, periods) -> None:
-        """Replace only ``periods``: those with rows are rewritten, the rest emptied."""
+        """Replace only ``periods``: those with rows are rewritten, the rest emptied.
+
+        The periods that received rows are observed while writing (a set of a
+        few period keys, gathered with the write itself), so finding the
+        periods to empty costs no extra pass over the data.
+        """
         periods = sorted(set(periods))
         if not periods:
             return
+        seen = Observation(f"periods_{table}")
+        observed = df.where(period_filter(periods)).observe(
+            seen, F.collect_set(F.struct(*PERIOD)).alias("periods")
+        )
         with _overwrite_mode(self.spark, "dynamic"):
-            self._prepared(table, df.where(period_filter(periods))).write.insertInto(
-                f"{self.database}.{table}_data", overwrite=True
-            )
-        present = {
-            (r["dataset_year"], r["dataset_month"])
-            for r in self.read(table).where(period_filter(periods)).select(*PERIOD).distinct().collect()
-        }
+            self._prepared(table, observed).write.insertInto(f"{self.database}.{table}_data", overwrite=True)
+        try:
+            present = {(int(r[0]), int(r[1])) for r in seen.get["periods"]}
+        except Exception:
+            # No metrics arrive when the optimizer prunes an empty input away;
+            # ask the data itself in that case.
+            present = {
+                (int(r[0]), int(r[1]))
+                for r in df.where(period_filter(periods)).select(*PERIOD).distinct().collect()
+            }
         for year, month in periods:
             if (year, month) not in present:
                 self.clear_period(table, year, month)

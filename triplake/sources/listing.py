@@ -72,6 +72,9 @@ def list_landing(spark: SparkSession, landing_root: str) -> DataFrame:
 
     Uses the ``binaryFile`` source without selecting ``content``, so only
     file statuses are read.  Zero-byte files are not listed by that source.
+    Paths are fully qualified URIs, the same form Spark reports for a row's
+    source file, so listing paths and ``source_file`` values compare equal;
+    pass ``qualified_path(spark, landing_root)`` as the landing root.
     """
     files = (
         spark.read.format("binaryFile")
@@ -79,10 +82,18 @@ def list_landing(spark: SparkSession, landing_root: str) -> DataFrame:
         .load(landing_root)
         .select("path", "length", "modificationTime")
     )
-    path = F.regexp_replace(F.col("path"), r"^file:", "")
+    path = F.col("path")
     return files.select(
         path.alias("file_path"),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.col("length").alias("file_size"),
         F.col("modificationTime").alias("file_mod_time"),
     )
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as listings and file metadata report it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
