@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake import streaming
-from triplake.functions.contract import BRONZE_COLUMNS, SILVER_COLUMNS, schema_drift, schema_of
+from triplake.functions.contract import BRONZE_COLUMNS, SILVER_COLUMNS, TRIP_COLUMNS, schema_drift, schema_of
 from triplake.operators import (
     anomalies,
     approx,
@@ -72,7 +72,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of validly named landed files conformed to the contract, with source_file."""
-    return _snap(spark, folder).landed_rows()
+    return _snap(spark, folder).landed_rows().select(*TRIP_COLUMNS, "source_file")
 
 
 def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions import periods
 from triplake.functions.contract import BRONZE_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
 from triplake.operators.joins import bounded_broadcast
 from triplake.sources.listing import valid_files
 
 
 def landed_trip_rows(conformed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Conformed rows whose ``source_file`` is a landed file with a valid name.
+    """Conformed rows of validly named landed files, with their file period.
 
-    A left-semi join on the file path against the valid part of the manifest,
-    which has one row per file and is broadcast behind a size check; repeated
-    raw rows stay repeated.
+    An inner join on the file path against the valid part of the manifest,
+    which has one row per file and is broadcast behind a size check: the
+    period comes from the file's name once per file, not from parsing every
+    row, and a filter on the period (a report range, an incremental refresh)
+    is applied to the few manifest rows before the join.  Repeated raw rows
+    stay repeated.
     """
-    files = valid_files(manifest).select(F.col("file_path").alias(SOURCE_FILE))
-    kept = conformed.join(bounded_broadcast(files), on=SOURCE_FILE, how="left_semi")
-    return kept.select(*TRIP_COLUMNS, SOURCE_FILE)
+    files = valid_files(manifest).select(
+        F.col("file_path").alias(SOURCE_FILE), "dataset_year", "dataset_month"
+    ).dropDuplicates([SOURCE_FILE])
+    kept = conformed.join(bounded_broadcast(files), on=SOURCE_FILE, how="inner")
+    return kept.select(*TRIP_COLUMNS, SOURCE_FILE, "dataset_year", "dataset_month")
 
 
 def to_bronze(rows: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Add the file period (from the file name) and the pickup period.
-
-    ``rows`` are conformed rows of validly named files.  The file name is the
-    last segment of ``source_file``, so the period is read from the path.
-    """
+    """Add the pickup period to rows that carry their file period."""
     pickup = F.col("tpep_pickup_datetime")
     cols = [F.col(c) for c in TRIP_COLUMNS] + [
-        periods.name_year(SOURCE_FILE).alias("dataset_year"),
-        periods.name_month(SOURCE_FILE).alias("dataset_month"),
+        F.col("dataset_year"),
+        F.col("dataset_month"),
         F.year(pickup).cast("int").alias("pickup_year"),
         F.month(pickup).cast("int").alias("pickup_month"),
     ]

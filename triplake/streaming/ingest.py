@@ -26,14 +26,12 @@ from triplake.functions.contract import (
     BRONZE_COLUMNS,
     REJECT_COLUMNS,
     SILVER_COLUMNS,
-    SOURCE_FILE,
-    TRIP_COLUMNS,
     conform,
 )
 from triplake.operators import facts
-from triplake.operators.bronze import to_bronze
+from triplake.operators.bronze import landed_trip_rows, to_bronze
 from triplake.operators.ledger import pending_files
-from triplake.sources.listing import landed_files, valid_files
+from triplake.sources.listing import landed_files
 from triplake.sources.raw import union_all
 
 PERIOD = ("dataset_year", "dataset_month")
@@ -67,9 +65,7 @@ def bronze_stream(trips: DataFrame, manifest: DataFrame) -> DataFrame:
     A stream-static join against the valid part of the manifest (one row
     per file), so rows of invalidly named or sub-folder files never pass.
     """
-    files = F.broadcast(valid_files(manifest).select(F.col("file_path").alias(SOURCE_FILE)))
-    kept = trips.join(files, on=SOURCE_FILE, how="inner").select(*TRIP_COLUMNS, SOURCE_FILE)
-    return to_bronze(kept).select(*BRONZE_COLUMNS)
+    return to_bronze(landed_trip_rows(trips, manifest)).select(*BRONZE_COLUMNS)
 
 
 def _run(query) -> None:
