@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplake.functions import rules
 from triplake.functions.contract import BRONZE_COLUMNS, TRIP_COLUMNS
+from triplake.operators.joins import bounded_broadcast
 
 PERIOD = ("dataset_year", "dataset_month")
 
@@ -40,14 +42,53 @@ def lost_rows(rejects: DataFrame) -> DataFrame:
     return rejects.where(only_missing).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("lost_rows"))
 
 
+def _canonical(df: DataFrame, col: str) -> Column:
+    """A value that hashes equal exactly when grouping treats it as equal.
+
+    Grouping treats every NaN as one value and -0.0 as 0.0; hashing does not,
+    so floating columns are mapped to one NaN and one zero first.
+    """
+    if isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType)):
+        c = F.col(col)
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return F.col(col)
+
+
+def repeated_values(df: DataFrame, value_cols: tuple[str, ...] | list[str],
+                    keys: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Row values occurring more than once per key, with their count ``n``.
+
+    Exact, but the full rows are never shuffled: first only a 64-bit hash of
+    each row is counted per key; rows whose hash occurs once are unique.  Only
+    rows whose hash repeats (true repeats and rare collisions) are regrouped
+    on their full values.  The repeated hashes are checkpointed, and broadcast
+    when their number is bounded; partial aggregation collapses a large group
+    of copies on the map side.
+    """
+    keys, value_cols = list(keys), list(value_cols)
+    digest = F.xxhash64(*[_canonical(df, c) for c in value_cols]).alias("_row_hash")
+    hashed = df.select(*keys, *value_cols, digest)
+    repeated_hashes = (
+        hashed.groupBy(*keys, "_row_hash").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1).select(*keys, "_row_hash")
+        .checkpoint(eager=True)
+    )
+    candidates = hashed.join(bounded_broadcast(repeated_hashes), on=[*keys, "_row_hash"], how="left_semi")
+    return (
+        candidates.groupBy(*keys, *value_cols).agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select(*keys, "n")
+    )
+
+
 def duplicate_trips(bronze: DataFrame) -> DataFrame:
     """Exactly repeated bronze rows per file period.
 
-    Grouping on all columns treats NULL as equal to NULL and NaN as equal to
-    NaN.  Partial aggregation collapses a group of copies on the map side, so
-    even a group holding a large share of all rows shuffles one row per task.
+    Rows repeat when all columns are equal, NULL matching NULL and NaN
+    matching NaN.
     """
-    groups = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    value_cols = [c for c in BRONZE_COLUMNS if c not in PERIOD]
+    groups = repeated_values(bronze, value_cols, keys=PERIOD)
     return groups.groupBy(*PERIOD).agg(
         F.count(F.lit(1)).alias("duplicate_groups"), F.sum(F.col("n") - 1).alias("extra_rows")
     )
@@ -56,33 +97,27 @@ def duplicate_trips(bronze: DataFrame) -> DataFrame:
 def file_quality_scorecard(bronze_with_source: DataFrame) -> DataFrame:
     """Per loaded file: rows read, valid, rejected, late, incomplete and repeated.
 
-    Rows are first grouped by file and the 19 conformed contract columns (the
-    rule outcomes depend only on those and the file period, so they are
-    constant within a group and ride along as keys); the second aggregation
-    counts rows and distinct values per file.  Both are partial-then-final
-    aggregations, so repeated rows are combined before any shuffle.
+    Row outcomes are counted in one aggregation per file.  Extra repeats (rows
+    minus distinct values of the 19 contract columns) are the repeated-value
+    groups of each file, found without shuffling whole rows.
     """
     flagged = bronze_with_source.withColumn("is_pickup_outside_dataset", rules.outside_period())
     reasons = rules.reject_reasons()
-    classified = flagged.select(
-        "source_file",
-        *PERIOD,
-        *TRIP_COLUMNS,
-        rules.is_valid().alias("valid"),
-        F.array_contains(reasons, "outside_period").alias("late"),
-        F.array_contains(reasons, "missing_value").alias("incomplete"),
+    valid = rules.is_valid()
+    counts = flagged.groupBy("source_file", *PERIOD).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(valid, 1)).alias("silver_rows"),
+        F.count(F.when(~valid, 1)).alias("reject_rows"),
+        F.count(F.when(F.array_contains(reasons, "outside_period"), 1)).alias("outside_period_rows"),
+        F.count(F.when(F.array_contains(reasons, "missing_value"), 1)).alias("missing_value_rows"),
     )
-    distinct_rows = classified.groupBy("source_file", *PERIOD, *TRIP_COLUMNS, "valid", "late", "incomplete").agg(
-        F.count(F.lit(1)).alias("n")
+    repeats = (
+        repeated_values(bronze_with_source, TRIP_COLUMNS, keys=("source_file",))
+        .groupBy("source_file").agg(F.sum(F.col("n") - 1).alias("extra_repeats"))
     )
-    n = F.col("n")
-    return distinct_rows.groupBy("source_file", *PERIOD).agg(
-        F.sum(n).alias("raw_rows"),
-        F.sum(F.when(F.col("valid"), n).otherwise(0)).alias("silver_rows"),
-        F.sum(F.when(~F.col("valid"), n).otherwise(0)).alias("reject_rows"),
-        F.sum(F.when(F.col("late"), n).otherwise(0)).alias("outside_period_rows"),
-        F.sum(F.when(F.col("incomplete"), n).otherwise(0)).alias("missing_value_rows"),
-        (F.sum(n) - F.count(F.lit(1))).alias("extra_repeats"),
+    return counts.join(repeats, on="source_file", how="left").select(
+        "source_file", *PERIOD, "raw_rows", "silver_rows", "reject_rows", "outside_period_rows",
+        "missing_value_rows", F.coalesce("extra_repeats", F.lit(0).cast("bigint")).alias("extra_repeats"),
     )
 
 

@@ -104,3 +104,67 @@ FACT_BUILDERS = {
     "payment_fact": payment_fact,
     "hourly_fact": hourly_fact,
 }
+
+
+# The finest grain every fact rolls up from: file period, date, hour and payment.
+CUBE_KEYS = ("dataset_year", "dataset_month", "trip_date", "trip_hour", "payment_type", "payment_desc")
+CUBE_MEASURES = {
+    "total": "total_amount",
+    "distance": "trip_distance",
+    "duration": "duration_min",
+    "speed": "speed_mph",
+    "tip": "tip_ratio",
+    "rpm": "revenue_per_mile",
+}
+
+
+def gold_cube(trip_rows: DataFrame) -> DataFrame:
+    """Sums and non-NULL counts of every fact measure at the finest fact grain.
+
+    Building the three facts from this cube scans the trips once instead of
+    three times; the cube holds at most one row per period, date, hour and
+    payment code, so it is tiny next to the trips and each fact is a small
+    roll-up of it.  Sums propagate NaN and count only non-NULL values, so the
+    rolled-up means equal the direct ones.
+    """
+    aggs = [F.count(F.lit(1)).alias("trips")]
+    for short, col in CUBE_MEASURES.items():
+        aggs += [F.sum(col).alias(f"s_{short}"), F.count(col).alias(f"n_{short}")]
+    return trip_rows.groupBy(*CUBE_KEYS).agg(*aggs)
+
+
+def _rolled_mean(short: str) -> Column:
+    n = F.sum(f"n_{short}")
+    return F.when(n > 0, F.sum(f"s_{short}") / n)
+
+
+def _rolled_volume() -> list[Column]:
+    return [
+        F.sum("trips").alias("trips"),
+        F.sum("s_total").alias("revenue"),
+        _rolled_mean("total").alias("avg_ticket"),
+    ]
+
+
+def facts_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """The daily, payment and hourly facts rolled up from ``gold_cube``."""
+    return {
+        "daily_fact": cube.groupBy(*DAILY_KEYS).agg(
+            *_rolled_volume(),
+            _rolled_mean("distance").alias("avg_distance_mi"),
+            _rolled_mean("duration").alias("avg_duration_min"),
+            _rolled_mean("speed").alias("avg_speed_mph"),
+            _rolled_mean("tip").alias("avg_tip_ratio"),
+        ),
+        "payment_fact": cube.groupBy(*PAYMENT_KEYS).agg(
+            *_rolled_volume(),
+            _rolled_mean("tip").alias("avg_tip_ratio"),
+            _rolled_mean("rpm").alias("avg_revenue_per_mile"),
+        ),
+        "hourly_fact": cube.groupBy(*HOURLY_KEYS).agg(
+            *_rolled_volume(),
+            _rolled_mean("distance").alias("avg_distance_mi"),
+            _rolled_mean("duration").alias("avg_duration_min"),
+            _rolled_mean("speed").alias("avg_speed_mph"),
+        ),
+    }

@@ -103,16 +103,20 @@ class Loader:
                 self.lake.replace_periods(table, frame, periods)
 
     def build_gold(self, periods=None) -> None:
-        """Write the three facts from stored silver for ``periods``."""
+        """Write the three facts from stored silver for ``periods``.
+
+        Silver is scanned once into the fact cube, which is checkpointed in
+        the shared folder; the three facts are roll-ups of that small table.
+        """
         silver = self.lake.read("silver")
         if periods is not None:
             silver = silver.where(period_filter(periods))
-        metrics = facts.trip_metrics(silver)
-        for table, build in facts.FACT_BUILDERS.items():
+        cube = facts.gold_cube(facts.trip_metrics(silver)).checkpoint(eager=True)
+        for table, frame in facts.facts_from_cube(cube).items():
             if periods is None:
-                self.lake.replace_all(table, build(metrics))
+                self.lake.replace_all(table, frame)
             else:
-                self.lake.replace_periods(table, build(metrics), periods)
+                self.lake.replace_periods(table, frame, periods)
 
     # ------------------------------------------------------------ ledger
     def _record(self, files: DataFrame, only_status: str | None = None) -> None:
