@@ -52,8 +52,13 @@ def moving_average(value: str, order: str, rows: int = 7, by: tuple[str, ...] =
     return F.avg(value).over(w)
 
 
+def _first(df: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows of a sorted report (all rows when None)."""
+    return df if limit is None else df.limit(limit)
+
+
 def daily_trend(daily: DataFrame, year: int = DEFAULT_YEAR, month_from: int = DEFAULT_MONTH_FROM,
-                month_to: int = DEFAULT_MONTH_TO) -> DataFrame:
+                month_to: int = DEFAULT_MONTH_TO, limit: int | None = None) -> DataFrame:
     """Daily trips, revenue and ticket with seven-row moving means.
 
     The window is unpartitioned, but it runs on the aggregated daily fact,
@@ -61,11 +66,11 @@ def daily_trend(daily: DataFrame, year: int = DEFAULT_YEAR, month_from: int = DE
     Missing dates are skipped, not zero, and early dates average fewer rows.
     """
     base = in_period(daily, year, month_from, month_to).select("trip_date", "trips", "revenue", "avg_ticket")
-    return base.select(
+    return _first(base.select(
         "*",
         moving_average("trips", "trip_date").alias("trips_ma7"),
         moving_average("revenue", "trip_date").alias("revenue_ma7"),
-    ).orderBy("trip_date")
+    ).orderBy("trip_date"), limit)
 
 
 def payment_totals_by_label(payment: DataFrame) -> DataFrame:
@@ -84,25 +89,25 @@ def payment_grand_total(payment: DataFrame, year: int = DEFAULT_YEAR, month_from
 
 
 def payment_mix(payment: DataFrame, year: int = DEFAULT_YEAR, month_from: int = DEFAULT_MONTH_FROM,
-                month_to: int = DEFAULT_MONTH_TO) -> DataFrame:
+                month_to: int = DEFAULT_MONTH_TO, limit: int | None = None) -> DataFrame:
     """Each payment label's trips and revenue with its share of all of them."""
     by_label = (
         in_period(payment, year, month_from, month_to)
         .groupBy("payment_desc")
         .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
     )
-    return with_shares(by_label, {"trips": "trips_pct", "revenue": "revenue_pct"}).orderBy(
+    return _first(with_shares(by_label, {"trips": "trips_pct", "revenue": "revenue_pct"}).orderBy(
         F.desc("revenue"), "payment_desc"
-    )
+    ), limit)
 
 
 def hourly_profile(hourly: DataFrame, year: int = DEFAULT_YEAR, month_from: int = DEFAULT_MONTH_FROM,
-                   month_to: int = DEFAULT_MONTH_TO) -> DataFrame:
+                   month_to: int = DEFAULT_MONTH_TO, limit: int | None = None) -> DataFrame:
     """Trips, revenue and mean ticket per hour of day, quietest hours first.
 
     ``mean_avg_ticket`` is the unweighted mean of the (date, hour) tickets.
     """
-    return (
+    report = (
         in_period(hourly, year, month_from, month_to)
         .groupBy("trip_hour")
         .agg(
@@ -112,6 +117,7 @@ def hourly_profile(hourly: DataFrame, year: int = DEFAULT_YEAR, month_from: int
         )
         .orderBy(F.asc("trips"), F.desc("revenue"), "trip_hour")
     )
+    return _first(report, limit)
 
 
 def ratecode_mix(silver: DataFrame, year: int = DEFAULT_YEAR, month_from: int = DEFAULT_MONTH_FROM,
