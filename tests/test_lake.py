@@ -157,6 +157,10 @@ def test_drifting_layouts_conform_to_one_bronze(spark, landing, scratch):
     assert fees[4] == 0 and fees[1] == 30 and fees[2] == 30
     silver, rejects = lake.read("silver").count(), lake.read("rejects").count()
     assert silver + rejects == 120
+    # The load's audits add up to its tables.
+    assert loader.audits["bronze"].agg(F.sum("rows")).first()[0] == 120
+    assert loader.audits["silver"].agg(F.sum("rows")).first()[0] == silver
+    assert loader.audits["rejects"].agg(F.sum("rows")).first()[0] == rejects
     # Conforming twice changes nothing.
     again = conform_layouts({"bronze": lake.read("bronze").select(*TRIP_COLUMNS)})
     assert again.schema == lake.read("bronze").select(*TRIP_COLUMNS).schema

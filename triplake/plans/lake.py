@@ -106,6 +106,7 @@ class Lake:
                 # Tables registered over existing data see no partitions until
                 # the catalog learns them from the folder layout.
                 self.spark.catalog.recoverPartitions(f"{self.database}.{table}_data")
+            self._add_missing_columns(table, columns)
             cols = ", ".join(f"`{n}`" for n, _ in columns)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {cols} FROM {self.data_name(table)}")
         for table, columns in CONTROL_TABLES.items():
@@ -115,6 +116,16 @@ class Lake:
             )
         return self
 
+    def _add_missing_columns(self, table: str, columns) -> None:
+        """Evolve an existing table: columns the layer gained are added as NULL.
+
+        Stored rows read the new columns as NULL; nothing is rewritten.
+        """
+        present = set(self.spark.table(f"{self.database}.{table}_data").columns)
+        missing = [(n, t) for n, t in columns if n not in present]
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.data_name(table)} ADD COLUMNS ({_ddl(missing)})")
+
     # ------------------------------------------------------------ reads
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.contract import schema_of
-from triplake.operators import cleanse, facts
+from triplake.operators import audits, cleanse, facts
 from triplake.operators.bronze import bronze_rows
 from triplake.operators.ledger import ERROR, SUCCESS, ledger_entries, pending_files
 from triplake.plans.lake import PERIOD, RUN_LOG_TYPES, Lake, period_filter
@@ -59,6 +59,7 @@ class Loader:
         self.manifest = landed_files(listing, landing_root)
         self.log = RunEvents()
         self.ledger_rows: list[DataFrame] = []
+        self.audits: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ logging
     def _event(self, stage: str, status: str, started: dt.datetime, message: str = "") -> None:
@@ -90,6 +91,7 @@ class Loader:
             self.lake.replace_all("bronze", rows)
         else:
             self.lake.replace_periods("bronze", rows, periods)
+        self.audits["bronze"] = audits.bronze_audit(self.lake.read("bronze"))
 
     def build_silver(self, periods=None) -> None:
         """Write silver and rejects from stored bronze for ``periods``."""
@@ -101,6 +103,7 @@ class Loader:
                 self.lake.replace_all(table, frame)
             else:
                 self.lake.replace_periods(table, frame, periods)
+            self.audits[table] = audits.row_counts(self.lake.read(table), PERIOD)
 
     def build_gold(self, periods=None) -> None:
         """Write the three facts from stored silver for ``periods``.
