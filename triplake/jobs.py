@@ -506,7 +506,7 @@ def trip_duration_prediction(spark: SparkSession, folder: str) -> DataFrame:
     features = models.trip_features(_snap(spark, folder).silver())
     train = models.in_months(features, 2023, (1, 2, 3, 4))
     test = models.in_months(features, 2023, (5, 6))
-    return models.evaluate_by_month(train, test, "duration_min", models.DURATION_FEATURES)
+    return models.evaluate_by_month(train, test, "duration_min", models.DURATION_FEATURES, log_target=True)
 
 
 def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
