@@ -42,13 +42,15 @@ def anomalous_trips(trip_rows: DataFrame) -> DataFrame:
     """Every valid trip with its robust score, the reasons, and a flag."""
     named = measures()
     scored_input = trip_rows.select("*", *[_finite(e).alias(f"m_{n}") for n, e in named.items()])
+    # All quartiles in one uncorrelated scalar subquery: computed once with
+    # partial aggregation, then projected as one column of the scoring scan.
     stats = scored_input.agg(
-        *[F.percentile_approx(f"m_{n}", [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"q_{n}") for n in named]
-    )
-    joined = scored_input.crossJoin(F.broadcast(stats))
+        F.struct(*[F.percentile_approx(f"m_{n}", [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(n) for n in named])
+    ).scalar()
+    joined = scored_input.select("*", stats.alias("__quartiles"))
     zs = {}
     for n in named:
-        q = F.col(f"q_{n}")
+        q = F.col("__quartiles")[n]
         scale = (q[2] - q[0]) / IQR_TO_SIGMA
         zs[n] = F.when(scale > 0, F.abs(F.col(f"m_{n}") - q[1]) / scale)
     score = F.greatest(*[F.coalesce(z, F.lit(0.0)) for z in zs.values()])

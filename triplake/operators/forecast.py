@@ -4,7 +4,7 @@ A seasonal-naive model with trend: each weekday of the next month gets the
 mean daily trips of that weekday over the last four weeks of history, scaled
 by the month-over-month growth in trips per active day.  All steps run on the
 daily fact aggregated to one row per date, so the work after the fact scan is
-a few hundred rows; one-row bounds are joined by broadcast.
+a few hundred rows; the last date and the growth are scalar subqueries.
 """
 
 from __future__ import annotations
@@ -23,33 +23,34 @@ def _iso_weekday(c):
 def daily_demand_forecast(daily_fact: DataFrame, window_days: int = LEVEL_WINDOW_DAYS) -> DataFrame:
     """Forecast valid trips per date of the month after the last history date."""
     per_date = daily_fact.groupBy("trip_date").agg(F.sum("trips").alias("trips"))
-    bounds = per_date.agg(F.max("trip_date").alias("last_date")).select(
-        "last_date",
-        F.trunc("last_date", "month").alias("last_month"),
-        F.add_months(F.trunc("last_date", "month"), -1).alias("prev_month"),
-        F.add_months(F.trunc("last_date", "month"), 1).alias("next_month"),
-    )
-    b = F.broadcast(bounds)
-    dated = per_date.crossJoin(b)
+    # The last history date is one uncorrelated scalar subquery, projected once.
+    dated = per_date.select("*", per_date.agg(F.max("trip_date")).scalar().alias("last_date"))
+    last_month = F.trunc("last_date", "month")
     levels = (
         dated.where(F.col("trip_date") > F.date_sub("last_date", window_days))
         .groupBy(_iso_weekday("trip_date").alias("day_of_week"))
         .agg(F.avg("trips").alias("weekday_level"), F.count(F.lit(1)).alias("level_days"))
     )
     month_of = F.trunc("trip_date", "month")
-    growth = dated.agg(
-        F.avg(F.when(month_of == F.col("last_month"), F.col("trips"))).alias("last_month_daily"),
-        F.avg(F.when(month_of == F.col("prev_month"), F.col("trips"))).alias("prev_month_daily"),
-    ).select(
-        F.coalesce(F.try_divide("last_month_daily", "prev_month_daily"), F.lit(1.0)).alias("growth")
+    # One row: the growth and the dates of the month after the history.
+    ahead = dated.agg(
+        F.coalesce(
+            F.try_divide(
+                F.avg(F.when(month_of == last_month, F.col("trips"))),
+                F.avg(F.when(month_of == F.add_months(last_month, -1), F.col("trips"))),
+            ),
+            F.lit(1.0),
+        ).alias("growth"),
+        F.add_months(F.max(last_month), 1).alias("next_month"),
     )
-    dates = bounds.select(
+    dates = ahead.select(
+        "growth",
         F.explode(F.sequence("next_month", F.last_day("next_month"), F.expr("INTERVAL 1 DAY"))).alias(
-            "forecast_date")
-    ).select("forecast_date", _iso_weekday("forecast_date").alias("day_of_week"))
+            "forecast_date"),
+    ).select("forecast_date", _iso_weekday("forecast_date").alias("day_of_week"), "growth")
     return (
+        # levels has at most seven rows, one per weekday.
         dates.join(F.broadcast(levels), on="day_of_week", how="left")
-        .crossJoin(F.broadcast(growth))
         .select(
             "forecast_date",
             "day_of_week",

@@ -33,14 +33,14 @@ def with_shares(df: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Add the share of each measure's grand total as a percentage.
 
     ``measures`` maps a measure column to the name of its share column.  The
-    grand total is a one-row aggregate joined back by broadcast, so the
-    shares cost one extra pass over ``df`` (an already aggregated frame).
+    grand totals are one uncorrelated scalar subquery, run once and projected
+    as a single column, so the shares cost one extra pass over ``df`` (an
+    already aggregated frame) and no join.
     """
-    totals = df.agg(*[F.sum(m).alias(f"__total_{m}") for m in measures])
-    joined = df.crossJoin(F.broadcast(totals))
-    return joined.select(
+    totals = df.agg(F.struct(*[F.sum(m).alias(m) for m in measures])).scalar()
+    return df.select("*", totals.alias("__totals")).select(
         *df.columns,
-        *[percent_of(m, f"__total_{m}").alias(share) for m, share in measures.items()],
+        *[percent_of(m, F.col("__totals")[m]).alias(share) for m, share in measures.items()],
     )
 
 
