@@ -214,6 +214,16 @@ def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_pickup_zones(_snap(spark, folder).silver())
 
 
+def zone_pair_top_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest pickup-dropoff pairs of each file period, with their share."""
+    return reports.zone_pair_top_flows(_snap(spark, folder).silver())
+
+
+def fare_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips per file period whose total is off the sum of its fare components."""
+    return audits.fare_total_mismatches(_snap(spark, folder).silver())
+
+
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue, ticket and speed by ISO weekday and pickup hour."""
     return reports.weekday_hour_profile(_snap(spark, folder).trip_metrics())
@@ -414,6 +424,31 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_after_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a freshly loaded lake again and show that no layer changes.
+
+    After a full load the only pending files are those that can never load
+    (names without a valid period, whose latest attempt is an ERROR), so the
+    refresh rebuilds no period.  One row per (table, period) present before
+    or after the refresh: the rows after the full load, the rows after the
+    refresh, whether they agree, and the stage events the refresh logged.
+    """
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild()
+    before = loader.lake.period_counts().withColumnRenamed("rows", "rows_before").checkpoint(eager=True)
+    snap = _snap(spark, folder)
+    again = Loader(loader.lake, snap.conformed, snap.listing, snap.landing_root)
+    again.refresh()
+    logged = ",".join(f"{stage}:{status}" for _, stage, status, _ in again.log.events)
+    keys = ["table_name", "dataset_year", "dataset_month"]
+    after = loader.lake.period_counts().withColumnRenamed("rows", "rows_after")
+    return before.join(after, on=keys, how="full_outer").select(
+        *keys, "rows_before", "rows_after",
+        F.col("rows_before").eqNullSafe(F.col("rows_after")).alias("unchanged"),
+        F.lit(logged).alias("refresh_events"),
+    )
+
+
 # ---------------------------------------------------------------- streaming
 #
 # The trip tables are read as file streams (one per layout) and processed

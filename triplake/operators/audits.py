@@ -203,3 +203,46 @@ def period_reconciliation(bronze: DataFrame, silver_rows: DataFrame, reject_rows
         F.coalesce("hourly_trips", zero).alias("hourly_trips"),
         "silver_revenue",
     )
+
+
+# Money columns that make up a trip's total amount, in contract order.
+FARE_COMPONENTS = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+    "congestion_surcharge", "airport_fee",
+)
+# Differences up to half a cent are rounding of the two-decimal amounts.
+CENT_TOLERANCE = 0.005
+
+
+def fare_total_mismatches(silver: DataFrame) -> DataFrame:
+    """Valid trips whose total differs from the sum of its fare components.
+
+    Per file period: valid trips, trips with a total to check (not NULL or
+    NaN), trips whose total is more than half a cent away from the sum of
+    the components (a NULL component counts as zero, as layouts that lack a
+    column carry it as NULL), their share of checked trips, the summed
+    difference (total minus components) and the largest absolute one.
+    """
+    components = F.lit(0.0)
+    for c in FARE_COMPONENTS:
+        components = components + F.coalesce(F.col(c), F.lit(0.0))
+    total = F.col("total_amount")
+    checked = total.isNotNull() & ~F.isnan(total)
+    gap = F.when(checked, total - components)
+    off = F.abs(gap) > CENT_TOLERANCE
+    return (
+        silver.select(*PERIOD, checked.alias("checked"), gap.alias("gap"), off.alias("off"))
+        .groupBy(*PERIOD)
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(F.col("checked"), 1)).alias("checked_trips"),
+            F.count(F.when(F.col("off"), 1)).alias("mismatched_trips"),
+            F.sum(F.when(F.col("off"), F.col("gap"))).alias("mismatch_amount"),
+            F.max(F.when(F.col("off"), F.abs("gap"))).alias("max_abs_mismatch"),
+        )
+        .select(
+            *PERIOD, "trips", "checked_trips", "mismatched_trips",
+            F.try_divide(F.col("mismatched_trips").cast("double"), F.col("checked_trips")).alias("mismatch_share"),
+            "mismatch_amount", "max_abs_mismatch",
+        )
+    )

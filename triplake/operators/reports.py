@@ -213,3 +213,29 @@ def refunds_by_period(silver: DataFrame) -> DataFrame:
             (F.col("refund_trips") / F.col("rows")).alias("refund_share"),
         )
     )
+
+
+def zone_pair_top_flows(silver: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` busiest pickup-dropoff zone pairs of each file period.
+
+    Pairs are aggregated first (partial aggregation absorbs a hot pair), so
+    at most one row per zone pair and period reaches the shuffle.  The period
+    totals and the ranking share one window partitioning, so they cost a
+    single exchange, and the rank limit is applied on each map task before
+    it.  Ties go to the smaller pickup zone, then the smaller dropoff zone,
+    with NULL zones last.  ``trips_pct`` is the pair's share of the period's
+    valid trips.
+    """
+    period = ("dataset_year", "dataset_month")
+    pairs = silver.groupBy(*period, "pulocationid", "dolocationid").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    by_period = Window.partitionBy(*period)
+    ranked = by_period.orderBy(F.desc("trips"), F.asc_nulls_last("pulocationid"), F.asc_nulls_last("dolocationid"))
+    with_total = pairs.select("*", F.sum("trips").over(by_period).alias("period_trips"))
+    return (
+        with_total.select("*", F.row_number().over(ranked).cast("int").alias("rank"))
+        .where(F.col("rank") <= top)
+        .select(*period, "rank", "pulocationid", "dolocationid", "trips", "revenue",
+                percent_of("trips", "period_trips").alias("trips_pct"))
+    )
