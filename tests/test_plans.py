@@ -48,3 +48,27 @@ def test_one_scan_per_layout_and_pruned_columns(spark, small):
     # Only the columns the report needs are read from the trips.
     scan = [line for line in text.splitlines() if "yellow_trips.parquet" in line][0]
     assert "fare_amount" not in scan and "store_and_fwd_flag" not in scan
+
+
+LAKE_OR_STREAM = {
+    "bronze_full_load", "silver_refine", "reject_quarantine", "daily_fact", "payment_fact", "hourly_fact",
+    "lake_full_rebuild", "incremental_refresh", "period_reconciliation", "ledger_append", "stage_runner",
+}
+PAIRWISE_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
+
+
+def _read_only_jobs():
+    from triplake.sql import reference_sql
+
+    names = {n for n in reference_sql() if n not in LAKE_OR_STREAM and not n.startswith("streaming_")}
+    names = {"lost_rows" if n == "reference_lost_rows" else n for n in names}
+    return sorted(names | {"anomalous_trip_detection", "daily_demand_forecast",
+                           "approx_distinct_zone_pairs_by_day"})
+
+
+@pytest.mark.parametrize("name", _read_only_jobs())
+def test_read_only_jobs_pair_no_rows_and_stay_in_the_jvm(spark, small, name):
+    """No job joins rows pairwise or sends rows through Python."""
+    text = plan(getattr(jobs, name)(spark, small))
+    assert not any(node in text for node in PAIRWISE_NODES), name
+    assert not any(node in text for node in PYTHON_NODES), name
