@@ -108,3 +108,51 @@ def test_refresh_after_full_load_changes_no_layer(spark, data_dir):
     assert [e.split(":")[0] for e in events if e.endswith("START") or e.endswith("SKIPPED")] == [
         "bronze", "silver", "gold"]
     assert out.where(F.col("rows_before").isNull() | F.col("rows_after").isNull()).count() == 0
+
+
+TRIP_SCHEMA = ("dataset_year int, dataset_month int, tpep_pickup_datetime timestamp, "
+               "tpep_dropoff_datetime timestamp, ratecodeid int, airport_fee double, total_amount double, "
+               "trip_distance double, passenger_count int")
+
+
+def _trip(pickup, dropoff, rate=1, fee=0.0, total=20.0, distance=3.0, passengers=1, period=(2023, 1)):
+    from tests.rows import ts
+
+    return (*period, ts(pickup), ts(dropoff), rate, fee, total, distance, passengers)
+
+
+def test_dropoff_period_check_on_built_rows(spark):
+    from triplake.operators.reports import dropoff_period_check
+
+    rows = [
+        _trip("2023-01-10 08:00:00", "2023-01-10 08:20:00"),
+        _trip("2023-01-31 23:50:00", "2023-02-01 00:10:00"),           # crosses the month's end
+        _trip("2023-01-05 08:00:00", "2023-01-06 08:00:01"),           # just over a day
+        _trip("2023-01-05 08:00:00", "2023-01-06 08:00:00"),           # exactly a day: not over
+        _trip("2023-01-30 08:00:00", "2023-02-03 08:00:00"),           # both
+        _trip("2023-01-30 08:00:00", None),                             # no dropoff: neither
+    ]
+    row = dropoff_period_check(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()[0]
+    assert (row.trips, row.dropoff_outside_period, row.over_day_trips) == (6, 2, 2)
+    assert math.isclose(row.dropoff_outside_share, 2 / 6)
+
+
+def test_airport_trips_and_passenger_mix_on_built_rows(spark):
+    from triplake.operators.reports import airport_trips, passenger_mix
+
+    t = ("2023-01-10 08:00:00", "2023-01-10 08:40:00")
+    rows = [
+        _trip(*t, rate=2, fee=None, total=70.0, distance=17.0),        # JFK rate, fee unknown
+        _trip(*t, rate=3, fee=0.0, total=90.0, distance=16.0),         # Newark rate
+        _trip(*t, rate=1, fee=1.75, total=40.0, distance=10.0, passengers=2),  # fee only
+        _trip(*t, rate=2, fee=1.75, total=80.0, distance=18.0),        # rate and fee: counted once
+        _trip(*t, rate=1, fee=None, total=10.0, passengers=2),         # not an airport trip
+    ]
+    frame = spark.createDataFrame(rows, TRIP_SCHEMA)
+    a = airport_trips(frame).collect()[0]
+    assert (a.trips, a.airport_trips, a.jfk_rate_trips, a.newark_rate_trips, a.airport_fee_trips) == (5, 4, 2, 1, 2)
+    assert math.isclose(a.airport_revenue, 280.0) and math.isclose(a.avg_airport_ticket, 70.0)
+    assert math.isclose(a.avg_airport_distance_mi, 15.25) and a.airport_trips_pct == 80.0
+    mix = {r.passenger_count: r for r in passenger_mix(frame).collect()}
+    assert (mix[1].trips, mix[1].trips_pct, mix[2].trips, mix[2].trips_pct) == (3, 60.0, 2, 40.0)
+    assert math.isclose(mix[2].avg_ticket, 25.0)

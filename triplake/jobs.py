@@ -224,6 +224,21 @@ def fare_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return audits.fare_total_mismatches(_snap(spark, folder).silver())
 
 
+def dropoff_period_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips per file period ending outside the file's month or lasting over a day."""
+    return reports.dropoff_period_check(_snap(spark, folder).silver())
+
+
+def passenger_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips, revenue and ticket per file period and passenger count, with shares."""
+    return reports.passenger_mix(_snap(spark, folder).silver())
+
+
+def airport_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """JFK, Newark and airport-fee trips per file period."""
+    return reports.airport_trips(_snap(spark, folder).silver())
+
+
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue, ticket and speed by ISO weekday and pickup hour."""
     return reports.weekday_hour_profile(_snap(spark, folder).trip_metrics())

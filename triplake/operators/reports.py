@@ -239,3 +239,81 @@ def zone_pair_top_flows(silver: DataFrame, top: int = 10) -> DataFrame:
         .select(*period, "rank", "pulocationid", "dolocationid", "trips", "revenue",
                 percent_of("trips", "period_trips").alias("trips_pct"))
     )
+
+
+# A day in minutes: trips lasting longer were most likely left on the meter.
+DAY_MINUTES = 24 * 60.0
+
+
+def dropoff_period_check(silver: DataFrame) -> DataFrame:
+    """Valid trips per file period whose dropoff leaves the file's month.
+
+    Cleaning checks only the pickup against the file period, so a trip that
+    crosses midnight at the month's end, or a meter left running for days,
+    still counts.  Per period: valid trips, trips whose dropoff falls in
+    another year-month than the file period, trips lasting over a day, and
+    the share of trips ending outside the period.
+    """
+    dropoff = F.col("tpep_dropoff_datetime")
+    outside = (F.year(dropoff) != F.col("dataset_year")) | (F.month(dropoff) != F.col("dataset_month"))
+    minutes = (F.unix_seconds(dropoff) - F.unix_seconds("tpep_pickup_datetime")) / F.lit(60.0)
+    return (
+        silver.groupBy("dataset_year", "dataset_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(outside, 1)).alias("dropoff_outside_period"),
+            F.count(F.when(minutes > DAY_MINUTES, 1)).alias("over_day_trips"),
+        )
+        .select("*", F.try_divide(F.col("dropoff_outside_period").cast("double"), F.col("trips"))
+                .alias("dropoff_outside_share"))
+    )
+
+
+def passenger_mix(silver: DataFrame) -> DataFrame:
+    """Valid trips, revenue and mean ticket per file period and passenger count.
+
+    Passenger counts are as cleaned (a missing count is one passenger).
+    ``trips_pct`` is the count's share of the period's valid trips; the
+    period total is a window over the aggregated rows (at most one row per
+    distinct count), so it adds no pass over the trips.
+    """
+    period = ("dataset_year", "dataset_month")
+    by_count = silver.groupBy(*period, "passenger_count").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("total_amount").alias("avg_ticket"),
+    )
+    return by_count.select(
+        "*", percent_of("trips", F.sum("trips").over(Window.partitionBy(*period))).alias("trips_pct")
+    )
+
+
+# Rate codes of the airport flat and metered fares: 2 JFK, 3 Newark.
+AIRPORT_RATECODES = (2, 3)
+
+
+def airport_trips(silver: DataFrame) -> DataFrame:
+    """Airport trips per file period.
+
+    An airport trip has the JFK or Newark rate code or paid an airport fee.
+    Per period: valid trips, airport trips, those on the JFK rate, on the
+    Newark rate and with a fee, airport revenue, mean airport ticket and
+    distance, and the airport share of valid trips.
+    """
+    rate = F.col("ratecodeid")
+    fee = F.col("airport_fee") > 0
+    airport = rate.isin(*AIRPORT_RATECODES) | fee
+    return (
+        silver.groupBy("dataset_year", "dataset_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(airport, 1)).alias("airport_trips"),
+            F.count(F.when(rate == 2, 1)).alias("jfk_rate_trips"),
+            F.count(F.when(rate == 3, 1)).alias("newark_rate_trips"),
+            F.count(F.when(fee, 1)).alias("airport_fee_trips"),
+            F.sum(F.when(airport, F.col("total_amount"))).alias("airport_revenue"),
+            F.avg(F.when(airport, F.col("total_amount"))).alias("avg_airport_ticket"),
+            F.avg(F.when(airport, F.col("trip_distance"))).alias("avg_airport_distance_mi"),
+        )
+        .select("*", percent_of("airport_trips", "trips").alias("airport_trips_pct"))
+    )
