@@ -82,6 +82,13 @@ SILVER_TYPES = BRONZE_TYPES + (
     ("payment_desc", "string"),
 )
 
+# Silver and the reject quarantine as one stored split: every bronze row once,
+# labelled when valid, with its reasons when rejected, and its outcome.
+OUTCOME = "outcome"
+VALID_OUTCOME = "valid"
+REJECTED_OUTCOME = "rejected"
+SPLIT_TYPES = SILVER_TYPES + (("reject_reasons", "array<string>"), (OUTCOME, "string"))
+
 
 def normalize_name(name: str) -> str:
     """Column spelling shared by every layout.

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import labels, rules
-from triplake.functions.contract import REJECT_COLUMNS, SILVER_COLUMNS
+from triplake.functions.contract import (
+    LABEL_COLUMNS,
+    OUTCOME,
+    REJECT_COLUMNS,
+    REJECTED_OUTCOME,
+    SILVER_COLUMNS,
+    VALID_OUTCOME,
+)
 
 
 def classify(bronze: DataFrame) -> DataFrame:
@@ -25,6 +32,25 @@ def rejects(bronze: DataFrame) -> DataFrame:
     return classify(bronze).where(F.size("reject_reasons") > 0).select(*REJECT_COLUMNS)
 
 
+def split(bronze: DataFrame) -> DataFrame:
+    """Every bronze row exactly once, as a valid trip or a rejected one.
+
+    One projection computes both sides: valid rows carry their labels,
+    rejected rows all their reasons, and ``outcome`` says which is which, so
+    silver and the quarantine are written from a single scan of bronze.
+    The outcome is the valid-trip predicate and its negation, so no row can
+    land on both sides or on neither.
+    """
+    valid = rules.is_valid()
+    labelled = labels.with_labels(classify(bronze))
+    return labelled.select(
+        *[c for c in SILVER_COLUMNS if c not in LABEL_COLUMNS],
+        *[F.when(valid, F.col(c)).alias(c) for c in LABEL_COLUMNS],
+        F.when(~valid, F.col("reject_reasons")).alias("reject_reasons"),
+        F.when(valid, F.lit(VALID_OUTCOME)).otherwise(F.lit(REJECTED_OUTCOME)).alias(OUTCOME),
+    )
+
+
 def flag_cleaning_summary(bronze: DataFrame) -> DataFrame:
     """How each raw store-and-forward flag value maps to its cleaned value."""
     return (

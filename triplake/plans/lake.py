@@ -2,11 +2,14 @@
 
 Layer tables are Parquet tables registered in the session catalog over
 folders under the lake root, partitioned by file period
-(``dataset_year``, ``dataset_month``).  Each is published under its own name
-as a view that restores the contract column order (partition columns are
-stored last).  Rewrites go through the catalog: a full load overwrites the
-whole table; an incremental load overwrites only the periods it rebuilt, and
-periods left without rows are overwritten with nothing, so no stale month
+(``dataset_year``, ``dataset_month``).  Silver and the reject quarantine are
+stored together in one split table, partitioned by period and outcome, so a
+single scan of bronze writes both; each is published as a view over its
+outcome's partitions.  Every layer is published under its own name as a
+view that restores the contract column order (partition columns are stored
+last).  Rewrites go through the catalog: a full load overwrites the whole
+table; an incremental load overwrites only the periods it rebuilt, and
+partitions left without rows are overwritten with nothing, so no stale month
 survives.
 """
 
@@ -18,7 +21,16 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.contract import BRONZE_TYPES, REJECT_TYPES, SILVER_TYPES, schema_of
+from triplake.functions.contract import (
+    BRONZE_TYPES,
+    OUTCOME,
+    REJECT_TYPES,
+    REJECTED_OUTCOME,
+    SILVER_TYPES,
+    SPLIT_TYPES,
+    VALID_OUTCOME,
+    schema_of,
+)
 
 PERIOD = ("dataset_year", "dataset_month")
 
@@ -47,6 +59,30 @@ LAYERS: dict[str, tuple[tuple[str, str], ...]] = {
     "hourly_fact": HOURLY_TYPES,
 }
 
+# Stored tables: silver and rejects share the split table.
+SPLIT_TABLE = "split"
+STORED: dict[str, tuple[tuple[str, str], ...]] = {
+    "bronze": BRONZE_TYPES,
+    SPLIT_TABLE: SPLIT_TYPES,
+    "daily_fact": DAILY_TYPES,
+    "payment_fact": PAYMENT_TYPES,
+    "hourly_fact": HOURLY_TYPES,
+}
+# Layers published as views over one outcome of the split table.
+SPLIT_VIEWS = {"silver": VALID_OUTCOME, "rejects": REJECTED_OUTCOME}
+SPLIT_OUTCOMES = (VALID_OUTCOME, REJECTED_OUTCOME)
+
+
+def partition_columns(table: str) -> tuple[str, ...]:
+    """Partition columns of a stored table, in folder order."""
+    return PERIOD + ((OUTCOME,) if table == SPLIT_TABLE else ())
+
+
+def stored_table(layer: str) -> str:
+    """The stored table holding a layer's rows."""
+    return SPLIT_TABLE if layer in SPLIT_VIEWS else layer
+
+
 LEDGER_TYPES = (
     ("file_name", "string"), ("file_path", "string"), ("file_mod_time", "timestamp"), ("file_size", "bigint"),
     ("status", "string"), ("processed_at", "timestamp"),
@@ -65,9 +101,10 @@ def _ddl(columns) -> str:
     return ", ".join(f"`{n}` {_SQL_TYPES[t]}" for n, t in columns)
 
 
-def _stored(columns) -> tuple[tuple[str, str], ...]:
-    """Storage order: data columns, then the partition columns."""
-    return tuple(c for c in columns if c[0] not in PERIOD) + tuple(c for c in columns if c[0] in PERIOD)
+def _stored(columns, parts: tuple[str, ...] = PERIOD) -> tuple[tuple[str, str], ...]:
+    """Storage order: data columns, then the partition columns in folder order."""
+    types = dict(columns)
+    return tuple(c for c in columns if c[0] not in parts) + tuple((p, types[p]) for p in parts)
 
 
 def period_filter(periods) -> F.Column:
@@ -97,18 +134,22 @@ class Lake:
     def create(self) -> "Lake":
         """Create missing tables (never touching existing data) and publish views."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
-        for table, columns in LAYERS.items():
+        for table, columns in STORED.items():
+            parts = partition_columns(table)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.data_name(table)} ({_ddl(_stored(columns))}) USING parquet "
-                f"PARTITIONED BY (dataset_year, dataset_month) LOCATION '{self.root}/{table}'"
+                f"CREATE TABLE IF NOT EXISTS {self.data_name(table)} ({_ddl(_stored(columns, parts))}) "
+                f"USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.root}/{table}'"
             )
             if _path_exists(self.spark, f"{self.root}/{table}"):
                 # Tables registered over existing data see no partitions until
                 # the catalog learns them from the folder layout.
                 self.spark.catalog.recoverPartitions(f"{self.database}.{table}_data")
             self._add_missing_columns(table, columns)
+        for layer, columns in LAYERS.items():
             cols = ", ".join(f"`{n}`" for n, _ in columns)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {cols} FROM {self.data_name(table)}")
+            source = self.data_name(stored_table(layer))
+            where = f" WHERE `{OUTCOME}` = '{SPLIT_VIEWS[layer]}'" if layer in SPLIT_VIEWS else ""
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer)} AS SELECT {cols} FROM {source}{where}")
         for table, columns in CONTROL_TABLES.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(columns)}) USING parquet "
@@ -150,63 +191,82 @@ class Lake:
 
     # ------------------------------------------------------------ writes
     def _prepared(self, table: str, df: DataFrame) -> DataFrame:
-        stored = [n for n, _ in _stored(LAYERS[table])]
-        # Rebalance on the period so each output file holds one period and
-        # adaptive execution splits a large period over several tasks.
-        return df.select(*stored).hint("rebalance", *PERIOD)
+        parts = partition_columns(table)
+        stored = [n for n, _ in _stored(STORED[table], parts)]
+        # Rebalance on the partition columns so each output file holds one
+        # partition and adaptive execution splits a large one over several tasks.
+        return df.select(*stored).hint("rebalance", *parts)
 
     def replace_all(self, table: str, df: DataFrame) -> None:
-        """Replace every period of a layer table with ``df``."""
+        """Replace every partition of a stored table with ``df``."""
         with _overwrite_mode(self.spark, "static"):
             self._prepared(table, df).write.insertInto(f"{self.database}.{table}_data", overwrite=True)
 
     def replace_periods(self, table: str, df: DataFrame, periods) -> None:
-        """Replace only ``periods``: those with rows are rewritten, the rest emptied.
+        """Replace only ``periods``: partitions with rows are rewritten, the rest emptied.
 
-        The periods that received rows are observed while writing (a set of a
-        few period keys, gathered with the write itself), so finding the
-        periods to empty costs no extra pass over the data.
+        The partitions that received rows are observed while writing (a set
+        of a few partition keys, gathered with the write itself), so finding
+        the partitions to empty costs no extra pass over the data.
         """
         periods = sorted(set(periods))
         if not periods:
             return
-        seen = Observation(f"periods_{table}")
+        parts = partition_columns(table)
+        seen = Observation(f"partitions_{table}")
         observed = df.where(period_filter(periods)).observe(
-            seen, F.collect_set(F.struct(*PERIOD)).alias("periods")
+            seen, F.collect_set(F.struct(*parts)).alias("partitions")
         )
         with _overwrite_mode(self.spark, "dynamic"):
             self._prepared(table, observed).write.insertInto(f"{self.database}.{table}_data", overwrite=True)
         try:
-            present = {(int(r[0]), int(r[1])) for r in seen.get["periods"]}
+            rows = seen.get["partitions"]
         except Exception:
             # No metrics arrive when the optimizer prunes an empty input away;
             # ask the data itself in that case.
-            present = {
-                (int(r[0]), int(r[1]))
-                for r in df.where(period_filter(periods)).select(*PERIOD).distinct().collect()
-            }
+            rows = df.where(period_filter(periods)).select(*parts).distinct().collect()
+        present = {(int(r[0]), int(r[1]), *r[2:]) for r in rows}
+        outcomes = [(o,) for o in SPLIT_OUTCOMES] if table == SPLIT_TABLE else [()]
         for year, month in periods:
-            if (year, month) not in present:
-                self.clear_period(table, year, month)
-
-    def clear_period(self, table: str, year: int, month: int) -> None:
-        """Overwrite one period of a layer table with no rows."""
-        data_cols = [c for c in _stored(LAYERS[table]) if c[0] not in PERIOD]
+            for rest in outcomes:
+                key = (int(year), int(month), *rest)
+                if key not in present:
+                    self.clear_partition(table, dict(zip(parts, key)))
+
+    def clear_partition(self, table: str, values: dict) -> None:
+        """Overwrite one partition of a stored table with no rows."""
+        parts = partition_columns(table)
+        data_cols = [c for c in _stored(STORED[table], parts) if c[0] not in parts]
         view = f"empty_{table}_{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([], schema_of(data_cols)).createOrReplaceTempView(view)
         cols = ", ".join(f"`{n}`" for n, _ in data_cols)
+        spec = ", ".join(f"{k}={_sql_literal(values[k])}" for k in parts)
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.data_name(table)} "
-            f"PARTITION (dataset_year={int(year)}, dataset_month={int(month)}) SELECT {cols} FROM `{view}`"
+            f"INSERT OVERWRITE TABLE {self.data_name(table)} PARTITION ({spec}) SELECT {cols} FROM `{view}`"
         )
         self.spark.catalog.dropTempView(view)
 
+    def clear_period(self, table: str, year: int, month: int) -> None:
+        """Overwrite every partition of one period of a stored table with no rows."""
+        outcomes = SPLIT_OUTCOMES if table == SPLIT_TABLE else (None,)
+        for outcome in outcomes:
+            values = {"dataset_year": year, "dataset_month": month}
+            if outcome is not None:
+                values[OUTCOME] = outcome
+            self.clear_partition(table, values)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to a control table."""
         cols = [n for n, _ in CONTROL_TABLES[table]]
         df.select(*cols).write.insertInto(f"{self.database}.{table}", overwrite=False)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(int(value))
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -22,7 +22,7 @@ from triplake.functions.contract import schema_of
 from triplake.operators import audits, cleanse, facts
 from triplake.operators.bronze import bronze_rows
 from triplake.operators.ledger import ERROR, SUCCESS, ledger_entries, pending_files
-from triplake.plans.lake import PERIOD, RUN_LOG_TYPES, Lake, period_filter
+from triplake.plans.lake import PERIOD, RUN_LOG_TYPES, SPLIT_TABLE, Lake, period_filter
 from triplake.sources.listing import landed_files
 
 STAGES = ("bronze", "silver", "gold")
@@ -94,16 +94,21 @@ class Loader:
         self.audits["bronze"] = audits.bronze_audit(self.lake.read("bronze"))
 
     def build_silver(self, periods=None) -> None:
-        """Write silver and rejects from stored bronze for ``periods``."""
+        """Write silver and rejects from stored bronze for ``periods``.
+
+        Both come from one scan of bronze, written as one split table whose
+        outcome partitions the silver and reject views read.
+        """
         bronze = self.lake.read("bronze")
         if periods is not None:
             bronze = bronze.where(period_filter(periods))
-        for table, frame in (("silver", cleanse.silver(bronze)), ("rejects", cleanse.rejects(bronze))):
-            if periods is None:
-                self.lake.replace_all(table, frame)
-            else:
-                self.lake.replace_periods(table, frame, periods)
-            self.audits[table] = audits.row_counts(self.lake.read(table), PERIOD)
+        split = cleanse.split(bronze)
+        if periods is None:
+            self.lake.replace_all(SPLIT_TABLE, split)
+        else:
+            self.lake.replace_periods(SPLIT_TABLE, split, periods)
+        for layer in ("silver", "rejects"):
+            self.audits[layer] = audits.row_counts(self.lake.read(layer), PERIOD)
 
     def build_gold(self, periods=None) -> None:
         """Write the three facts from stored silver for ``periods``.
