@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from triplake import jobs, streaming
-from triplake.functions.contract import BRONZE_COLUMNS
+from triplake.functions.contract import BRONZE_COLUMNS, REJECT_COLUMNS, REJECTED_OUTCOME
 from triplake.operators.bronze import bronze_rows
 from triplake.sources.raw import conform_layouts
 from triplake.sources.snapshot import Snapshot
@@ -69,3 +69,17 @@ def test_restart_resumes_without_loss_or_repeats(spark, small, scratch):
     assert 0 < first < got.count()
     ok, msg = same_rows(rows(got), rows(expected, BRONZE_COLUMNS))
     assert ok, msg
+
+
+def test_stream_split_rejects_equal_batch_quarantine(spark, small, scratch):
+    snap = Snapshot(spark, small)
+    sources = [streaming.StreamSource(small, f"{name}.parquet") for name in ("yellow_trips", "yellow_trips_legacy")]
+    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, sources), snap.manifest)
+    out = os.path.join(scratch, "split")
+    streaming.split_silver(bronze, out, os.path.join(scratch, "cp"))
+    got = streaming.read_split(spark, out, REJECTED_OUTCOME, REJECT_COLUMNS)
+    want = jobs.reject_rows(spark, small)
+    ok, msg = same_rows(rows(got), rows(want, REJECT_COLUMNS))
+    assert ok, msg
+    total = spark.read.parquet(out).count()
+    assert total == jobs.bronze_rows(spark, small).count()

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake import streaming
-from triplake.functions.contract import BRONZE_COLUMNS, SILVER_COLUMNS, TRIP_COLUMNS, schema_drift, schema_of
+from triplake.functions.contract import (
+    BRONZE_COLUMNS,
+    SILVER_COLUMNS,
+    TRIP_COLUMNS,
+    VALID_OUTCOME,
+    schema_drift,
+    schema_of,
+)
 from triplake.operators import (
     anomalies,
     approx,
@@ -488,8 +495,8 @@ def streaming_silver_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split streamed trips into silver and rejects; the silver rows."""
     _, bronze_stream = _trip_stream(spark, folder)
     run = fresh_folder(spark, "stream-silver")
-    streaming.split_silver(bronze_stream, f"{run}/silver", f"{run}/rejects", f"{run}/_checkpoints/split")
-    return streaming.read_partitioned(spark, f"{run}/silver", SILVER_COLUMNS)
+    streaming.split_silver(bronze_stream, f"{run}/split", f"{run}/_checkpoints/split")
+    return streaming.read_split(spark, f"{run}/split", VALID_OUTCOME, SILVER_COLUMNS)
 
 
 def streaming_daily_fact(spark: SparkSession, folder: str) -> DataFrame:

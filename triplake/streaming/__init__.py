@@ -12,6 +12,7 @@ from triplake.streaming.ingest import (
     maintain_snapshot,
     pending_file_stream,
     read_partitioned,
+    read_split,
     reject_monitor_stream,
     silver_stream,
     split_silver,
@@ -29,6 +30,7 @@ __all__ = [
     "maintain_snapshot",
     "pending_file_stream",
     "read_partitioned",
+    "read_split",
     "reject_monitor_stream",
     "silver_stream",
     "split_silver",

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from triplake.functions import labels, rules
 from triplake.functions.contract import (
     BRONZE_COLUMNS,
-    REJECT_COLUMNS,
+    OUTCOME,
     SILVER_COLUMNS,
     conform,
 )
-from triplake.operators import facts
+from triplake.operators import cleanse, facts
 from triplake.operators.bronze import landed_trip_rows, to_bronze
 from triplake.operators.ledger import pending_files
 from triplake.sources.listing import landed_files
@@ -91,23 +91,22 @@ def read_partitioned(spark: SparkSession, path: str, columns: tuple[str, ...]) -
     return spark.read.parquet(path).select(*columns)
 
 
-def split_silver(bronze: DataFrame, silver_path: str, reject_path: str, checkpoint: str) -> None:
+def split_silver(bronze: DataFrame, split_path: str, checkpoint: str) -> None:
     """Split each micro-batch into silver and the reject quarantine.
 
-    Each batch is written under its batch id with overwrite, so a replayed
-    batch replaces its own output instead of adding to it.
+    One projection per batch labels valid rows and lists the reasons of
+    rejected ones; the batch is written once, partitioned by file period and
+    outcome, so it is neither cached nor read twice.  Each batch is written
+    under its batch id with overwrite, so a replayed batch replaces its own
+    output instead of adding to it.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        silver = labels.with_labels(rules.with_defaults(batch).where(rules.is_valid())).select(*SILVER_COLUMNS)
-        rejects = (
-            rules.with_defaults(batch).withColumn("reject_reasons", rules.reject_reasons())
-            .where(F.size("reject_reasons") > 0).select(*REJECT_COLUMNS)
+        (
+            cleanse.split(batch).write.mode("overwrite")
+            .partitionBy(*PERIOD, OUTCOME)
+            .parquet(f"{split_path}/batch_id={batch_id}")
         )
-        silver.write.mode("overwrite").partitionBy(*PERIOD).parquet(f"{silver_path}/batch_id={batch_id}")
-        rejects.write.mode("overwrite").partitionBy(*PERIOD).parquet(f"{reject_path}/batch_id={batch_id}")
-        batch.unpersist()
 
     q = (
         bronze.writeStream.foreachBatch(write_batch)
@@ -118,6 +117,11 @@ def split_silver(bronze: DataFrame, silver_path: str, reject_path: str, checkpoi
     _run(q)
 
 
+def read_split(spark: SparkSession, split_path: str, outcome: str, columns) -> DataFrame:
+    """One outcome of a split sink, in contract column order."""
+    return spark.read.parquet(split_path).where(F.col(OUTCOME) == outcome).select(*columns)
+
+
 def maintain_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None:
     """Keep a stateful aggregate as versioned snapshots, one per micro-batch.
 
