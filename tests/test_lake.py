@@ -233,3 +233,38 @@ def test_stop_after_bronze_then_rerun(spark, landing, scratch):
     assert lake.ledger().where("status = 'SUCCESS'").count() == 0
     assert landing.loader(lake).refresh() == [(2023, 1), (2023, 2)]
     assert_equal_to_full_rebuild(spark, landing, lake, scratch, "r")
+
+
+def _scanned_files(df) -> int:
+    """Files the Parquet scans of the frame's own executed plan opened."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    total, stack = 0, [plan]
+    while stack:
+        node = stack.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            metrics = node.metrics()
+            if metrics.contains("numFiles"):
+                total += metrics.apply("numFiles").value()
+        for sub in ("children", "innerChildren"):
+            it = getattr(node, sub)().iterator()
+            while it.hasNext():
+                child = it.next()
+                if hasattr(child, "nodeName"):
+                    stack.append(child)
+        if node.nodeName() in ("AdaptiveSparkPlan",):
+            stack.append(node.executedPlan())
+    return total
+
+
+def test_period_refresh_opens_only_that_periods_files(spark, landing):
+    from triplake.operators.bronze import rows_of_files
+
+    for month, layout in ((1, "mixed_case"), (2, "no_fee"), (3, "no_fee")):
+        landing.put(f"yellow_tripdata_2023-{month:02d}.parquet", trips(month, 40, seed=month), layout)
+    loader = landing.loader(seed_lake(Lake(spark, os.path.join(landing.root, "..", "lake"))))
+    march = loader.manifest.where((F.col("file_year") == 2023) & (F.col("file_month") == 3))
+    rows = rows_of_files(loader.conformed, march)
+    assert _scanned_files(rows) == 1
+    assert rows.count() == 40
+    assert _scanned_files(loader.conformed) == 3

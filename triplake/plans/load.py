@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.contract import schema_of
 from triplake.operators import audits, cleanse, facts
-from triplake.operators.bronze import bronze_rows
+from triplake.operators.bronze import bronze_rows, rows_of_files
 from triplake.operators.ledger import ERROR, SUCCESS, ledger_entries, pending_files
 from triplake.plans.lake import PERIOD, RUN_LOG_TYPES, SPLIT_TABLE, Lake, period_filter
 from triplake.sources.listing import landed_files
@@ -83,10 +83,11 @@ class Loader:
     # ------------------------------------------------------------ stages
     def build_bronze(self, periods=None) -> None:
         """Write bronze for ``periods`` (all periods when None)."""
-        manifest = self.manifest
+        manifest, conformed = self.manifest, self.conformed
         if periods is not None:
             manifest = manifest.where(_file_period_filter(periods))
-        rows = bronze_rows(self.conformed, manifest)
+            conformed = rows_of_files(conformed, manifest)
+        rows = bronze_rows(conformed, manifest)
         if periods is None:
             self.lake.replace_all("bronze", rows)
         else:
