@@ -93,3 +93,35 @@ def test_outside_flag_is_null_without_pickup(spark):
     out = cleanse.rejects(bronze_frame(spark, rows)).collect()
     assert out[0]["is_pickup_outside_dataset"] is None
     assert not math.isnan(out[0]["trip_distance"])
+
+
+def test_split_sides_equal_silver_and_rejects(spark):
+    """The one-scan split gives exactly the silver and reject rows, every row once."""
+    import random
+
+    from tests.compare import same_rows
+    from triplake.functions.contract import REJECT_COLUMNS, SILVER_COLUMNS
+
+    rng = random.Random(11)
+    times = [None, "2023-01-10 08:00:00", "2023-01-10 08:00:00.5", "2023-01-10 08:30:00",
+             "2023-01-31 23:59:59", "2023-02-01 00:00:00", "2022-12-31 23:00:00"]
+    rows = []
+    for i in range(400):
+        rows.append(bronze_row(
+            rng.choice(times), rng.choice(times), rng.choice([None, NAN, -1.0, 0.0, 0.01, 5.0]),
+            rng.choice([None, 1, 2]), rng.choice([None, 1, 2]), vendorid=rng.choice([None, 1, 2, 6, 9]),
+            payment_type=rng.choice([None, 0, 1, 5, 7]), ratecodeid=rng.choice([None, 1, 99, 8]),
+            store_and_fwd_flag=rng.choice([None, "", "y", " Y", "N", "x"]),
+            passenger_count=rng.choice([None, 0, 2]),
+        ))
+    rows += rows[:50]  # exact repeats stay repeated
+    bronze = bronze_frame(spark, rows)
+    parts = cleanse.split(bronze)
+    valid = parts.where("outcome = 'valid'").select(*SILVER_COLUMNS).collect()
+    rejected = parts.where("outcome = 'rejected'").select(*REJECT_COLUMNS).collect()
+    ok, msg = same_rows([tuple(r) for r in valid], [tuple(r) for r in cleanse.silver(bronze).collect()])
+    assert ok, msg
+    ok, msg = same_rows([tuple(r) for r in rejected], [tuple(r) for r in cleanse.rejects(bronze).collect()])
+    assert ok, msg
+    assert len(valid) + len(rejected) == len(rows)
+    assert valid and rejected
