@@ -246,15 +246,6 @@ class Lake:
         )
         self.spark.catalog.dropTempView(view)
 
-    def clear_period(self, table: str, year: int, month: int) -> None:
-        """Overwrite every partition of one period of a stored table with no rows."""
-        outcomes = SPLIT_OUTCOMES if table == SPLIT_TABLE else (None,)
-        for outcome in outcomes:
-            values = {"dataset_year": year, "dataset_month": month}
-            if outcome is not None:
-                values[OUTCOME] = outcome
-            self.clear_partition(table, values)
-
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to a control table."""
         cols = [n for n, _ in CONTROL_TABLES[table]]
