@@ -268,3 +268,21 @@ def test_period_refresh_opens_only_that_periods_files(spark, landing):
     assert _scanned_files(rows) == 1
     assert rows.count() == 40
     assert _scanned_files(loader.conformed) == 3
+
+
+def test_reattached_lake_keeps_its_rows_and_refreshes(spark, landing, scratch):
+    """A new session catalog attaches to an existing lake folder and loads on."""
+    root = os.path.join(scratch, "lake")
+    first = seed_lake(Lake(spark, root))
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    landing.put("trips_2023-02.parquet", trips(2, 25, 40), "no_fee")
+    landing.loader(first).full_rebuild()
+
+    again = Lake(spark, root, database=first.database + "_again").create()
+    for table in LAYERS:
+        assert layer_rows(again, table) == layer_rows(first, table), table
+    assert again.ledger().count() == first.ledger().count() > 0
+
+    landing.put("trips_2023-03.parquet", trips(3, 20, 80), "reversed_extra")
+    assert landing.loader(again).refresh() == [(2023, 3)]
+    assert_equal_to_full_rebuild(spark, landing, again, scratch, "reattached")
