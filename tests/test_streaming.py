@@ -83,3 +83,27 @@ def test_stream_split_rejects_equal_batch_quarantine(spark, small, scratch):
     assert ok, msg
     total = spark.read.parquet(out).count()
     assert total == jobs.bronze_rows(spark, small).count()
+
+
+def test_snapshots_keep_two_versions_and_the_newest_is_whole(spark, small, scratch):
+    table = pq.read_table(os.path.join(small, "yellow_trips.parquet"))
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    quarter = table.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(table.slice(i * quarter, quarter), os.path.join(incoming, f"part-{i}.parquet"))
+    snap = Snapshot(spark, small)
+    source = streaming.StreamSource(incoming, "*.parquet")
+    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, [source]), snap.manifest)
+    out = os.path.join(scratch, "daily")
+    streaming.maintain_snapshot(streaming.daily_fact_stream(bronze), out, os.path.join(scratch, "cp"))
+
+    versions = sorted(int(name.split("=")[1]) for name in os.listdir(out) if name.startswith("v="))
+    assert versions == [2, 3]
+    current = conform_layouts([spark.read.parquet(os.path.join(small, "yellow_trips.parquet"))])
+    from triplake.operators import cleanse, facts
+
+    want = facts.daily_fact(facts.trip_metrics(cleanse.silver(bronze_rows(current, snap.manifest))))
+    got = streaming.latest_snapshot(spark, out)
+    ok, msg = same_rows(rows(got), rows(want, got.columns))
+    assert ok, msg

@@ -122,16 +122,28 @@ def read_split(spark: SparkSession, split_path: str, outcome: str, columns) -> D
     return spark.read.parquet(split_path).where(F.col(OUTCOME) == outcome).select(*columns)
 
 
+# Snapshot versions a running query keeps: the newest, and the one before it
+# for readers that listed the folder just before the newest landed.
+KEPT_VERSIONS = 2
+
+
 def maintain_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None:
     """Keep a stateful aggregate as versioned snapshots, one per micro-batch.
 
     The aggregate runs in complete mode; each batch writes the whole (small)
     result to ``v=<batch id>`` and readers take the newest version, so a
-    reader never sees a half-written table.
+    reader never sees a half-written table.  Versions this query wrote
+    earlier in the same run are removed once two newer ones exist, so the
+    folder does not grow with the number of batches.
     """
+    written: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > KEPT_VERSIONS:
+            _remove_folder(batch.sparkSession, f"{path}/v={written.pop(0)}")
 
     q = (
         aggregate.writeStream.outputMode("complete")
@@ -143,6 +155,13 @@ def maintain_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None:
     _run(q)
 
 
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this query wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest version written by ``maintain_snapshot``."""
     versions = spark.read.parquet(path)
