@@ -286,3 +286,21 @@ def test_reattached_lake_keeps_its_rows_and_refreshes(spark, landing, scratch):
     landing.put("trips_2023-03.parquet", trips(3, 20, 80), "reversed_extra")
     assert landing.loader(again).refresh() == [(2023, 3)]
     assert_equal_to_full_rebuild(spark, landing, again, scratch, "reattached")
+
+
+def test_files_sharing_a_footer_schema_share_one_scan(spark, landing):
+    from triplake.sources.raw import footer_layouts
+
+    landing.put("yellow_tripdata_2023-01.parquet", trips(1, 10), "no_fee")
+    landing.put("yellow_tripdata_2023-02.parquet", trips(2, 10, 20), "no_fee")
+    landing.put("yellow_tripdata_2023-03.parquet", trips(3, 10, 40), "mixed_case")
+    landing.put("yellow_tripdata_2023-04.parquet", trips(4, 10, 60), "no_fee", folder="drop_002")
+    paths = [os.path.join(landing.root, f, n) for f, n in (
+        ("drop_001", "yellow_tripdata_2023-01.parquet"), ("drop_001", "yellow_tripdata_2023-02.parquet"),
+        ("drop_001", "yellow_tripdata_2023-03.parquet"), ("drop_002", "yellow_tripdata_2023-04.parquet"))]
+    keys = {r["file_path"]: r["layout"] for r in footer_layouts(spark, paths, files_per_task=1).collect()}
+    assert None not in keys.values() and len(set(keys.values())) == 2
+    layouts = read_trip_files(spark, paths)
+    sizes = sorted(len(df.inputFiles()) for df in layouts.values())
+    assert sizes == [1, 3]
+    assert conform_layouts(layouts).count() == 40
