@@ -125,3 +125,23 @@ def test_split_sides_equal_silver_and_rejects(spark):
     assert ok, msg
     assert len(valid) + len(rejected) == len(rows)
     assert valid and rejected
+
+
+def test_vendor_quality_scorecard_on_built_rows(spark):
+    from triplake.operators.audits import vendor_quality_scorecard
+
+    rows = [
+        bronze_row("2023-01-10 08:00:00", "2023-01-10 08:30:00", vendorid=2),
+        bronze_row("2023-01-10 08:00:00", "2023-01-10 08:30:00", vendorid=2, store_and_fwd_flag="y"),
+        bronze_row("2023-01-10 08:30:00", "2023-01-10 08:00:00", vendorid=2),            # time order
+        bronze_row("2023-01-10 08:00:00", "2023-01-10 08:30:00", 0.0, 1, 2, vendorid=9),  # zero distance
+        bronze_row(None, "2023-01-10 08:30:00", -1.0, vendorid=9),                         # missing, negative
+        bronze_row("2023-01-10 08:00:00", "2023-01-10 08:30:00", vendorid=None),
+    ]
+    got = {r["vendorid"]: r for r in vendor_quality_scorecard(bronze_frame(spark, rows)).collect()}
+    v2, v9, vnull = got[2], got[9], got[None]
+    assert (v2.rows, v2.valid_rows, v2.reject_rows, v2.time_order_rows, v2.held_rows) == (3, 2, 1, 1, 1)
+    assert math.isclose(v2.reject_rate, 1 / 3) and v2.vendor_desc == "Curb Mobility"
+    assert (v9.rows, v9.reject_rows, v9.distance_rows, v9.missing_value_rows) == (2, 2, 2, 1)
+    assert v9.vendor_desc == "Other/Unknown" and v9.reject_rate == 1.0
+    assert (vnull.rows, vnull.valid_rows, vnull.vendor_desc) == (1, 1, "Other/Unknown")

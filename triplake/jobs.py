@@ -246,6 +246,11 @@ def airport_trips(spark: SparkSession, folder: str) -> DataFrame:
     return reports.airport_trips(_snap(spark, folder).silver())
 
 
+def vendor_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze row outcomes per file period and meter vendor, with failure causes."""
+    return audits.vendor_quality_scorecard(_snap(spark, folder).bronze())
+
+
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue, ticket and speed by ISO weekday and pickup hour."""
     return reports.weekday_hour_profile(_snap(spark, folder).trip_metrics())

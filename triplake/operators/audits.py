@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.functions import rules
+from triplake.functions import labels, rules
 from triplake.functions.contract import BRONZE_COLUMNS, TRIP_COLUMNS
 from triplake.operators.joins import bounded_broadcast
 
@@ -246,3 +246,44 @@ def fare_total_mismatches(silver: DataFrame) -> DataFrame:
             "mismatch_amount", "max_abs_mismatch",
         )
     )
+
+
+def vendor_quality_scorecard(bronze: DataFrame) -> DataFrame:
+    """Row outcomes per file period and meter vendor.
+
+    Shows which vendors' meters send rows that fail cleaning and why.  Per
+    period and raw vendor code (NULL is a vendor of its own): its label,
+    bronze rows, valid and rejected rows, the reject rate, rows failing the
+    time order, rows with a negative or zero distance, rows missing a
+    pickup, dropoff or distance, and rows held in the vehicle before sending
+    (cleaned store-and-forward flag ``Y``).  One pass over bronze; partial
+    aggregation absorbs a dominant vendor.
+    """
+    defaulted = rules.with_defaults(bronze)
+    reasons = rules.reject_reasons()
+    valid = rules.is_valid()
+
+    def has(*names):
+        cond = F.lit(False)
+        for n in names:
+            cond = cond | F.array_contains(reasons, n)
+        return cond
+
+    return (
+        defaulted.groupBy(*PERIOD, "vendorid")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(valid, 1)).alias("valid_rows"),
+            F.count(F.when(~valid, 1)).alias("reject_rows"),
+            F.count(F.when(has("time_order"), 1)).alias("time_order_rows"),
+            F.count(F.when(has("negative_distance", "zero_distance"), 1)).alias("distance_rows"),
+            F.count(F.when(has("missing_value"), 1)).alias("missing_value_rows"),
+            F.count(F.when(F.col("store_and_fwd_flag") == "Y", 1)).alias("held_rows"),
+        )
+        .select(
+            *PERIOD, "vendorid", labels.decode("vendorid", labels.VENDOR_LABELS).alias("vendor_desc"),
+            "rows", "valid_rows", "reject_rows",
+            (F.col("reject_rows") / F.col("rows")).alias("reject_rate"),
+            "time_order_rows", "distance_rows", "missing_value_rows", "held_rows",
+        )
+    )
