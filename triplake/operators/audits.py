@@ -73,7 +73,12 @@ def repeated_values(df: DataFrame, value_cols: tuple[str, ...] | list[str],
         .where(F.col("n") > 1).select(*keys, "_row_hash")
         .checkpoint(eager=True)
     )
-    candidates = hashed.join(bounded_broadcast(repeated_hashes), on=[*keys, "_row_hash"], how="left_semi")
+    # Keys match null-safely: rows of a NULL key repeat like any others.
+    repeated = bounded_broadcast(repeated_hashes).alias("repeated")
+    match = hashed["_row_hash"] == repeated["_row_hash"]
+    for k in keys:
+        match = match & hashed[k].eqNullSafe(repeated[k])
+    candidates = hashed.join(repeated, on=match, how="left_semi")
     return (
         candidates.groupBy(*keys, *value_cols).agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
