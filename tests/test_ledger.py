@@ -121,3 +121,54 @@ def test_ledger_entries_follow_latest_rows(frames, spark):
                         ("t_2023-13.parquet", "ERROR"), ("t_final.parquet", "ERROR")]
     march = [r for r in rows.values() if r["file_name"] == "t_2023-03.parquet"][0]
     assert march["processed_at"] > future
+
+
+def _pending_by_hand(listed, ledger_rows):
+    out = {}
+    for path, size, mod in listed:
+        rows = [r for r in ledger_rows if r[1] == path]
+        if not rows:
+            out[path] = "new"
+            continue
+        latest_at = max(r[5] for r in rows)
+        latest = [r for r in rows if r[5] == latest_at]
+        wins = [r for r in latest if r[4] == "SUCCESS"] or latest
+        row = wins[0]
+        if row[4] != "SUCCESS":
+            out[path] = "failed"
+        elif (row[3], row[2]) != (size, mod):
+            out[path] = "changed"
+    return out
+
+
+def test_pending_files_match_the_rule_on_generated_ledgers(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    paths = [p(f"drop_{i % 2}", f"t_2023-0{i + 1}.parquet") for i in range(5)] + [p("drop_9", "t_2023-09.parquet")]
+    times = [T0, T0 + dt.timedelta(hours=1)]
+    processed = [T0 + dt.timedelta(days=d) for d in range(3)]
+    ledger_row = st.tuples(st.sampled_from(paths), st.sampled_from(times), st.sampled_from([1, 2]),
+                           st.sampled_from(["SUCCESS", "ERROR"]), st.sampled_from(processed))
+
+    @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(sizes=st.lists(st.sampled_from([1, 2]), min_size=5, max_size=5),
+           mods=st.lists(st.sampled_from(times), min_size=5, max_size=5),
+           raw=st.lists(ledger_row, max_size=14))
+    def check(sizes, mods, raw):
+        listed = [(paths[i], sizes[i], mods[i]) for i in range(5)]  # the drop_9 file is not listed
+        rows = [(path.split("/")[-1], path, mod, size, status, at) for path, mod, size, status, at in raw]
+        # Tied latest SUCCESS rows that disagree leave the rule open; keep such ledgers out.
+        for path in paths:
+            mine = [r for r in rows if r[1] == path]
+            if mine:
+                top = max(r[5] for r in mine)
+                if len({(r[2], r[3]) for r in mine if r[5] == top and r[4] == "SUCCESS"}) > 1:
+                    return
+        listing = spark.createDataFrame(
+            [(path, path.split("/")[-1], size, mod) for path, size, mod in listed], LISTING_SCHEMA)
+        ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+        got = {r["file_path"]: r["reason"] for r in L.pending_files(landed_files(listing, ROOT), ledger).collect()}
+        assert got == _pending_by_hand(listed, rows)
+
+    check()
