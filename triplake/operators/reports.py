@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.functions import metrics
+
 # Report period used when none is given: 2023, January to April.
 DEFAULT_YEAR = 2023
 DEFAULT_MONTH_FROM = 1
@@ -221,8 +223,8 @@ def zone_pair_top_flows(silver: DataFrame, top: int = 10) -> DataFrame:
     Pairs are aggregated first (partial aggregation absorbs a hot pair), so
     at most one row per zone pair and period reaches the shuffle.  The period
     totals and the ranking share one window partitioning, so they cost a
-    single exchange, and the rank limit is applied on each map task before
-    it.  Ties go to the smaller pickup zone, then the smaller dropoff zone,
+    single exchange, and Spark cuts each period's group to its top rows
+    before ranking it.  Ties go to the smaller pickup zone, then the smaller dropoff zone,
     with NULL zones last.  ``trips_pct`` is the pair's share of the period's
     valid trips.
     """
@@ -256,7 +258,7 @@ def dropoff_period_check(silver: DataFrame) -> DataFrame:
     """
     dropoff = F.col("tpep_dropoff_datetime")
     outside = (F.year(dropoff) != F.col("dataset_year")) | (F.month(dropoff) != F.col("dataset_month"))
-    minutes = (F.unix_seconds(dropoff) - F.unix_seconds("tpep_pickup_datetime")) / F.lit(60.0)
+    minutes = metrics.duration_minutes()
     return (
         silver.groupBy("dataset_year", "dataset_month")
         .agg(
