@@ -304,3 +304,31 @@ def test_files_sharing_a_footer_schema_share_one_scan(spark, landing):
     sizes = sorted(len(df.inputFiles()) for df in layouts.values())
     assert sizes == [1, 3]
     assert conform_layouts(layouts).count() == 40
+
+
+def test_command_line_loads_refreshes_and_reports(spark, landing, scratch, capsys):
+    from triplake.cli import main
+
+    lake_root = os.path.join(scratch, "cli-lake")
+    database = "cli_" + os.path.basename(scratch).replace("-", "_").lower()
+    base = ["--landing", landing.root, "--lake", lake_root, "--database", database]
+
+    assert main(["load", *base, "--full"], spark) == 1  # nothing landed yet: stops before any write
+    landing.put("yellow_tripdata_2023-01.parquet", trips(1, 30), "mixed_case")
+    landing.put("yellow_tripdata_2023-02.parquet", trips(2, 30, 40), "no_fee")
+    assert main(["load", *base, "--stages", "bronze"], spark) == 0
+    assert main(["load", *base], spark) == 0
+    capsys.readouterr()
+    assert main(["load", *base], spark) == 0
+    assert capsys.readouterr().out.count("SKIPPED") == 3
+
+    lake = Lake(spark, lake_root, database=database).create()
+    reference = seed_lake(Lake(spark, os.path.join(scratch, "cli-full")))
+    landing.loader(reference).full_rebuild()
+    for table in LAYERS:
+        assert layer_rows(lake, table) == layer_rows(reference, table), table
+
+    assert main(["report", "hourly_profile", "--lake", lake_root, "--database", database,
+                 "--month-to", "2", "--rows", "5"], spark) == 0
+    out = capsys.readouterr().out
+    assert "trip_hour" in out and "only showing top 5 rows" in out
