@@ -332,3 +332,27 @@ def test_command_line_loads_refreshes_and_reports(spark, landing, scratch, capsy
                  "--month-to", "2", "--rows", "5"], spark) == 0
     out = capsys.readouterr().out
     assert "trip_hour" in out and "only showing top 5 rows" in out
+
+
+def test_corrupt_file_fails_its_load_then_loads_once_repaired(spark, landing, scratch):
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    assert landing.loader(lake).refresh() == [(2023, 1)]
+
+    # Made up for the test: bytes that are not a Parquet file, under a valid name.
+    bad = os.path.join(landing.root, "drop_001", "trips_2023-04.parquet")
+    with open(bad, "wb") as f:
+        f.write(b"not a parquet file" * 10)
+    loader = landing.loader(lake)
+    with pytest.raises(StageFailed):
+        loader.refresh()
+    assert [(e[1], e[2]) for e in loader.log.events] == [("bronze", "START"), ("bronze", "ERROR")]
+    latest = lake.ledger().where(F.col("file_path").endswith("trips_2023-04.parquet"))
+    assert [r["status"] for r in latest.collect()] == ["ERROR"]
+    assert lake.read("bronze").where("dataset_month = 4").count() == 0
+
+    # Repaired: the file is pending as failed and loads on the next run.
+    landing.put("trips_2023-04.parquet", trips(4, 20, 70), "no_fee")
+    os.utime(bad, (2_000_000_000, 2_000_000_000))
+    assert landing.loader(lake).refresh() == [(2023, 4)]
+    assert_equal_to_full_rebuild(spark, landing, lake, scratch, "repaired")

@@ -20,14 +20,13 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from triplake.functions.contract import SOURCE_FILE, TRIP_CONTRACT, schema_of
 from triplake.operators import reports
 from triplake.plans.lake import Lake
 from triplake.plans.load import STAGES, Loader, StageFailed, seed_lake
 from triplake.session import prepare
-from triplake.sources.listing import list_landing, qualified_path
+from triplake.sources.listing import landed_files, list_landing, qualified_path
 from triplake.sources.raw import conform_layouts, read_trip_files
 
 # Each report and the stored fact it reads.
@@ -76,8 +75,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     root = qualified_path(spark, args.landing)
     listing = list_landing(spark, root)
     # One path per landed file: metadata, gathered to plan the scans.
-    paths = [r["file_path"] for r in listing.where(F.col("file_name").endswith(".parquet"))
-             .select("file_path").collect()]
+    paths = [r["file_path"] for r in landed_files(listing, root).select("file_path").collect()]
     if paths:
         conformed = conform_layouts(read_trip_files(spark, paths))
     else:

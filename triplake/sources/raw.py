@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.contract import SOURCE_FILE, conform
+from triplake.functions.contract import SOURCE_FILE, TRIP_CONTRACT, conform, schema_of
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -78,11 +78,24 @@ def read_trip_files(spark: SparkSession, paths: list[str]) -> dict[str, DataFram
     single scan.
     """
     by_schema: dict[str, list[str]] = defaultdict(list)
+    unreadable: list[str] = []
     for row in footer_layouts(spark, sorted(set(paths))).collect():
-        key = row["layout"] if row["layout"] is not None else spark.read.parquet(row["file_path"]).schema.json()
+        key = row["layout"]
+        if key is None:
+            try:
+                key = spark.read.parquet(row["file_path"]).schema.json()
+            except Exception:
+                unreadable.append(row["file_path"])
+                continue
         by_schema[key].append(row["file_path"])
     layouts: dict[str, DataFrame] = {}
     for i, key in enumerate(sorted(by_schema)):
         df = spark.read.parquet(*sorted(by_schema[key]))
         layouts[f"layout_{i}"] = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    if unreadable:
+        # Files without a readable footer are read with the contract schema, so
+        # the failure surfaces when their rows are loaded: the stage that reads
+        # them fails and logs it, and the files stay pending until repaired.
+        df = spark.read.schema(schema_of(TRIP_CONTRACT)).parquet(*sorted(unreadable))
+        layouts["unreadable"] = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
     return layouts
