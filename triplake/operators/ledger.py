@@ -154,7 +154,10 @@ def ledger_entries(pending: DataFrame, ledger: DataFrame, processed_at=None) ->
     new row is always the path's latest.
     """
     now = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
-    last = ledger.groupBy("file_path").agg(F.max("processed_at").alias("prev"))
+    # Only the pending paths' history matters: narrow the ledger to them first.
+    paths = bounded_broadcast(pending.select("file_path").distinct())
+    last = ledger.join(paths, on="file_path", how="left_semi").groupBy("file_path").agg(
+        F.max("processed_at").alias("prev"))
     status = F.when(periods.has_valid_period("file_name"), F.lit(SUCCESS)).otherwise(F.lit(ERROR))
     stamp = F.greatest(now, F.col("prev") + F.expr("INTERVAL 1 MICROSECOND"))
     return pending.join(bounded_broadcast(last), on="file_path", how="left").select(
