@@ -356,3 +356,35 @@ def test_corrupt_file_fails_its_load_then_loads_once_repaired(spark, landing, sc
     os.utime(bad, (2_000_000_000, 2_000_000_000))
     assert landing.loader(lake).refresh() == [(2023, 4)]
     assert_equal_to_full_rebuild(spark, landing, lake, scratch, "repaired")
+
+
+def test_landed_files_give_the_same_bronze_as_the_trip_tables(spark, data_dir, scratch):
+    """Unpack the trip tables into one file per source path and load those files."""
+    import pyarrow.compute as pc
+
+    from tests.compare import same_rows
+    from triplake import jobs
+    from triplake.functions.contract import BRONZE_COLUMNS
+    from triplake.operators.bronze import bronze_rows
+    from triplake.sources.listing import landed_files
+
+    folder = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(scratch, "landing")
+    prefix = "/lake/landing/yellow/"
+    for name in ("yellow_trips", "yellow_trips_legacy"):
+        table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+        for source in sorted(set(table.column("source_file").to_pylist())):
+            rows = table.filter(pc.equal(table["source_file"], source)).drop_columns(["source_file"])
+            path = os.path.join(root, source[len(prefix):])
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            pq.write_table(rows, path)
+
+    landing_root = qualified_path(spark, root)
+    listing = list_landing(spark, landing_root)
+    manifest = landed_files(listing, landing_root)
+    paths = [r["file_path"] for r in manifest.select("file_path").collect()]
+    got = bronze_rows(conform_layouts(read_trip_files(spark, paths)), manifest)
+    want = jobs.bronze_rows(spark, folder)
+    ok, msg = same_rows([tuple(r) for r in got.select(*BRONZE_COLUMNS).collect()],
+                        [tuple(r) for r in want.select(*BRONZE_COLUMNS).collect()])
+    assert ok, msg
