@@ -68,6 +68,12 @@ STORED: dict[str, tuple[tuple[str, str], ...]] = {
     "payment_fact": PAYMENT_TYPES,
     "hourly_fact": HOURLY_TYPES,
 }
+# Trip-level tables written without a shuffle.  A trip's file period comes
+# from its landed file's name, so every input split of a raw file holds one
+# period, and every split of a bronze partition does too: each task writes
+# one file per partition it holds, and no trip row crosses the network.
+WRITTEN_AS_READ = frozenset({"bronze", SPLIT_TABLE})
+
 # Layers published as views over one outcome of the split table.
 SPLIT_VIEWS = {"silver": VALID_OUTCOME, "rejects": REJECTED_OUTCOME}
 SPLIT_OUTCOMES = (VALID_OUTCOME, REJECTED_OUTCOME)
@@ -192,10 +198,12 @@ class Lake:
     # ------------------------------------------------------------ writes
     def _prepared(self, table: str, df: DataFrame) -> DataFrame:
         parts = partition_columns(table)
-        stored = [n for n, _ in _stored(STORED[table], parts)]
-        # Rebalance on the partition columns so each output file holds one
-        # partition and adaptive execution splits a large one over several tasks.
-        return df.select(*stored).hint("rebalance", *parts)
+        out = df.select(*[n for n, _ in _stored(STORED[table], parts)])
+        if table in WRITTEN_AS_READ:
+            return out
+        # Facts are small aggregates: rebalance on the partition columns so
+        # each period's rows land in few files.
+        return out.hint("rebalance", *parts)
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace every partition of a stored table with ``df``."""
