@@ -4,12 +4,12 @@ A seasonal-naive model with trend: each weekday of the next month gets the
 mean daily trips of that weekday over the last four weeks of history, scaled
 by the month-over-month growth in trips per active day.  All steps run on the
 daily fact aggregated to one row per date, so the work after the fact scan is
-a few hundred rows; the last date and the growth are scalar subqueries.
+a few hundred rows, and every step reads that one aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Days of history the weekday levels are taken from.
@@ -23,8 +23,8 @@ def _iso_weekday(c):
 def daily_demand_forecast(daily_fact: DataFrame, window_days: int = LEVEL_WINDOW_DAYS) -> DataFrame:
     """Forecast valid trips per date of the month after the last history date."""
     per_date = daily_fact.groupBy("trip_date").agg(F.sum("trips").alias("trips"))
-    # The last history date is one uncorrelated scalar subquery, projected once.
-    dated = per_date.select("*", per_date.agg(F.max("trip_date")).scalar().alias("last_date"))
+    # The last history date, over the per-date rows (one per calendar day).
+    dated = per_date.select("*", F.max("trip_date").over(Window.partitionBy()).alias("last_date"))
     last_month = F.trunc("last_date", "month")
     levels = (
         dated.where(F.col("trip_date") > F.date_sub("last_date", window_days))
