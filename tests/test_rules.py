@@ -145,3 +145,20 @@ def test_vendor_quality_scorecard_on_built_rows(spark):
     assert (v9.rows, v9.reject_rows, v9.distance_rows, v9.missing_value_rows) == (2, 2, 2, 1)
     assert v9.vendor_desc == "Other/Unknown" and v9.reject_rate == 1.0
     assert (vnull.rows, vnull.valid_rows, vnull.vendor_desc) == (1, 1, "Other/Unknown")
+
+
+def test_missing_trip_dates_on_built_rows(spark):
+    import datetime as dt
+
+    from triplake.operators.audits import missing_trip_dates
+
+    rows = []
+    for day in range(1, 29):  # February 2023 has 28 days; leave out the 3rd, 10th and 28th
+        if day not in (3, 10, 28):
+            rows.append(bronze_row(f"2023-02-{day:02d} 08:00:00", f"2023-02-{day:02d} 08:30:00", month=2))
+    rows.append(bronze_row("2023-02-10 08:30:00", "2023-02-10 08:00:00", month=2))  # rejected: the 10th stays missing
+    rows.append(bronze_row("2023-04-05 08:00:00", "2023-04-05 08:30:00", month=3))  # March: only a stray April trip
+    got = sorted((r.dataset_month, r.trip_date) for r in missing_trip_dates(bronze_frame(spark, rows)).collect())
+    feb = [(2, dt.date(2023, 2, d)) for d in (3, 10, 28)]
+    march = [(3, dt.date(2023, 3, d)) for d in range(1, 32)]
+    assert got == feb + march

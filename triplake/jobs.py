@@ -162,8 +162,7 @@ def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_trip_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar days of each file month without valid trips."""
-    snap = _snap(spark, folder)
-    return audits.missing_trip_dates(snap.bronze(), snap.silver())
+    return audits.missing_trip_dates(_snap(spark, folder).bronze())
 
 
 # ---------------------------------------------------------------- gold

@@ -156,19 +156,24 @@ def monthly_kpis(bronze: DataFrame) -> DataFrame:
     )
 
 
-def missing_trip_dates(bronze: DataFrame, silver_rows: DataFrame) -> DataFrame:
+def missing_trip_dates(bronze: DataFrame) -> DataFrame:
     """Calendar days of each bronze file month without any valid trip.
 
-    The calendar is generated from the distinct periods (a few rows per
-    month), and the valid dates are aggregated before the anti-join, so both
-    sides are small.
+    One aggregation over bronze gives each period with the pickup dates of
+    its valid trips (NULL for the other rows), a few rows per day; the months
+    present and the days seen both come from that small result, so bronze is
+    read once.  The calendar is generated from the months, and the anti-join
+    is between day-sized tables.
     """
-    months = bronze.select(*PERIOD).distinct()
+    valid_dates = rules.with_defaults(bronze).select(
+        *PERIOD, F.when(rules.is_valid(), F.to_date("tpep_pickup_datetime")).alias("trip_date")
+    ).distinct()
+    months = valid_dates.select(*PERIOD).distinct()
     first = F.make_date("dataset_year", "dataset_month", F.lit(1))
     calendar = months.select(
         *PERIOD, F.explode(F.sequence(first, F.last_day(first), F.expr("INTERVAL 1 DAY"))).alias("trip_date")
     )
-    seen = silver_rows.select(*PERIOD, F.to_date("tpep_pickup_datetime").alias("trip_date")).distinct()
+    seen = valid_dates.where(F.col("trip_date").isNotNull())
     return calendar.join(seen, on=[*PERIOD, "trip_date"], how="left_anti")
 
 
