@@ -174,14 +174,17 @@ def trip_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily fact (per file period and date) as a lazy plan from the trip tables (no write)."""
     return facts.daily_fact(_snap(spark, folder).trip_metrics())
 
 
 def payment_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment fact (per file period and payment code) as a lazy plan from the trip tables (no write)."""
     return facts.payment_fact(_snap(spark, folder).trip_metrics())
 
 
 def hourly_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly fact (per file period, date and hour) as a lazy plan from the trip tables (no write)."""
     return facts.hourly_fact(_snap(spark, folder).trip_metrics())
 
 
