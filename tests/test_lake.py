@@ -127,10 +127,10 @@ def layer_rows(lake: Lake, table: str) -> list:
 
 
 def assert_equal_to_full_rebuild(spark, landing: Landing, lake: Lake, scratch: str, tag: str) -> None:
-    reference = seed_lake(Lake(spark, os.path.join(scratch, f"full_{tag}")))
-    landing.loader(reference).full_rebuild()
+    rebuilt = seed_lake(Lake(spark, os.path.join(scratch, f"full_{tag}")))
+    landing.loader(rebuilt).full_rebuild()
     for table in LAYERS:
-        assert layer_rows(lake, table) == layer_rows(reference, table), table
+        assert layer_rows(lake, table) == layer_rows(rebuilt, table), table
 
 
 @pytest.fixture()
@@ -323,10 +323,10 @@ def test_command_line_loads_refreshes_and_reports(spark, landing, scratch, capsy
     assert capsys.readouterr().out.count("SKIPPED") == 3
 
     lake = Lake(spark, lake_root, database=database).create()
-    reference = seed_lake(Lake(spark, os.path.join(scratch, "cli-full")))
-    landing.loader(reference).full_rebuild()
+    rebuilt = seed_lake(Lake(spark, os.path.join(scratch, "cli-full")))
+    landing.loader(rebuilt).full_rebuild()
     for table in LAYERS:
-        assert layer_rows(lake, table) == layer_rows(reference, table), table
+        assert layer_rows(lake, table) == layer_rows(rebuilt, table), table
 
     assert main(["report", "hourly_profile", "--lake", lake_root, "--database", database,
                  "--month-to", "2", "--rows", "5"], spark) == 0
