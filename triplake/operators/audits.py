@@ -82,8 +82,10 @@ def repeats_with_totals(df: DataFrame, value_cols: tuple[str, ...] | list[str],
     totals_part = per_hash.groupBy(*keys).agg(
         F.sum("n").alias("rows"), *[F.sum(name).alias(name) for name in measures]
     ).select(F.lit(False).alias("_repeated"), *keys, empty.alias("_row_hash"), "rows", *measures)
+    # This branch keeps every per-hash column, so both branches read the same
+    # aggregate and share its exchange: one scan feeds both.
     repeated_part = per_hash.where(F.col("n") > 1).select(
-        F.lit(True).alias("_repeated"), *keys, "_row_hash", empty.alias("rows"), *[empty.alias(m) for m in measures]
+        F.lit(True).alias("_repeated"), *keys, "_row_hash", F.col("n").alias("rows"), *measures
     )
     both = totals_part.unionByName(repeated_part).checkpoint(eager=True)
     totals = both.where(~F.col("_repeated")).select(*keys, "rows", *measures)
