@@ -193,21 +193,29 @@ def missing_trip_dates(bronze: DataFrame) -> DataFrame:
     """Calendar days of each bronze file month without any valid trip.
 
     One aggregation over bronze gives each period with the pickup dates of
-    its valid trips (NULL for the other rows), a few rows per day; the months
-    present and the days seen both come from that small result, so bronze is
-    read once.  The calendar is generated from the months, and the anti-join
-    is between day-sized tables.
+    its valid trips (NULL for the other rows) and their row counts, a few
+    rows per day.  The months present and the days seen both come from that
+    small result, and the calendar generated from the months meets the days
+    seen in a union and one more aggregation, so bronze is read once: a day
+    is missing when it is on the calendar and no valid trip falls on it.
     """
-    valid_dates = rules.with_defaults(bronze).select(
+    valid_dates = rules.with_defaults(bronze).groupBy(
         *PERIOD, F.when(rules.is_valid(), F.to_date("tpep_pickup_datetime")).alias("trip_date")
-    ).distinct()
-    months = valid_dates.select(*PERIOD).distinct()
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    months = valid_dates.groupBy(*PERIOD).agg(F.sum("rows").alias("rows"))
     first = F.make_date("dataset_year", "dataset_month", F.lit(1))
     calendar = months.select(
-        *PERIOD, F.explode(F.sequence(first, F.last_day(first), F.expr("INTERVAL 1 DAY"))).alias("trip_date")
+        *PERIOD,
+        F.explode(F.sequence(first, F.last_day(first), F.expr("INTERVAL 1 DAY"))).alias("trip_date"),
+        (F.col("rows") > 0).alias("on_calendar"),
+        F.lit(False).alias("has_trips"),
     )
-    seen = valid_dates.where(F.col("trip_date").isNotNull())
-    return calendar.join(seen, on=[*PERIOD, "trip_date"], how="left_anti")
+    # Invalid rows carry a NULL date, a group no calendar day joins.
+    seen = valid_dates.select(*PERIOD, "trip_date", F.lit(False).alias("on_calendar"),
+                              (F.col("rows") > 0).alias("has_trips"))
+    days = calendar.unionByName(seen).groupBy(*PERIOD, "trip_date").agg(
+        F.max("on_calendar").alias("on_calendar"), F.max("has_trips").alias("has_trips"))
+    return days.where(F.col("on_calendar") & ~F.col("has_trips")).select(*PERIOD, "trip_date")
 
 
 def period_reconciliation(bronze: DataFrame, silver_rows: DataFrame, reject_rows: DataFrame,
