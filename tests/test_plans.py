@@ -82,3 +82,15 @@ def test_read_only_jobs_pair_no_rows_and_stay_in_the_jvm(spark, small, name):
     text = plan(getattr(jobs, name)(spark, small))
     assert not any(node in text for node in PAIRWISE_NODES), name
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+@pytest.mark.parametrize("name", [
+    "missing_trip_dates", "daily_demand_forecast", "payment_mix", "ratecode_mix", "top_pickup_zones",
+])
+def test_shared_aggregates_read_the_trips_once(spark, small, name):
+    """Totals, calendars and bounds reuse the report's own aggregate."""
+    df = getattr(jobs, name)(spark, small)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("yellow_trips.parquet") <= 1, name
+    assert final.count("yellow_trips_legacy.parquet") <= 1, name
