@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+SLICE_TEXTS = 4096
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so every power of it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -48,6 +49,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = _LOWER.copy()
+_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -92,15 +95,19 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        stop = min(stop, row + SLICE_TEXTS, len(texts))
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of every text with their hashes; ``lower`` folds A-Z (only) first."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Iterator[Words]:
+    """Words of every text with their hashes.
+
+    ``lower`` folds A-Z (only) first; ``plain`` also turns ASCII punctuation into spaces.
+    """
     for row, data, offsets in text_slices(texts):
-        if lower:
-            data = _LOWER[data]
+        if lower or plain:
+            data = (_PLAIN if plain else _LOWER)[data]
         space = _SPACE[data]
         breaks = np.ones(len(data) + 1, bool)
         breaks[1:-1] = space[:-1]
