@@ -27,7 +27,8 @@ def test_stages_keep_clean_documents(spark, data_dir):
     assert leaked(before) and not leaked(after) and after.count() > 0.9 * before.count()
     before, after = seen["secret scan"]
     assert after.count() == before.count()
-    assert before.where("text LIKE '%AKIA%'").count() and not after.where("text LIKE '%AKIA%'").count()
+    keys = F.col("text").rlike('AKIA[A-Z0-9]{16}|token = "[0-9a-f]{40}|password=[0-9a-f]{12}')
+    assert before.where(keys).count() and not after.where(keys).count()
     assert after.where(F.length("text") != F.col("n_chars")).count() == 0
     before, after = seen["SentencePiece encoding"]
     assert after.count() == before.count() and after.where("n_tokens = 0").count() == 0
