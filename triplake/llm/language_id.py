@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.words import mix
+from triplake.llm.words import mix, row_slices
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -76,15 +76,9 @@ def text_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return _unit(np.log1p(counts) * idf.astype(np.float32)), np.array([i for i, _ in found])
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, n = np.zeros(DIMENSIONS, np.int64), 0
-    for batch in _slices(batches):
+    for batch in row_slices(batches):
         for text in batch.column("text").to_pylist():
             if (counts := ngram_counts(text)) is not None:
                 total += counts > 0
@@ -165,7 +159,7 @@ def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in _slices(batches):
+        for batch in row_slices(batches):
             nearest = np.full(batch.num_rows, UNKNOWN, object)
             lang, score = nearest.copy(), np.zeros(batch.num_rows)
             vectors, at = text_vectors(batch.column("_text"), m.idf)

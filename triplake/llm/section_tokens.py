@@ -22,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.words import row_slices
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -105,13 +107,11 @@ def count_section_tokens(
     struct = pa.list_(pa.struct([("field", pa.string()), ("section", pa.int32()), ("n_chars", pa.int64()), ("n_tokens", pa.int64()), ("n_crossing", pa.int64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                counted = [sections(list(values)) for values in zip(*(c.to_pylist() for c in part.columns[1:]), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([n for n, _ in counted], pa.int64()), pa.array([s for _, s in counted], struct)], ["id", "n_tokens", "sections"]
-                )
+        for part in row_slices(batches):
+            counted = [sections(list(values)) for values in zip(*(c.to_pylist() for c in part.columns[1:]), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([n for n, _ in counted], pa.int64()), pa.array([s for _, s in counted], struct)], ["id", "n_tokens", "sections"]
+            )
 
     return texts.mapInArrow(rows, f"id {texts.schema['id'].dataType.simpleString()}, {schema}").withColumnRenamed("id", id_col)
 

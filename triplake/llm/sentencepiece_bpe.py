@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.words import range_hashes, ranges_of, text_slices
+from triplake.llm.words import range_hashes, ranges_of, row_slices, text_slices
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -200,7 +200,7 @@ def encode(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str
     model = Path(model_file).read_bytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             row = 0
             for ids in _pieces(model).encode(batch.column("_text")):
                 part = batch.slice(row, len(ids))
@@ -217,7 +217,7 @@ def decode(df: DataFrame, model_file: str, ids_col: str = "ids", text_col: str =
     model = Path(model_file).read_bytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             text = pa.array(_pieces(model).decode(batch.column(ids_col)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, text_col])
 

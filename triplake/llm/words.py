@@ -20,6 +20,13 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so every power of it has an inverse modulo 2*
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, to bound what is worked on at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 class Words(NamedTuple):
     """Words of consecutive texts: word ``i`` is ``data[start[i]:end[i]]`` of text ``text[i]``."""
 
