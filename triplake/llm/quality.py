@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.stored import stored
+from triplake.operators.joins import bounded_broadcast
 
 BUCKETS = 1 << 17
 MAX_BROADCAST_SITES = 200_000
@@ -38,18 +39,17 @@ class QualityModel:
     share: float
 
 
-def text_terms(text: Column) -> Column:
-    """Words with their beginnings and ends, and how much the text repeats words or shouts."""
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    distinct = F.array_distinct(words)
-    variety = F.floor(10 * F.size(distinct) / F.greatest(F.size(words), F.lit(1)))
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
-    shouting = F.floor(10 * capitals / F.greatest(letters, F.lit(1)))
-    starts = F.transform(F.filter(distinct, lambda w: F.length(w) > 4), lambda w: F.concat(F.lit("^"), F.left(w, F.lit(4))))
-    ends = F.array_distinct(F.transform(distinct, lambda w: F.concat(F.lit("$"), F.right(w, F.lit(2)))))
-    marks = F.array(F.concat(F.lit("variety "), variety.cast("string")), F.concat(F.lit("capitals "), shouting.cast("string")))
-    return F.concat(distinct, starts, ends, marks)
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``terms``: words, their beginnings and ends, and how much the text repeats words or shouts."""
+    # Each step is a column of its own, so that Spark splits a text once.
+    rows = rows.withColumn("_words", F.split(F.lower("text"), r"\s+")).withColumn("_distinct", F.array_distinct("_words"))
+    capitals = F.length("text") - F.length(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    starts = F.transform("_distinct", lambda w: F.concat(F.lit("^"), F.left(w, F.lit(4))))
+    ends = F.transform("_distinct", lambda w: F.concat(F.lit("$"), F.right(w, F.lit(2))))
+    variety = F.floor(10 * F.size("_distinct") / F.size("_words")).cast("string")
+    shouting = F.floor(10 * capitals / F.greatest(F.length("text"), F.lit(1))).cast("string")
+    marks = F.array(F.concat(F.lit("variety "), variety), F.concat(F.lit("capitals "), shouting))
+    return rows.withColumn("terms", F.concat("_distinct", starts, ends, marks)).drop("text", "_words", "_distinct")
 
 
 def _logit(p: Column | float) -> Column:
@@ -122,7 +122,7 @@ def train(
     part = min(1.0, max_labelled / max(known.count(), 1))
     few = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(int(part * 1_000_000)))
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    sample = stored(texts.join(F.broadcast(few), "id").select(text_terms(F.col("text")).alias("terms"), F.col("good").cast("double").alias("label")), "labelled-terms")
+    sample = stored(with_terms(texts.join(F.broadcast(few), "id").select("text", F.col("good").cast("double").alias("label"))), "labelled-terms")
     terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
     stages = [terms]
     if sample.select("label").distinct().count() == 2:
@@ -145,12 +145,10 @@ def score(documents: DataFrame, model: QualityModel, text_col: str = "text") ->
     kept = documents.drop(*added)
     row = F.struct(*(F.col(f"`{c}`") for c in kept.columns)).alias("row")
     levels = [F.col(c).alias(f"level{i}") for i, c in enumerate(model.levels)]
-    rows = kept.select(row, text_terms(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("terms"), *levels)
-    rows = model.text.transform(rows)
+    rows = kept.select(row, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *levels)
+    rows = model.text.transform(with_terms(rows))
     text = vector_to_array("probability")[1] if "probability" in rows.columns else F.lit(model.share)
-    sites = model.sites
-    if sites.limit(MAX_BROADCAST_SITES + 1).count() <= MAX_BROADCAST_SITES:
-        sites = F.broadcast(sites)
+    sites = bounded_broadcast(model.sites, MAX_BROADCAST_SITES)
     rows = rows.select("row", text.alias("text_quality"), *(f"level{i}" for i in range(len(levels)))).alias("d")
     same = reduce(lambda a, b: a & b, (F.col(f"d.level{i}").eqNullSafe(F.col(f"s.level{i}")) for i in range(len(levels))))
     joined = rows.join(sites.alias("s"), same, "left").withColumn("site_quality", F.coalesce("share", F.lit(model.share)))
