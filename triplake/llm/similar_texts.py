@@ -195,7 +195,8 @@ def similar_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str
     totals = members.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("texts"))
     blocks = F.ceil(F.greatest(F.col("shingles") / TASK_SHINGLES, F.col("texts") / TASK_TEXTS)).cast("int")
     tasks = max(1, math.ceil((members.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
-    members = members.join(totals.select("family", blocks.alias("blocks")), "family")
+    # Members grow with the corpus, so this join shuffles at every size instead of broadcasting them while they are few.
+    members = members.join(totals.select("family", blocks.alias("blocks")), "family").hint("shuffle_merge")
     sets = (
         texts.alias("t").join(members.alias("m"), F.col("t.id").eqNullSafe(F.col("m.holder.id")) & (F.col("t.tag") == F.col("m.holder.tag")))
         .select("t.text", "m.node", "m.family", "m.blocks")
