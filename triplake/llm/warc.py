@@ -20,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.stored import stored
+from triplake.operators.joins import bounded_broadcast
 from triplake.session import fresh_folder
 
 RECORD_ID = "urn:x-page:"
 GZIP_MAGIC = b"\x1f\x8b\x08"
+MAX_BROADCAST_PAYLOADS = 500_000
 ROWS = "path string, offset bigint, length bigint, problem string, headers map<string,string>, http_headers map<string,string>, payload binary"
 
 _BASE32_OF_CONV = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -49,8 +52,10 @@ def write_archives(
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("string").alias("name"), F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.encode("payload", "UTF-8")))
-    first = rows.groupBy("digest").agg(F.max("id").alias("kept"))
-    rows = rows.join(first, "digest").withColumn("revisit", ~F.col("id").eqNullSafe(F.col("kept")))
+    # Only payloads that occur again need a lookup, so whole pages are shuffled only where those are very many.
+    repeated = rows.groupBy("digest").agg(F.max("id").alias("kept"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    rows = rows.join(bounded_broadcast(stored(repeated, "repeated-payloads"), MAX_BROADCAST_PAYLOADS), "digest", "left")
+    rows = rows.withColumn("revisit", F.col("kept").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept")))
 
     def name(column: str) -> Column:
         return F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
