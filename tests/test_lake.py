@@ -258,13 +258,12 @@ def _scanned_files(df) -> int:
 
 
 def test_period_refresh_opens_only_that_periods_files(spark, landing):
-    from triplake.operators.bronze import rows_of_files
+    from triplake.operators.bronze import rows_of_periods
 
     for month, layout in ((1, "mixed_case"), (2, "no_fee"), (3, "no_fee")):
         landing.put(f"yellow_tripdata_2023-{month:02d}.parquet", trips(month, 40, seed=month), layout)
     loader = landing.loader(seed_lake(Lake(spark, os.path.join(landing.root, "..", "lake"))))
-    march = loader.manifest.where((F.col("file_year") == 2023) & (F.col("file_month") == 3))
-    rows = rows_of_files(loader.conformed, march)
+    rows = rows_of_periods(loader.conformed, [(2023, 3)])
     assert _scanned_files(rows) == 1
     assert rows.count() == 40
     assert _scanned_files(loader.conformed) == 3
@@ -388,3 +387,20 @@ def test_landed_files_give_the_same_bronze_as_the_trip_tables(spark, data_dir, s
     ok, msg = same_rows([tuple(r) for r in got.select(*BRONZE_COLUMNS).collect()],
                         [tuple(r) for r in want.select(*BRONZE_COLUMNS).collect()])
     assert ok, msg
+
+
+@pytest.mark.parametrize("first", [("gold",), ("silver", "gold"), ("bronze",), ("bronze", "silver")])
+def test_partial_run_leaves_files_for_the_next_refresh(spark, landing, scratch, first):
+    """Whatever stages ran before, a full refresh afterwards fills every layer."""
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    landing.put("trips_2023-02.parquet", trips(2, 25, 40), "no_fee")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    loader = landing.loader(lake)
+    if first == ("bronze",):
+        loader.full_rebuild(stages=first)
+    else:
+        loader.refresh(stages=first)
+    landing.loader(lake).refresh()
+    counts = {t: lake.read(t).count() for t in ("bronze", "silver", "rejects", "daily_fact")}
+    assert counts["bronze"] == 50 == counts["silver"] + counts["rejects"] and counts["daily_fact"]
+    assert landing.loader(lake).appended_ledger_rows().count() == 0

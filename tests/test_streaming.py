@@ -53,7 +53,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, small, scratch):
 
     def run():
         source = streaming.StreamSource(incoming, "*.parquet")
-        bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, [source]), snap.manifest)
+        bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, [source]), snap.landing_root)
         streaming.ingest_bronze(bronze, out, checkpoint)
 
     run()
@@ -94,7 +94,7 @@ def test_snapshots_keep_two_versions_and_the_newest_is_whole(spark, small, scrat
         pq.write_table(table.slice(i * quarter, quarter), os.path.join(incoming, f"part-{i}.parquet"))
     snap = Snapshot(spark, small)
     source = streaming.StreamSource(incoming, "*.parquet")
-    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, [source]), snap.manifest)
+    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, [source]), snap.landing_root)
     out = os.path.join(scratch, "daily")
     streaming.maintain_snapshot(streaming.daily_fact_stream(bronze), out, os.path.join(scratch, "cp"))
 

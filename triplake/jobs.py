@@ -487,7 +487,7 @@ def refresh_after_full_load(spark: SparkSession, folder: str) -> DataFrame:
 def _trip_stream(spark: SparkSession, folder: str):
     sources = [streaming.StreamSource(folder, f"{name}.parquet") for name in tables.TRIP_LAYOUTS]
     snap = _snap(spark, folder)
-    return snap, streaming.bronze_stream(streaming.conformed_trip_stream(spark, sources), snap.manifest)
+    return snap, streaming.bronze_stream(streaming.conformed_trip_stream(spark, sources), snap.landing_root)
 
 
 def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +29,15 @@ def landed_trip_rows(conformed: DataFrame, manifest: DataFrame) -> DataFrame:
     return kept.select(*TRIP_COLUMNS, SOURCE_FILE, "dataset_year", "dataset_month")
 
 
-# Most file paths an incremental load lists in its scan filter; beyond this
-# the join against the manifest alone keeps the right files.
-MAX_FILTER_PATHS = 100_000
-
-
-def rows_of_files(conformed: DataFrame, manifest: DataFrame, max_paths: int = MAX_FILTER_PATHS) -> DataFrame:
-    """Raw rows of the valid files in ``manifest`` only, filtered at the scan.
+def rows_of_periods(conformed: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    """Raw rows of files named for one of ``periods`` (year, month), filtered at the scan.
 
-    The paths are metadata, one per file, gathered behind a size check.  A
-    filter on a path taken from the file metadata column prunes whole files
-    before they are opened, and on a stored ``source_file`` column it reaches
-    the Parquet reader, so an incremental load reads only the files of the
-    periods it rebuilds.
+    File names end in their period, so the filter prunes whole files where the
+    path comes from the file metadata, and reaches the Parquet reader where
+    ``source_file`` is stored.
     """
-    files = valid_files(manifest).select("file_path").distinct()
-    paths = [r[0] for r in files.limit(max_paths + 1).collect()]
-    if len(paths) > max_paths:
-        return conformed
-    return conformed.where(F.col(SOURCE_FILE).isin(paths))
+    named = [F.col(SOURCE_FILE).endswith(f"{year:04d}-{month:02d}.parquet") for year, month in periods]
+    return conformed.where(reduce(lambda a, b: a | b, named, F.lit(False)))
 
 
 def to_bronze(rows: DataFrame, keep_source: bool = False) -> DataFrame:

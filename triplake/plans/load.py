@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.contract import schema_of
 from triplake.operators import audits, cleanse, facts
-from triplake.operators.bronze import bronze_rows, rows_of_files
+from triplake.operators.bronze import bronze_rows, rows_of_periods
 from triplake.operators.ledger import ERROR, SUCCESS, ledger_entries, pending_files
 from triplake.plans.lake import PERIOD, RUN_LOG_TYPES, SPLIT_TABLE, Lake, period_filter
 from triplake.sources.listing import landed_files
@@ -86,7 +86,7 @@ class Loader:
         manifest, conformed = self.manifest, self.conformed
         if periods is not None:
             manifest = manifest.where(_file_period_filter(periods))
-            conformed = rows_of_files(conformed, manifest)
+            conformed = rows_of_periods(conformed, periods)
         rows = bronze_rows(conformed, manifest)
         if periods is None:
             self.lake.replace_all("bronze", rows)
@@ -142,9 +142,9 @@ class Loader:
         self.ledger_rows.append(rows)
 
     def appended_ledger_rows(self) -> DataFrame:
-        """The ledger rows this loader appended."""
-        out = self.ledger_rows[0]
-        for rows in self.ledger_rows[1:]:
+        """The ledger rows this loader appended; none if nothing was pending."""
+        out = self.lake.ledger().limit(0)
+        for rows in self.ledger_rows:
             out = out.unionByName(rows)
         return out
 
@@ -186,7 +186,8 @@ class Loader:
             for r in scope.where(F.col("file_month").between(1, 12))
             .select("file_year", "file_month").distinct().collect()
         )
-        if only_new and pending.limit(1).count() == 0:
+        stale = self._stale_stages()
+        if only_new and pending.limit(1).count() == 0 and not stale & set(wanted):
             for stage in wanted:
                 self._event(stage, "SKIPPED", _now(), "no pending files")
             return []
@@ -201,14 +202,34 @@ class Loader:
         if "bronze" in wanted:
             self._run("bronze", bronze_work, on_error=bronze_failed)
         if "silver" in wanted:
-            self._run("silver", lambda: self.build_silver(periods))
+            self._run("silver", lambda: self.build_silver(None if "silver" in stale else periods))
         if "gold" in wanted:
-            self._run("gold", lambda: self.build_gold(periods))
+            self._run("gold", lambda: self.build_gold(None if "gold" in stale else periods))
+        if wanted == list(STAGES):
             self._record(pending, only_status=SUCCESS)
         return periods
 
+    def _stale_stages(self) -> set[str]:
+        """Later stages that have not succeeded since the last success of an earlier one.
+
+        Those layers lag behind and are rebuilt whole.  A lake without bronze
+        rows has nothing to catch up with, whatever its run log says.
+        """
+        if self.lake.read("bronze").limit(1).count() == 0:
+            return set()
+        done = self.lake.read("run_log").where(F.col("status") == SUCCESS).groupBy("stage").agg(F.max("finished_at").alias("at"))
+        last = {r["stage"]: r["at"] for r in done.collect()}
+        stale, newest = set(), None
+        for stage in STAGES:
+            at = last.get(stage)
+            if newest is not None and (at is None or at < newest):
+                stale.add(stage)
+            newest = max((t for t in (at, newest) if t is not None), default=None)
+        return stale
+
     def _record_failed(self, pending: DataFrame) -> None:
-        rows = ledger_entries(pending, self.lake.ledger()).withColumn("status", F.lit(ERROR))
+        # Invalidly named files already got their row before bronze was written.
+        rows = ledger_entries(pending, self.lake.ledger()).where(F.col("status") == SUCCESS).withColumn("status", F.lit(ERROR))
         self._append_ledger(rows)
 
 

@@ -24,14 +24,19 @@ from pyspark.sql import functions as F
 from triplake.functions import labels, rules
 from triplake.functions.contract import (
     BRONZE_COLUMNS,
+    BRONZE_TYPES,
     OUTCOME,
     SILVER_COLUMNS,
+    SOURCE_FILE,
+    SPLIT_TYPES,
     conform,
+    schema_of,
 )
+from triplake.functions.periods import has_valid_period, name_month, name_year
 from triplake.operators import cleanse, facts
-from triplake.operators.bronze import landed_trip_rows, to_bronze
+from triplake.operators.bronze import to_bronze
 from triplake.operators.ledger import pending_files
-from triplake.sources.listing import landed_files
+from triplake.sources.listing import is_landed, landed_files
 from triplake.sources.raw import union_all
 
 PERIOD = ("dataset_year", "dataset_month")
@@ -44,14 +49,13 @@ class StreamSource:
     folder: str
     glob: str = "*.parquet"
 
-    def read_stream(self, spark: SparkSession, max_files_per_trigger: int = 1) -> DataFrame:
+    def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+        """Stream the folder's files; a batch takes all new ones unless a limit is given."""
         schema = spark.read.option("pathGlobFilter", self.glob).parquet(self.folder).schema
-        return (
-            spark.readStream.schema(schema)
-            .option("pathGlobFilter", self.glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(self.folder)
-        )
+        stream = spark.readStream.schema(schema).option("pathGlobFilter", self.glob)
+        if max_files_per_trigger is not None:
+            stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+        return stream.parquet(self.folder)
 
 
 def conformed_trip_stream(spark: SparkSession, sources: list[StreamSource]) -> DataFrame:
@@ -59,13 +63,18 @@ def conformed_trip_stream(spark: SparkSession, sources: list[StreamSource]) -> D
     return union_all([conform(src.read_stream(spark)) for src in sources])
 
 
-def bronze_stream(trips: DataFrame, manifest: DataFrame) -> DataFrame:
+def bronze_stream(trips: DataFrame, landing_root: str) -> DataFrame:
     """Bronze rows of validly named landed files, decided row by row.
 
-    A stream-static join against the valid part of the manifest (one row
-    per file), so rows of invalidly named or sub-folder files never pass.
+    Each row's own file path says whether the file counts as landed and which
+    period it is filed under.  No listing takes part, so rows that stream in
+    before their file is listed are not lost.
     """
-    return to_bronze(landed_trip_rows(trips, manifest)).select(*BRONZE_COLUMNS)
+    path = F.col(SOURCE_FILE)
+    named = trips.withColumns({"file_path": path, "file_name": F.substring_index(path, "/", -1)})
+    landed = named.where(is_landed(landing_root) & has_valid_period("file_name"))
+    filed = landed.withColumns({"dataset_year": name_year("file_name"), "dataset_month": name_month("file_name")})
+    return to_bronze(filed).select(*BRONZE_COLUMNS)
 
 
 def _run(query) -> None:
@@ -87,8 +96,8 @@ def ingest_bronze(bronze: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read a period-partitioned sink back in contract column order."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a bronze sink back in contract column order; a stream without rows gives none."""
+    return spark.read.schema(schema_of(BRONZE_TYPES)).parquet(path).select(*columns)
 
 
 def split_silver(bronze: DataFrame, split_path: str, checkpoint: str) -> None:
@@ -119,7 +128,7 @@ def split_silver(bronze: DataFrame, split_path: str, checkpoint: str) -> None:
 
 def read_split(spark: SparkSession, split_path: str, outcome: str, columns) -> DataFrame:
     """One outcome of a split sink, in contract column order."""
-    return spark.read.parquet(split_path).where(F.col(OUTCOME) == outcome).select(*columns)
+    return spark.read.schema(schema_of(SPLIT_TYPES)).parquet(split_path).where(F.col(OUTCOME) == outcome).select(*columns)
 
 
 # Snapshot versions a running query keeps: the newest, and the one before it
