@@ -404,3 +404,29 @@ def test_partial_run_leaves_files_for_the_next_refresh(spark, landing, scratch,
     counts = {t: lake.read(t).count() for t in ("bronze", "silver", "rejects", "daily_fact")}
     assert counts["bronze"] == 50 == counts["silver"] + counts["rejects"] and counts["daily_fact"]
     assert landing.loader(lake).appended_ledger_rows().count() == 0
+
+
+def test_mixed_tasks_write_few_files_per_partition(spark, landing, scratch):
+    for month in (1, 2, 3):
+        landing.put(f"trips_2023-{month:02d}.parquet", trips(month, 60, 60 * month), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    loader = landing.loader(lake)
+    loader.conformed = loader.conformed.repartition(12)
+    loader.full_rebuild(stages=("bronze", "silver"))
+    assert len(lake.read("bronze").inputFiles()) == 3
+    assert len(lake.read("silver").inputFiles()) == 3 == len(lake.read("rejects").inputFiles())
+
+
+def test_refresh_reads_only_files_of_pending_periods(spark, landing, scratch, monkeypatch):
+    from triplake import cli
+
+    opened = []
+    monkeypatch.setattr(cli, "read_trip_files", lambda spark, paths: opened.append(paths) or read_trip_files(spark, paths))
+    args = ["load", "--landing", landing.root, "--lake", os.path.join(scratch, "lake"),
+            "--database", "pending_" + os.path.basename(scratch).replace("-", "_").lower()]
+    landing.put("trips_2023-01.parquet", trips(1, 20), "mixed_case")
+    assert cli.main(args, spark) == 0 and len(opened) == 1
+    assert cli.main(args, spark) == 0 and len(opened) == 1
+    landing.put("trips_2023-02.parquet", trips(2, 20, 40), "no_fee")
+    assert cli.main(args, spark) == 0
+    assert [os.path.basename(p) for p in opened[1]] == ["trips_2023-02.parquet"]

@@ -94,3 +94,11 @@ def test_shared_aggregates_read_the_trips_once(spark, small, name):
     final = plan(df).split("== Initial Plan ==")[0]
     assert final.count("yellow_trips.parquet") <= 1, name
     assert final.count("yellow_trips_legacy.parquet") <= 1, name
+
+
+@pytest.mark.parametrize("name", [
+    "daily_trend", "payment_mix", "hourly_profile", "payment_grand_total", "ratecode_mix", "top_pickup_zones",
+])
+def test_period_reports_filter_files_at_the_scan(spark, small, name):
+    scans = [line for line in plan(getattr(jobs, name)(spark, small)).splitlines() if "yellow_trips" in line]
+    assert scans and all("StringEndsWith(source_file,2023-01.parquet)" in s for s in scans)

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bronze_frame, bronze_row
 from triplake.operators import cleanse
@@ -162,3 +163,22 @@ def test_missing_trip_dates_on_built_rows(spark):
     feb = [(2, dt.date(2023, 2, d)) for d in (3, 10, 28)]
     march = [(3, dt.date(2023, 3, d)) for d in range(1, 32)]
     assert got == feb + march
+
+
+def test_scorecard_counts_rows_equal_after_defaults_as_repeats(spark):
+    from triplake.operators.audits import file_quality_scorecard
+
+    at = ("2023-01-10 08:00:00", "2023-01-10 08:30:00")
+    rows = [bronze_row(*at), bronze_row(*at, store_and_fwd_flag="n "), bronze_row(*at, store_and_fwd_flag="y"),
+            bronze_row(*at, passenger_count=None), bronze_row(*at, ratecodeid=None)]
+    scored = file_quality_scorecard(bronze_frame(spark, rows).withColumn("source_file", F.lit("a"))).first()
+    assert (scored["raw_rows"], scored["silver_rows"], scored["extra_repeats"]) == (5, 5, 2)
+
+
+def test_values_that_do_not_fit_fail_unless_lenient(spark):
+    from triplake.functions.contract import conform
+
+    trips = spark.createDataFrame([(3_000_000_000,)], "VendorID bigint")
+    assert conform(trips, lenient=True).first()["vendorid"] is None
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        conform(trips).collect()

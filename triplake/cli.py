@@ -9,7 +9,8 @@
 and runs the stages in bronze, silver, gold order: an incremental refresh of
 the periods with pending files (the default, skipping every stage when none
 is pending), a refresh of every landed period (``--all-periods``), or a full
-rebuild (``--full``).  It prints the run-log events the run appended.
+rebuild (``--full``).  It prints the run-log events the run appended and the
+row counts of what it wrote.
 ``report`` prints one of the three reports over the lake's stored facts,
 whose period filters prune partitions.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from triplake.functions.contract import SOURCE_FILE, TRIP_CONTRACT, schema_of
 from triplake.operators import reports
+from triplake.operators.ledger import pending_files
 from triplake.plans.lake import Lake
 from triplake.plans.load import STAGES, Loader, StageFailed, seed_lake
 from triplake.session import prepare
@@ -74,14 +76,19 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the chosen stages; 0 on success, 1 when a stage failed."""
     root = qualified_path(spark, args.landing)
     listing = list_landing(spark, root)
-    # One path per landed file: metadata, gathered to plan the scans.
-    paths = [r["file_path"] for r in landed_files(listing, root).select("file_path").collect()]
+    lake = seed_lake(Lake(spark, args.lake, database=args.database))
+    files = landed_files(listing, root)
+    if not (args.full or args.all_periods):
+        # A refresh opens only files of the periods that it rebuilds.
+        period = ["file_year", "file_month"]
+        files = files.join(pending_files(files, lake.ledger()).select(*period).distinct(), period, "left_semi")
+    # One path per file to read: metadata, gathered to plan the scans.
+    paths = [r["file_path"] for r in files.select("file_path").collect()]
     if paths:
         conformed = conform_layouts(read_trip_files(spark, paths))
     else:
-        # Nothing landed: a full rebuild fails before any write, a refresh skips.
+        # Nothing to read: a full rebuild fails before any write, a refresh skips.
         conformed = spark.createDataFrame([], schema_of(TRIP_CONTRACT + ((SOURCE_FILE, "string"),)))
-    lake = seed_lake(Lake(spark, args.lake, database=args.database))
     loader = Loader(lake, conformed, listing, root)
     stages = _stages(args.stages)
     try:
@@ -94,6 +101,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
         return 1
     finally:
         loader.log.frame(spark).orderBy("seq").show(truncate=False)
+        for layer, counts in loader.audits.items():
+            print(f"rows of {layer} in the rebuilt periods:")
+            counts.show(counts.count(), truncate=False)
     return 0
 
 

@@ -111,12 +111,12 @@ def normalized_columns(df: DataFrame) -> dict[str, str]:
     return seen
 
 
-def conform(df: DataFrame, keep: tuple[str, ...] = (SOURCE_FILE,)) -> DataFrame:
+def conform(df: DataFrame, keep: tuple[str, ...] = (SOURCE_FILE,), lenient: bool = False) -> DataFrame:
     """Conform one raw layout to the trip contract in a single projection.
 
-    Present columns are cast to the contract type (a value that cannot be
-    represented becomes NULL instead of failing the load), missing ones become
-    typed NULLs, and columns outside the contract are dropped.  Columns named
+    Present columns are cast to the contract type, missing ones become typed
+    NULLs, and columns outside the contract are dropped.  A value that the
+    contract type cannot hold fails the load, or becomes NULL if ``lenient``.  Columns named
     in ``keep`` ride along unchanged after the contract columns.  Conforming
     an already conformed frame changes nothing.
     """
@@ -125,7 +125,8 @@ def conform(df: DataFrame, keep: tuple[str, ...] = (SOURCE_FILE,)) -> DataFrame:
     for name, type_name in TRIP_CONTRACT:
         if name in present:
             raw = F.col(f"`{present[name]}`")
-            cols.append(raw.try_cast(spark_type(type_name)).alias(name))
+            target = spark_type(type_name)
+            cols.append((raw.try_cast(target) if lenient else raw.cast(target)).alias(name))
         else:
             cols.append(F.lit(None).cast(spark_type(type_name)).alias(name))
     for name in keep:

@@ -46,8 +46,15 @@ DAILY_COLUMNS = tuple(n for n, _ in DAILY_TYPES)
 HOURLY_COLUMNS = tuple(n for n, _ in HOURLY_TYPES)
 
 
-def _snap(spark: SparkSession, folder: str) -> Snapshot:
-    return Snapshot(prepare(spark), folder)
+# File periods the reports and the models read, so that their scans skip all others.
+REPORT_PERIODS = [
+    (reports.DEFAULT_YEAR, month) for month in range(reports.DEFAULT_MONTH_FROM, reports.DEFAULT_MONTH_TO + 1)
+]
+MODEL_PERIODS = [(2023, month) for month in range(1, 7)]
+
+
+def _snap(spark: SparkSession, folder: str, periods: list[tuple[int, int]] | None = None) -> Snapshot:
+    return Snapshot(prepare(spark), folder, periods=periods)
 
 
 # ---------------------------------------------------------------- listing
@@ -173,34 +180,34 @@ def trip_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _snap(spark, folder).trip_metrics()
 
 
-def daily_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+def daily_fact_rows(spark: SparkSession, folder: str, periods: list[tuple[int, int]] | None = None) -> DataFrame:
     """The daily fact (per file period and date) as a lazy plan from the trip tables (no write)."""
-    return facts.daily_fact(_snap(spark, folder).trip_metrics())
+    return facts.daily_fact(_snap(spark, folder, periods).trip_metrics())
 
 
-def payment_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+def payment_fact_rows(spark: SparkSession, folder: str, periods: list[tuple[int, int]] | None = None) -> DataFrame:
     """The payment fact (per file period and payment code) as a lazy plan from the trip tables (no write)."""
-    return facts.payment_fact(_snap(spark, folder).trip_metrics())
+    return facts.payment_fact(_snap(spark, folder, periods).trip_metrics())
 
 
-def hourly_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_fact_rows(spark: SparkSession, folder: str, periods: list[tuple[int, int]] | None = None) -> DataFrame:
     """The hourly fact (per file period, date and hour) as a lazy plan from the trip tables (no write)."""
-    return facts.hourly_fact(_snap(spark, folder).trip_metrics())
+    return facts.hourly_fact(_snap(spark, folder, periods).trip_metrics())
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trips, revenue and ticket with seven-row moving means, 2023 Jan-Apr."""
-    return reports.daily_trend(daily_fact_rows(spark, folder))
+    return reports.daily_trend(daily_fact_rows(spark, folder, REPORT_PERIODS))
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Payment labels' trips and revenue with percentage shares, 2023 Jan-Apr."""
-    return reports.payment_mix(payment_fact_rows(spark, folder))
+    return reports.payment_mix(payment_fact_rows(spark, folder, REPORT_PERIODS))
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and mean ticket per hour of day, quietest first, 2023 Jan-Apr."""
-    return reports.hourly_profile(hourly_fact_rows(spark, folder))
+    return reports.hourly_profile(hourly_fact_rows(spark, folder, REPORT_PERIODS))
 
 
 def payment_totals_by_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,17 +217,17 @@ def payment_totals_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_grand_total(spark: SparkSession, folder: str) -> DataFrame:
     """Total trips and revenue of the payment fact, 2023 Jan-Apr."""
-    return reports.payment_grand_total(payment_fact_rows(spark, folder))
+    return reports.payment_grand_total(payment_fact_rows(spark, folder, REPORT_PERIODS))
 
 
 def ratecode_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per rate label with share of trips, 2023 Jan-Apr."""
-    return reports.ratecode_mix(_snap(spark, folder).silver())
+    return reports.ratecode_mix(_snap(spark, folder, REPORT_PERIODS).silver())
 
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest pickup zones, 2023 Jan-Apr."""
-    return reports.top_pickup_zones(_snap(spark, folder).silver())
+    return reports.top_pickup_zones(_snap(spark, folder, REPORT_PERIODS).silver())
 
 
 def zone_pair_top_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,7 +442,8 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a refresh after bronze, rerun it, and compare with an uninterrupted run.
 
     One row per (table, period) present in either lake: rows after the
-    restart, rows of the uninterrupted load, and whether they agree.
+    restart, rows of the uninterrupted load, and whether both the numbers and
+    the contents of the rows agree.
     """
     stopped = _new_loader(spark, folder)
     stopped.refresh(stages=("bronze",))
@@ -445,11 +453,12 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     clean = _new_loader(spark, folder)
     clean.refresh()
     keys = ["table_name", "dataset_year", "dataset_month"]
-    a = resumed.lake.period_counts().withColumnRenamed("rows", "rows_after_restart")
-    b = clean.lake.period_counts().withColumnRenamed("rows", "rows_uninterrupted")
+    a = resumed.lake.period_contents().withColumnsRenamed({"rows": "rows_after_restart", "checksum": "restarted"})
+    b = clean.lake.period_contents().withColumnsRenamed({"rows": "rows_uninterrupted", "checksum": "uninterrupted"})
     return a.join(b, on=keys, how="full_outer").select(
         *keys, "rows_after_restart", "rows_uninterrupted",
-        F.col("rows_after_restart").eqNullSafe(F.col("rows_uninterrupted")).alias("equal"),
+        (F.col("rows_after_restart").eqNullSafe(F.col("rows_uninterrupted"))
+         & F.col("restarted").eqNullSafe(F.col("uninterrupted"))).alias("equal"),
     )
 
 
@@ -559,7 +568,7 @@ def approx_distinct_zone_pairs_by_day(spark: SparkSession, folder: str) -> DataF
 
 def fare_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 2023 Jan-Apr valid trips, evaluate total-amount predictions on May-Jun."""
-    features = models.trip_features(_snap(spark, folder).silver())
+    features = models.trip_features(_snap(spark, folder, MODEL_PERIODS).silver())
     train = models.in_months(features, 2023, (1, 2, 3, 4))
     test = models.in_months(features, 2023, (5, 6)).where(F.col("total_amount").isNotNull())
     return models.evaluate_by_month(train, test, "total_amount", models.FARE_FEATURES)
@@ -567,7 +576,7 @@ def fare_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_duration_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 2023 Jan-Apr valid trips, evaluate duration predictions on May-Jun."""
-    features = models.trip_features(_snap(spark, folder).silver())
+    features = models.trip_features(_snap(spark, folder, MODEL_PERIODS).silver())
     train = models.in_months(features, 2023, (1, 2, 3, 4))
     test = models.in_months(features, 2023, (5, 6))
     return models.evaluate_by_month(train, test, "duration_min", models.DURATION_FEATURES, log_target=True)

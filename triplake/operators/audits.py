@@ -139,9 +139,10 @@ def file_quality_scorecard(bronze_with_source: DataFrame) -> DataFrame:
     Row outcomes are summed in the same pass that counts row hashes, so the
     trips are read twice in all: once for the outcomes and hashes, once for
     the few rows whose hash repeats.  Extra repeats are rows minus distinct
-    values of the 19 contract columns.
+    values of the 19 contract columns, after the cleaning defaults: a missing
+    passenger count repeats a count of one.
     """
-    flagged = bronze_with_source.withColumn("is_pickup_outside_dataset", rules.outside_period())
+    flagged = rules.with_defaults(bronze_with_source)
     reasons = rules.reject_reasons()
     valid = rules.is_valid()
     keys = ("source_file", *PERIOD)

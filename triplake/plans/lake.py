@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,12 +69,6 @@ STORED: dict[str, tuple[tuple[str, str], ...]] = {
     "payment_fact": PAYMENT_TYPES,
     "hourly_fact": HOURLY_TYPES,
 }
-# Trip-level tables written without a shuffle.  A trip's file period comes
-# from its landed file's name, so every input split of a raw file holds one
-# period, and every split of a bronze partition does too: each task writes
-# one file per partition it holds, and no trip row crosses the network.
-WRITTEN_AS_READ = frozenset({"bronze", SPLIT_TABLE})
-
 # Layers published as views over one outcome of the split table.
 SPLIT_VIEWS = {"silver": VALID_OUTCOME, "rejects": REJECTED_OUTCOME}
 SPLIT_OUTCOMES = (VALID_OUTCOME, REJECTED_OUTCOME)
@@ -195,15 +190,27 @@ class Lake:
             out = out.unionByName(p)
         return out
 
+    def period_contents(self, tables=tuple(LAYERS)) -> DataFrame:
+        """Rows per table and period with a checksum that ignores their order.
+
+        Sums and means of the facts differ in their last digits from run to
+        run, so the facts' checksums leave out fractional columns.
+        """
+        parts = []
+        for table in tables:
+            aggregated = table.endswith("_fact")
+            columns = [name for name, kind in LAYERS[table] if not (aggregated and kind == "double")]
+            checksum = F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("checksum")
+            rows = self.read(table).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("rows"), checksum)
+            parts.append(rows.select(F.lit(table).alias("table_name"), *PERIOD, "rows", "checksum"))
+        return reduce(DataFrame.unionByName, parts)
+
     # ------------------------------------------------------------ writes
     def _prepared(self, table: str, df: DataFrame) -> DataFrame:
         parts = partition_columns(table)
-        out = df.select(*[n for n, _ in _stored(STORED[table], parts)])
-        if table in WRITTEN_AS_READ:
-            return out
-        # Facts are small aggregates: rebalance on the partition columns so
-        # each period's rows land in few files.
-        return out.hint("rebalance", *parts)
+        # Rebalanced on the partition columns, a partition's rows land in few
+        # files; adaptive execution splits the large ones.
+        return df.select(*[n for n, _ in _stored(STORED[table], parts)]).hint("rebalance", *parts)
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace every partition of a stored table with ``df``."""

@@ -80,6 +80,13 @@ class Loader:
             raise StageFailed(f"{stage} failed: {str(exc)[:MESSAGE_LIMIT]}") from exc
         self._event(stage, "SUCCESS", started)
 
+    def _audit(self, layer: str, count, periods) -> None:
+        """Count the rows just written; the few counts are kept in the shared folder."""
+        rows = self.lake.read(layer)
+        if periods is not None:
+            rows = rows.where(period_filter(periods))
+        self.audits[layer] = count(rows).checkpoint(eager=True)
+
     # ------------------------------------------------------------ stages
     def build_bronze(self, periods=None) -> None:
         """Write bronze for ``periods`` (all periods when None)."""
@@ -92,7 +99,7 @@ class Loader:
             self.lake.replace_all("bronze", rows)
         else:
             self.lake.replace_periods("bronze", rows, periods)
-        self.audits["bronze"] = audits.bronze_audit(self.lake.read("bronze"))
+        self._audit("bronze", audits.bronze_audit, periods)
 
     def build_silver(self, periods=None) -> None:
         """Write silver and rejects from stored bronze for ``periods``.
@@ -109,7 +116,7 @@ class Loader:
         else:
             self.lake.replace_periods(SPLIT_TABLE, split, periods)
         for layer in ("silver", "rejects"):
-            self.audits[layer] = audits.row_counts(self.lake.read(layer), PERIOD)
+            self._audit(layer, lambda rows: audits.row_counts(rows, PERIOD), periods)
 
     def build_gold(self, periods=None) -> None:
         """Write the three facts from stored silver for ``periods``.

@@ -15,9 +15,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     Trip times are UTC wall-clock values, so the session time zone must be
     UTC.  Adaptive execution re-plans joins and shuffle sizes from runtime
     statistics, which keeps small lookup joins broadcast and splits skewed
-    partitions.
+    partitions.  ANSI casts fail on values that do not fit instead of
+    changing them.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

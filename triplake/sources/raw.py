@@ -23,10 +23,10 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def conform_layouts(layouts: dict[str, DataFrame] | list[DataFrame]) -> DataFrame:
+def conform_layouts(layouts: dict[str, DataFrame] | list[DataFrame], lenient: bool = False) -> DataFrame:
     """Conform every layout to the contract (keeping ``source_file``) and union."""
     frames = list(layouts.values()) if isinstance(layouts, dict) else list(layouts)
-    return union_all([conform(df) for df in frames])
+    return union_all([conform(df, lenient=lenient) for df in frames])
 
 
 # Files whose footers one task reads.

@@ -21,12 +21,18 @@ LANDING_ROOT = "/lake/landing/yellow/"
 
 
 class Snapshot:
-    """Lazy DataFrames over one folder of input tables."""
+    """Lazy DataFrames over one folder of input tables.
 
-    def __init__(self, spark: SparkSession, folder: str, landing_root: str = LANDING_ROOT):
+    ``periods`` (year, month) limits the trips to files named for them, as a
+    filter that reaches the scans.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, landing_root: str = LANDING_ROOT,
+                 periods: list[tuple[int, int]] | None = None):
         self.spark = spark
         self.folder = folder
         self.landing_root = landing_root
+        self.periods = periods
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
@@ -53,7 +59,8 @@ class Snapshot:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return raw.conform_layouts(self.layouts)
+        trips = raw.conform_layouts(self.layouts)
+        return trips if self.periods is None else bronze_ops.rows_of_periods(trips, self.periods)
 
     def landed_rows(self) -> DataFrame:
         return bronze_ops.landed_trip_rows(self.conformed, self.manifest)

@@ -13,8 +13,9 @@ WITH flagged AS (
   FROM flagged
 ), distinct_rows AS (
   SELECT source_file, count(*) AS d FROM (
-    SELECT DISTINCT source_file, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
-           trip_distance, ratecodeid, store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount,
+    SELECT DISTINCT source_file, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
+           COALESCE(passenger_count, 1), trip_distance, COALESCE(ratecodeid, 99),
+           COALESCE(upper(store_and_fwd_flag) = 'Y', false), pulocationid, dolocationid, payment_type, fare_amount,
            extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
            airport_fee
     FROM bronze_src
