@@ -74,7 +74,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, small, scratch):
 def test_stream_split_rejects_equal_batch_quarantine(spark, small, scratch):
     snap = Snapshot(spark, small)
     sources = [streaming.StreamSource(small, f"{name}.parquet") for name in ("yellow_trips", "yellow_trips_legacy")]
-    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, sources), snap.manifest)
+    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, sources), snap.landing_root)
     out = os.path.join(scratch, "split")
     streaming.split_silver(bronze, out, os.path.join(scratch, "cp"))
     got = streaming.read_split(spark, out, REJECTED_OUTCOME, REJECT_COLUMNS)
@@ -94,7 +94,8 @@ def test_snapshots_keep_two_versions_and_the_newest_is_whole(spark, small, scrat
         pq.write_table(table.slice(i * quarter, quarter), os.path.join(incoming, f"part-{i}.parquet"))
     snap = Snapshot(spark, small)
     source = streaming.StreamSource(incoming, "*.parquet")
-    bronze = streaming.bronze_stream(streaming.conformed_trip_stream(spark, [source]), snap.landing_root)
+    one_by_one = streaming.conformed_trip_stream(spark, [source], max_files_per_trigger=1)
+    bronze = streaming.bronze_stream(one_by_one, snap.landing_root)
     out = os.path.join(scratch, "daily")
     streaming.maintain_snapshot(streaming.daily_fact_stream(bronze), out, os.path.join(scratch, "cp"))
 
@@ -107,3 +108,33 @@ def test_snapshots_keep_two_versions_and_the_newest_is_whole(spark, small, scrat
     got = streaming.latest_snapshot(spark, out)
     ok, msg = same_rows(rows(got), rows(want, got.columns))
     assert ok, msg
+
+
+def test_a_batch_takes_all_waiting_files(spark, small, scratch):
+    table = pq.read_table(os.path.join(small, "yellow_trips.parquet"))
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    for i in range(3):
+        pq.write_table(table.slice(i * 100, 100), os.path.join(incoming, f"part-{i}.parquet"))
+    trips = streaming.conformed_trip_stream(spark, [streaming.StreamSource(incoming)])
+    bronze = streaming.bronze_stream(trips, Snapshot(spark, small).landing_root)
+    out = os.path.join(scratch, "daily")
+    streaming.maintain_snapshot(streaming.daily_fact_stream(bronze), out, os.path.join(scratch, "cp"))
+    assert [name for name in os.listdir(out) if name.startswith("v=")] == ["v=0"]
+
+
+def test_streams_without_rows_give_empty_results(spark, small, scratch):
+    table = pq.read_table(os.path.join(small, "yellow_trips.parquet"))
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    pq.write_table(table.slice(0, 0), os.path.join(incoming, "part-0.parquet"))
+    trips = streaming.conformed_trip_stream(spark, [streaming.StreamSource(incoming)])
+    bronze = streaming.bronze_stream(trips, Snapshot(spark, small).landing_root)
+    out = {name: os.path.join(scratch, name) for name in ("bronze", "split", "daily")}
+    streaming.ingest_bronze(bronze, out["bronze"], os.path.join(scratch, "cp1"))
+    streaming.split_silver(bronze, out["split"], os.path.join(scratch, "cp2"))
+    for _ in range(2):  # the second run has no file to read
+        streaming.maintain_snapshot(streaming.daily_fact_stream(bronze), out["daily"], os.path.join(scratch, "cp3"))
+        assert streaming.latest_snapshot(spark, out["daily"]).count() == 0
+    assert streaming.read_partitioned(spark, out["bronze"], BRONZE_COLUMNS).count() == 0
+    assert streaming.read_split(spark, out["split"], REJECTED_OUTCOME, REJECT_COLUMNS).count() == 0

@@ -58,9 +58,9 @@ class StreamSource:
         return stream.parquet(self.folder)
 
 
-def conformed_trip_stream(spark: SparkSession, sources: list[StreamSource]) -> DataFrame:
+def conformed_trip_stream(spark: SparkSession, sources: list[StreamSource], max_files_per_trigger: int | None = None) -> DataFrame:
     """Union of the trip layouts as one conformed stream, with ``source_file``."""
-    return union_all([conform(src.read_stream(spark)) for src in sources])
+    return union_all([conform(src.read_stream(spark, max_files_per_trigger)) for src in sources])
 
 
 def bronze_stream(trips: DataFrame, landing_root: str) -> DataFrame:
@@ -143,7 +143,8 @@ def maintain_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None:
     result to ``v=<batch id>`` and readers take the newest version, so a
     reader never sees a half-written table.  Versions this query wrote
     earlier in the same run are removed once two newer ones exist, so the
-    folder does not grow with the number of batches.
+    folder does not grow with the number of batches.  A run without any batch
+    leaves an empty version older than all others, so that there is one to read.
     """
     written: list[int] = []
 
@@ -162,6 +163,9 @@ def maintain_snapshot(aggregate: DataFrame, path: str, checkpoint: str) -> None:
         .start()
     )
     _run(q)
+    if not written:
+        none = aggregate.sparkSession.createDataFrame([], aggregate.schema)
+        none.write.mode("ignore").parquet(f"{path}/v=-1")
 
 
 def _remove_folder(spark: SparkSession, path: str) -> None:
