@@ -126,7 +126,7 @@ def train(
     terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
     stages = [terms]
     if sample.select("label").distinct().count() == 2:
-        stages.append(LogisticRegression(maxIter=40, regParam=0.002, standardization=False).fit(terms.transform(sample)))
+        stages.append(LogisticRegression(maxIter=40, regParam=0.0005, standardization=False).fit(terms.transform(sample)))
     site_columns = [F.col(c).alias(f"level{i}") for i, c in enumerate(levels)]
     names = tuple(f"level{i}" for i in range(len(levels)))
     of_site = documents.select(F.col(id_col).alias("id"), *site_columns).join(known, "id")
