@@ -26,7 +26,7 @@ def every_window(documents, items, least):
         words = words_of(text)
         for i, item in items:
             target = words_of(item)
-            for s in range(len(words) - len(target) + 1) if target and i is not None else ():
+            for s in range(max(len(words) - len(target), 0) + 1) if words and target and i is not None else ():
                 a, b = shingles(words[s : s + len(target)]), shingles(target)
                 similarity = (a & b).total() / (a | b).total()
                 if similarity >= least and similarity > found.get((d, i), (0, 0))[0]:
@@ -59,6 +59,14 @@ def test_equals_every_window(spark, monkeypatch):
         assert all(found[k] == expected[k] for k in found if expected[k][0] == 1) and found.keys() <= expected.keys()
 
 
+def test_text_shorter_than_the_item(spark):
+    words = [f"w{i}" for i in range(50)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    df = spark.createDataFrame([(n, " ".join(words[:n])) for n in (3, 40, 41, 49)], "doc_id int, text string")
+    found = {r.doc_id: [tuple(leak) for leak in r.leaks] for r in find_leaks(df, items).collect()}
+    assert found == {3: [], 40: [], 41: [(1, 0, 41, 37 / 46)], 49: [(1, 0, 49, 45 / 46)]}
+
+
 def test_multi_index_finds_all_within_radius():
     rng = np.random.default_rng(3)
     items = rng.integers(0, 2**64, 60, dtype=np.uint64)

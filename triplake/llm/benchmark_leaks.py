@@ -6,6 +6,8 @@ shingles.  A multi-index finds all items within the Hamming radius of a window:
 bit, so looking up each block and its one-bit neighbours misses none.  Pairs within
 the radius are compared exactly by their weighted shingles.
 
+A text shorter than an item is compared with it as a whole, as its one window.
+
 Windows without a single shingle of any item cannot be similar to one and get no
 fingerprint.  Case and ASCII punctuation do not count.
 """
@@ -48,7 +50,7 @@ def votes(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, 0, dtype=np.int32)])
 
 
-def fingerprints(running: np.ndarray, start: np.ndarray, n: int) -> np.ndarray:
+def fingerprints(running: np.ndarray, start: np.ndarray, n: int | np.ndarray) -> np.ndarray:
     """SimHash of the ``n`` shingles from each start on."""
     return np.packbits(running[start + n] > running[start], axis=1).view(np.uint64).ravel()
 
@@ -95,11 +97,21 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
-def _windows_with(hit: np.ndarray, valid: np.ndarray, n: int) -> np.ndarray:
-    """Starts of windows of ``n`` shingles that lie in one text and hold a hit."""
+def _windows(words: Words, hit: np.ndarray, group: Items, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle and number of shingles of every window that holds a hit.
+
+    Texts shorter than the items are one window each, unless they have too few
+    shingles to reach the similarity ``least``.
+    """
+    n, bounds = group.shingles.shape[1], words.text_bounds()
+    first = np.arange(max(len(words.text) - group.words + 1, 0))
+    first = first[words.text[first] == words.text[first + group.words - 1]]
+    size = np.diff(bounds) - group.width + 1
+    short = np.flatnonzero((size > 0) & (size < n) & (size / n >= least))
+    start, size = np.concatenate([first, bounds[short]]), np.concatenate([np.full(len(first), n), size[short]])
     hits = np.concatenate([[0], np.cumsum(hit)])
-    start = np.arange(max(len(hit) - n + 1, 0))
-    return start[(hits[start + n] > hits[start]) & valid[start]]
+    some = hits[start + size] > hits[start]
+    return start[some], size[some]
 
 
 def find_in_slice(words: Words, items: list[Items], known: dict[int, np.ndarray], least: float) -> list[list[dict]]:
@@ -115,12 +127,9 @@ def find_in_slice(words: Words, items: list[Items], known: dict[int, np.ndarray]
         hashes, hit = shingles[group.width]
         if not hit.any():
             continue
-        n = group.words - group.width + 1
-        last = np.arange(len(hashes)) + group.words - 1
-        valid = (last < len(words.text)) & (words.text[np.minimum(last, len(words.text) - 1)] == words.text[: len(hashes)])
-        start = _windows_with(hit, valid, n)
+        start, size = _windows(words, hit, group, least)
         for at in range(0, len(start), 20_000):
-            some = start[at : at + 20_000]
+            some, n = start[at : at + 20_000], size[at : at + 20_000]
             # Votes are summed over just the stretches that the windows cover.
             covered = np.zeros(len(hashes) + 1, np.int64)
             np.add.at(covered, some, 1)
@@ -129,21 +138,21 @@ def find_in_slice(words: Words, items: list[Items], known: dict[int, np.ndarray]
             window = fingerprints(votes(hashes[used]), np.searchsorted(used, some), n)
             for w, i in zip(*within_radius(window, group.fingerprint), strict=True):
                 first = int(some[w])
-                similarity = weighted_similarity(hashes[first : first + n], group.shingles[i])
+                similarity = weighted_similarity(hashes[first : first + int(n[w])], group.shingles[i])
                 key = int(words.text[first]), k, int(i)
                 if similarity >= least and similarity > best.get(key, (0.0, 0))[0]:
                     best[key] = similarity, first
     bounds, leaks = words.text_bounds(), [[] for _ in range(words.n_texts)]
     for (text, k, i), (similarity, first) in sorted(best.items()):
-        leaks[text].append({"item_id": items[k].ids[i].item(), "first_word": first - int(bounds[text]), "n_words": items[k].words, "similarity": similarity})
+        leaks[text].append({"item_id": items[k].ids[i].item(), "first_word": first - int(bounds[text]), "n_words": min(items[k].words, int(bounds[text + 1] - bounds[text])), "similarity": similarity})
     return leaks
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """Add ``leaks``: the items found in each text, with place, length in words and similarity.
 
-    An item is found where some window of its length reaches ``similarity``; the
-    most similar, first such window is given.  Texts that are null, empty or
+    An item is found where some window of its length, or the whole of a shorter
+    text, reaches ``similarity``; the most similar, first such window is given.  Texts that are null, empty or
     without a leak get an empty array, items without words or id are never found,
     repeated items are found once each.  Words are counted after punctuation is
     taken out.  A column named ``leaks`` is replaced; all others pass through.
