@@ -54,9 +54,7 @@ def test_equals_every_window(spark, monkeypatch):
         monkeypatch.setattr(benchmark_leaks, "PART_ITEMS", part)
         rows = find_leaks(df, benchmark).select("doc_id", F.explode("leaks").alias("l")).select("doc_id", "l.*").collect()
         found = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in rows}
-        missed = [k for k in expected if k not in found]
-        assert not [k for k in missed if expected[k][0] == 1] and len(missed) <= 0.03 * len(expected)
-        assert all(found[k] == expected[k] for k in found if expected[k][0] == 1) and found.keys() <= expected.keys()
+        assert found == expected
 
 
 def test_text_shorter_than_the_item(spark):
@@ -67,6 +65,14 @@ def test_text_shorter_than_the_item(spark):
     assert found == {3: [], 40: [], 41: [(1, 0, 41, 37 / 46)], 49: [(1, 0, 49, 45 / 46)]}
 
 
+def test_items_with_a_changed_word(spark):
+    items = [(i, [f"w{i}x{j}" for j in range(49)]) for i in range(400)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id int, text string")
+    df = spark.createDataFrame([(i, " ".join([*words[:20], "changed", *words[21:]])) for i, words in items], "doc_id int, text string")
+    found = [(r.doc_id, leak.item_id, leak.similarity) for r in find_leaks(df, benchmark).collect() for leak in r.leaks]
+    assert sorted(found) == [(i, i, 40 / 50) for i in range(400)]
+
+
 def test_multi_index_finds_all_within_radius():
     rng = np.random.default_rng(3)
     items = rng.integers(0, 2**64, 60, dtype=np.uint64)

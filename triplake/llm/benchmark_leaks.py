@@ -2,14 +2,15 @@
 
 Every item and every window of an item's length gets a SimHash of its five-word
 shingles.  A multi-index finds all items within the Hamming radius of a window: with
-``BLOCKS`` blocks and a radius below twice that, some block differs in at most one
-bit, so looking up each block and its one-bit neighbours misses none.  Pairs within
+``BLOCKS`` blocks and a radius below three times that, some block differs in at most
+two bits, so looking up each block and its neighbours of up to two bits misses none.  Pairs within
 the radius are compared exactly by their weighted shingles.
 
 A text shorter than an item is compared with it as a whole, as its one window.
 
-Windows without a single shingle of any item cannot be similar to one and get no
-fingerprint.  Case and ASCII punctuation do not count.
+Two sets of ``a`` and ``b`` shingles with similarity ``s`` share ``s * (a + b) / (1 + s)``
+of them.  Windows with fewer shingles that occur in any item cannot be similar to one
+and get no fingerprint.  Case and ASCII punctuation do not count.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from triplake.llm.words import Words, mix, range_hashes, ranges_of, split_words
 
 SHINGLE_WORDS = 5
 BLOCKS = 8
-RADIUS = 2 * BLOCKS - 1
+#: Similar windows rarely differ in more bits: at similarity 0.8 about one pair in 20,000 of the shortest items.
+RADIUS = 3 * BLOCKS - 1
 PART_ITEMS = 50_000
+#: Windows times items that are looked up at once.
+LOOKUP_PAIRS = 10_000_000
 
-_NEIGHBOURS = np.concatenate([[0], 1 << np.arange(64 // BLOCKS)]).astype(np.uint64)
+_NEIGHBOURS = np.array([x for x in range(1 << 64 // BLOCKS) if x.bit_count() <= 2], np.uint64)
 _LEAKS = "array<struct<item_id:{id},first_word:int,n_words:int,similarity:double>>"
 
 
@@ -77,13 +81,13 @@ def within_radius(windows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, n
     width = np.uint64(64 // BLOCKS)
     for block in range(BLOCKS):
         shift, mask = np.uint64(block) * width, np.uint64((1 << int(width)) - 1)
-        key = ((items >> shift & mask)[:, None] ^ _NEIGHBOURS).ravel()
+        key = items >> shift & mask
         order = np.argsort(key, kind="stable")
         key = key[order]
-        wanted = windows >> shift & mask
+        wanted = ((windows >> shift & mask)[:, None] ^ _NEIGHBOURS).ravel()
         low, high = np.searchsorted(key, wanted), np.searchsorted(key, wanted, "right")
-        item = order[ranges_of(low, high - low)] // len(_NEIGHBOURS)
-        window = np.repeat(np.arange(len(windows)), high - low)
+        item = order[ranges_of(low, high - low)]
+        window = np.repeat(np.arange(len(wanted)) // len(_NEIGHBOURS), high - low)
         near = np.bitwise_count(windows[window] ^ items[item]) <= RADIUS
         pairs.append(window[near] * len(items) + item[near])
     found = np.unique(np.concatenate(pairs))
@@ -97,39 +101,40 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
-def _windows(words: Words, hit: np.ndarray, group: Items, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """First shingle and number of shingles of every window that holds a hit.
+def _windows(words: Words, bounds: np.ndarray, hits: np.ndarray, group: Items, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle and number of shingles of every window with enough hits to reach the similarity ``least``.
 
-    Texts shorter than the items are one window each, unless they have too few
-    shingles to reach the similarity ``least``.
+    Texts shorter than the items are one window each.  ``hits`` counts, before each
+    shingle and at the end, the shingles that occur in any item.
     """
-    n, bounds = group.shingles.shape[1], words.text_bounds()
-    first = np.arange(max(len(words.text) - group.words + 1, 0))
+    n = group.shingles.shape[1]
+    enough = lambda size: np.maximum(np.ceil(least * (size + n) / (1 + least) - 1e-6), 1).astype(hits.dtype)
+    first = np.flatnonzero(hits[n:] - hits[:-n] >= enough(n))
     first = first[words.text[first] == words.text[first + group.words - 1]]
     size = np.diff(bounds) - group.width + 1
-    short = np.flatnonzero((size > 0) & (size < n) & (size / n >= least))
-    start, size = np.concatenate([first, bounds[short]]), np.concatenate([np.full(len(first), n), size[short]])
-    hits = np.concatenate([[0], np.cumsum(hit)])
-    some = hits[start + size] > hits[start]
-    return start[some], size[some]
+    short = np.flatnonzero((size > 0) & (size < n))
+    start, size = bounds[short], size[short]
+    some = hits[start + size] - hits[start] >= enough(size)
+    return np.concatenate([first, start[some]]), np.concatenate([np.full(len(first), n), size[some]])
 
 
 def find_in_slice(words: Words, items: list[Items], known: dict[int, np.ndarray], least: float) -> list[list[dict]]:
     """Leaks of each text of a slice: the best window for every item, in item order."""
     best: dict[tuple[int, int, int], tuple[float, int]] = {}
-    shingles, running = {}, {}
+    shingles, bounds = {}, words.text_bounds()
     for width, values in known.items():
         at = np.arange(max(len(words.hash) - width + 1, 0))
         hashes = range_hashes(words.hash, at, at + width)
         place = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
-        shingles[width] = hashes, values[place] == hashes
+        shingles[width] = hashes, np.concatenate([[0], np.cumsum(values[place] == hashes)]).astype(np.int32)
     for k, group in enumerate(items):
-        hashes, hit = shingles[group.width]
-        if not hit.any():
+        hashes, hits = shingles[group.width]
+        if not hits[-1]:
             continue
-        start, size = _windows(words, hit, group, least)
-        for at in range(0, len(start), 20_000):
-            some, n = start[at : at + 20_000], size[at : at + 20_000]
+        start, size = _windows(words, bounds, hits, group, least)
+        step = max(1, min(20_000, LOOKUP_PAIRS // len(group.ids)))
+        for at in range(0, len(start), step):
+            some, n = start[at : at + step], size[at : at + step]
             # Votes are summed over just the stretches that the windows cover.
             covered = np.zeros(len(hashes) + 1, np.int64)
             np.add.at(covered, some, 1)
@@ -142,7 +147,7 @@ def find_in_slice(words: Words, items: list[Items], known: dict[int, np.ndarray]
                 key = int(words.text[first]), k, int(i)
                 if similarity >= least and similarity > best.get(key, (0.0, 0))[0]:
                     best[key] = similarity, first
-    bounds, leaks = words.text_bounds(), [[] for _ in range(words.n_texts)]
+    leaks = [[] for _ in range(words.n_texts)]
     for (text, k, i), (similarity, first) in sorted(best.items()):
         leaks[text].append({"item_id": items[k].ids[i].item(), "first_word": first - int(bounds[text]), "n_words": min(items[k].words, int(bounds[text + 1] - bounds[text])), "similarity": similarity})
     return leaks
@@ -152,10 +157,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text_col: str = "text
     """Add ``leaks``: the items found in each text, with place, length in words and similarity.
 
     An item is found where some window of its length, or the whole of a shorter
-    text, reaches ``similarity``; the most similar, first such window is given.  Texts that are null, empty or
-    without a leak get an empty array, items without words or id are never found,
-    repeated items are found once each.  Words are counted after punctuation is
-    taken out.  A column named ``leaks`` is replaced; all others pass through.
+    text, reaches ``similarity``; the most similar, first such window is given.
+    Texts that are null, empty or without a leak get an empty array, items without
+    words or id are never found, repeated items are found once each.  Words are
+    counted after punctuation is taken out.  A column named ``leaks`` is replaced;
+    all others pass through.
 
     Items are sent to the executors in parts of about ``PART_ITEMS``, each with its
     own pass over the documents, so a benchmark of any size fits.
