@@ -1,14 +1,17 @@
 """Secret scan: candidate strings, judged by a random forest that removes false positives.
 
 Candidates are runs of at least twelve key-like characters that hold a digit or begin
-like an issued key.  Most such runs are no secrets but checksums, identifiers, dates or file
-names.  The forest tells them apart by length, changes between character classes,
+like an issued key, and whatever value follows a credential word and ``=`` or ``:``.
+Most are no secrets but checksums, identifiers, dates, file names or plain
+words.  The forest tells them apart by length, changes between character classes,
 how much of the string common words cover, the document's path, and the words next
 to it.  Everything is column functions and Spark ML; no text passes through Python.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,8 +24,17 @@ from triplake.llm.stored import stored
 RUN = r"[A-Za-z0-9+/_-]{12,}={0,2}"
 #: Prefixes that issuers give their keys.
 ISSUED_PREFIX = "AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|AIza|ya29"
-#: Holds for every text with a candidate: of the other eleven characters six stand on one side of the digit.
-MAY_HOLD = f"[A-Za-z0-9+/_-]{{6}}[0-9]|[0-9][A-Za-z0-9+/_-]{{6}}|{ISSUED_PREFIX}"
+#: A credential word with the rest of its name, the sign after it and an opening quote.
+LABEL = (
+    r"(?i:secret(?!ar)|token|passw|passphrase|pwd|api[_-]?key|access[_-]?key|private|credential|auth(?!or(?!iz))|bearer)"
+    r"[\w-]{0,64}[\"']?\s*(?::=|=>|[=:])\s*(?i:(?:bearer|basic)\s+)?[\"']?"
+)
+#: A value up to its closing quote or, without quotes, up to a space and the punctuation before it.
+VALUE = r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']\S*(?<![.,;)\]}>\"']))"
+#: Holds for every text with a candidate: of a run's other eleven characters six stand on one side of the digit.
+MAY_HOLD = f"[A-Za-z0-9+/_-]{{6}}[0-9]|[0-9][A-Za-z0-9+/_-]{{6}}|{ISSUED_PREFIX}|{LABEL}{VALUE}"
+#: Marks where a value begins; private characters, so that texts rarely hold them.
+_BEGIN, _OTHER = "\ue000", "\ue001"
 
 #: Words of ordinary identifiers, file names and placeholders.
 COMMON_WORDS = [
@@ -30,13 +42,19 @@ COMMON_WORDS = [
     "image", "index", "issue", "large", "linux", "local", "model", "module", "number", "order", "page", "part", "placeholder", "public",
     "release", "report", "sample", "server", "small", "system", "table", "test", "thumb", "update", "user", "version", "video", "your",
 ]
+#: Values that stand where a credential would, and say something about it.
+STAND_IN = (
+    "a|an|and|any|are|as|basic|bool|boolean|changed|disabled|empty|enabled|expired|false|field|for|forgotten|hidden|how|if|in|incorrect|int|invalid|is|it|"
+    "missing|must|never|new|nil|no|none|not|null|of|optional|password|redacted|required|reset|secret|see|str|string|text|that|the|this|to|token|true|"
+    "undefined|unknown|we|what|when|with|wrong|yes|you|x+|[*.•]+|[0-9]{1,5}|[$%]?[{(<\\[].*|[$%][A-Za-z_]+%?|(os|process|self|config|settings|env)[.].*"
+)
 #: Words that announce a credential, and words that announce an identifier or checksum.
 SECRET_CONTEXT = "secret|token|passw|pwd|api_?-?key|access_?-?key|private|credential|auth|bearer"
 HARMLESS_CONTEXT = "sha-?[0-9]|md5|checksum|digest|hash|commit|revision|uuid|guid|etag|isbn|version|order|tracking|invoice|example"
 
 FEATURES = [
     "length", "transitions", "digits", "capitals", "hexadecimal", "distinct", "dictionary", "separators",
-    "issued_prefix", "uuid", "secret_words", "harmless_words", "path_of_examples",
+    "issued_prefix", "uuid", "secret_words", "harmless_words", "path_of_examples", "symbols", "vowels", "stand_in",
 ]
 
 
@@ -58,6 +76,25 @@ def candidates(words: Column) -> Column:
     return F.flatten(F.filter(F.transform(words, lambda w, i: F.when(F.length(w) >= 12, context(w, i))), lambda found: found.isNotNull()))
 
 
+def labelled_values(text: Column) -> Column:
+    """Every value that follows a credential word, in the form of ``candidates``."""
+    text = F.translate(text, _BEGIN, _OTHER)
+    marked = F.split(F.regexp_replace(text, f"({LABEL})({VALUE})", f"$1{_BEGIN}$2"), r"\s+")
+    plain = lambda i: F.translate(F.get(marked, i), _BEGIN, "")
+    # The n-th mark belongs to the n-th value; a word may hold several.
+    begins = F.flatten(F.transform(marked, lambda w, i: F.transform(F.slice(F.split(w, _BEGIN), 2, F.length(w) + 1), lambda _: F.struct(i.alias("i"), F.split_part(w, F.lit(_BEGIN), F.lit(1)).alias("lead")))))
+    return F.zip_with(
+        begins,
+        F.regexp_extract_all(text, F.lit(f"({LABEL})({VALUE})"), F.lit(2)),
+        lambda at, value: F.struct(
+            at["i"].alias("position"),
+            value.alias("secret"),
+            F.concat_ws(" ", plain(at["i"] - 2), plain(at["i"] - 1), at["lead"]).alias("before"),
+            F.coalesce(plain(at["i"] + F.size(F.split(value, r"\s+"))), F.lit("")).alias("after"),
+        ),
+    )
+
+
 def _share(text: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.length(text)
 
@@ -83,13 +120,26 @@ def with_features(found: DataFrame) -> DataFrame:
         "secret_words": near.rlike(SECRET_CONTEXT).cast("double"),
         "harmless_words": near.rlike(HARMLESS_CONTEXT).cast("double"),
         "path_of_examples": F.coalesce(F.lower("path").rlike("test|example|sample|fixture|docs"), F.lit(False)).cast("double"),
+        "symbols": _share(secret, "[^A-Za-z0-9+/_=-]"),
+        "vowels": _share(F.lower(secret), "[aeiou]"),
+        "stand_in": F.lower(secret).rlike(f"^({STAND_IN})$").cast("double"),
     })
 
 
 def findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """One row per candidate: the id column, ``path``, ``position`` (word number from 0), ``secret``, ``before`` and ``after``."""
-    words = documents.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.split(F.col(text_col).cast("string"), r"\s+").alias("words"))
-    return words.select("id", "path", F.explode(candidates(F.col("words"))).alias("found")).select(F.col("id").alias(id_col), "path", "found.*")
+    """One row per candidate: the id column, ``path``, ``position`` (word number from 0), ``secret``, ``before`` and ``after``.
+
+    A key-like run inside a longer labelled value is a candidate of its own.
+    """
+    text = F.col(text_col).cast("string")
+    rows = documents.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), text.alias("text"), F.split(text, r"\s+").alias("words"))
+    runs = candidates(F.col("words"))
+    values = F.when(F.col("text").rlike(LABEL + VALUE), labelled_values(F.col("text")))
+    known = F.transform("runs", lambda c: F.struct(c["position"], c["secret"]))
+    more = F.filter("values", lambda v: ~F.array_contains(known, F.struct(v["position"], v["secret"])))
+    rows = rows.select("id", "path", runs.alias("runs"), values.alias("values"))
+    found = F.when(F.col("values").isNull(), F.col("runs")).otherwise(F.concat("runs", more))
+    return rows.select("id", "path", F.explode(found).alias("found")).select(F.col("id").alias(id_col), "path", "found.*")
 
 
 def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
@@ -119,6 +169,21 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         F.concat(F.lit("secret "), cut(mixed, "c", [32, 40])),
         F.concat(F.lit("Authorization: Bearer "), cut(letters, "c", [40, 60, 90])),
     ]
+    word = F.element_at(F.array(*map(F.lit, ["Winter", "dragon", "Monkey", "hunter", "Lisboa", "sunshine", "Falcon", "pepper", "Arsenal", "qwerty", "Marie", "coffee"])), draw("word", 12) + 1)
+    sign = lambda salt: F.substring(F.lit("!@#$%&*?^~"), draw(salt, 10) + 1, F.lit(1))
+    label = F.element_at(F.array(*map(F.lit, ["password=", "password: ", "DB_PASSWORD=", "token=", "secret: ", "pwd=", "auth_token = "])), draw("label", 7) + 1)
+    only_letters = F.regexp_replace(mixed, "[0-9]", "")
+    secrets += [
+        F.concat(label, word, number("y", 4)),
+        F.concat(label, word, sign("1"), number("y", 2)),
+        F.concat(label, F.substring(mixed, 1, 3), sign("1"), F.substring(mixed, 4, 4), sign("2"), F.substring(mixed, 8, 3)),
+        F.concat(label, F.lit("P"), sign("1"), F.lit("ss"), sign("2"), number("y", 4), sign("3"), F.substring(mixed, 1, 1)),
+        F.concat(label, cut(only_letters, "c", [8, 12, 16, 24])),
+        F.concat(label, F.lower(cut(only_letters, "c", [10, 16, 24]))),
+        F.concat(label, cut(mixed, "c", [6, 8, 10])),
+    ]
+    said = ["required", "string", "none", "null", "the", "true", "invalid", "****", "${PASSWORD}", "<password>", "os.environ", "512", "reset", "{{ token }}"]
+    prose = ["practice", "Nobody", "patience", "everyone", "people", "simple", "because", "London", "research", "members", "another", "company"]
     harmless = [
         F.concat(F.lit("commit "), F.substring(hexes, 1, 40)),
         F.concat(F.lit("sha256: "), hexes),
@@ -133,6 +198,12 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         F.concat(F.lit("+1-"), number("a", 3), F.lit("-555-"), number("d", 4)),
         F.concat(name, F.lit("-"), draw("v", 9), F.lit("-"), other, F.lit("-x86_64")),
         F.concat(F.lit("token = your-"), name, F.lit("-here-"), number("d", 3)),
+        F.concat(label, F.element_at(F.array(*map(F.lit, said)), draw("said", len(said)) + 1)),
+        F.concat(label, F.element_at(F.array(*map(F.lit, said)), draw("said", len(said)) + 1)),
+        F.concat(label, F.element_at(F.array(*map(F.lit, prose)), draw("prose", len(prose)) + 1)),
+        F.concat(label, name),
+        F.concat(F.repeat(F.substring(F.lit("x0a-_=FAb1"), draw("fill", 10) + 1, F.lit(1)), F.lit(12) + draw("times", 90)), draw("v", 9)),
+        F.concat(F.repeat(F.substring(F.lit("x0a-_=FAb1"), draw("fill", 10) + 1, F.lit(1)), F.lit(12) + draw("times", 9000)), draw("v", 9)),
     ]
     is_secret = F.col("id") % 2 == 0
     pick = lambda options, salt: F.element_at(F.array(*options), draw(salt, len(options)) + 1)
@@ -165,9 +236,13 @@ def redact(documents: DataFrame, model: PipelineModel, text_col: str = "text", p
     suspects = stored(documents.where(may_hold).select(F.monotonically_increasing_id().alias("number"), row), "secret-suspects")
     found = findings(suspects.select("number", F.col(f"row.`{text_col}`").alias("text"), F.col(f"row.`{path_col}`").alias("path")), "number", "text", "path")
     secrets = judged(found, model).where(F.col("score") >= threshold).groupBy("number").agg(F.collect_set("secret").alias("secrets"))
+    # Short values and plain words may also stand in the text as such, so they go only where a label precedes them.
+    everywhere = lambda s: (F.length(s) >= 8) & s.rlike("[0-9]") | (F.length(s) >= 20)
+    behind_label = lambda s: F.concat(F.lit(f"({LABEL})\\Q"), F.replace(s, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    without = lambda t, s: F.when(everywhere(s), F.replace(t, s, F.lit(mark))).otherwise(F.regexp_replace(t, behind_label(s), F.concat(F.lit("$1"), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))
     # Longer secrets go first, in case one holds another.
     longest_first = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col(f"row.`{text_col}`").cast("string"), lambda t, s: F.replace(t, s, F.lit(mark)))
+    clean = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col(f"row.`{text_col}`").cast("string"), without)
     changed = suspects.join(secrets, "number", "left").select("row.*", clean.alias("_clean"))
     changed = changed.select(*(F.col("_clean").alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns))
     return documents.where(~may_hold).unionByName(changed)
