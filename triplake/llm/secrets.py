@@ -208,7 +208,10 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
     is_secret = F.col("id") % 2 == 0
     pick = lambda options, salt: F.element_at(F.array(*options), draw(salt, len(options)) + 1)
     text = F.concat(pick([F.lit(w) for w in ("the", "see", "and so", "with")], "p"), F.lit(" "), F.when(is_secret, pick(secrets, "s")).otherwise(pick(harmless, "h")), F.lit(" end"))
-    rows = spark.range(n).select(F.col("id"), text.alias("text"), F.lit(None).cast("string").alias("path"), is_secret.cast("double").alias("label"))
+    # Look-alikes stand more often among tests, examples and documentation.
+    of_examples = draw("place", 10) < F.when(is_secret, 2).otherwise(5)
+    path = F.when(of_examples, pick([F.lit(p) for p in ("tests/test_client.py", "examples/start.sh", "docs/setup.md")], "f")).when(draw("known", 2) == 0, "src/client.py")
+    rows = spark.range(n).select(F.col("id"), text.alias("text"), path.alias("path"), is_secret.cast("double").alias("label"))
     return findings(rows, "id", "text", "path").join(rows.select("id", "label"), "id")
 
 
