@@ -76,10 +76,15 @@ def candidates(words: Column) -> Column:
     return F.flatten(F.filter(F.transform(words, lambda w, i: F.when(F.length(w) >= 12, context(w, i))), lambda found: found.isNotNull()))
 
 
-def labelled_values(text: Column) -> Column:
-    """Every value that follows a credential word, in the form of ``candidates``."""
+def marked_words(text: Column) -> Column:
+    """The text's words with a mark before every value that follows a credential word; null without such values."""
+    marked = F.regexp_replace(F.translate(text, _BEGIN, _OTHER), f"({LABEL})({VALUE})", f"$1{_BEGIN}$2")
+    return F.when(text.rlike(LABEL + VALUE), F.split(marked, r"\s+"))
+
+
+def labelled_values(text: Column, marked: Column) -> Column:
+    """Every value that follows a credential word, in the form of ``candidates``; ``marked`` are the text's marked words."""
     text = F.translate(text, _BEGIN, _OTHER)
-    marked = F.split(F.regexp_replace(text, f"({LABEL})({VALUE})", f"$1{_BEGIN}$2"), r"\s+")
     plain = lambda i: F.translate(F.get(marked, i), _BEGIN, "")
     # The n-th mark belongs to the n-th value; a word may hold several.
     begins = F.flatten(F.transform(marked, lambda w, i: F.transform(F.slice(F.split(w, _BEGIN), 2, F.length(w) + 1), lambda _: F.struct(i.alias("i"), F.split_part(w, F.lit(_BEGIN), F.lit(1)).alias("lead")))))
@@ -134,7 +139,8 @@ def findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.col(text_col).cast("string")
     rows = documents.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), text.alias("text"), F.split(text, r"\s+").alias("words"))
     runs = candidates(F.col("words"))
-    values = F.when(F.col("text").rlike(LABEL + VALUE), labelled_values(F.col("text")))
+    rows = rows.withColumn("marked", marked_words(F.col("text")))
+    values = F.when(F.col("marked").isNotNull(), labelled_values(F.col("text"), F.col("marked")))
     known = F.transform("runs", lambda c: F.struct(c["position"], c["secret"]))
     more = F.filter("values", lambda v: ~F.array_contains(known, F.struct(v["position"], v["secret"])))
     rows = rows.select("id", "path", runs.alias("runs"), values.alias("values"))
