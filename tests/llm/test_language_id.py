@@ -26,3 +26,23 @@ def test_defined_results_for_odd_rows(spark):
     empty = df.where(F.lit(False))
     assert predict(empty, train(empty)).count() == 0
     assert {r.lang_pred for r in predict(df, train(empty)).collect()} == {"und"}
+
+
+def test_every_language_is_learned_however_often_its_text_repeats(spark):
+    # Made-up languages: each has its own letters, one text copied thousands of times, and a few others.
+    rows = []
+    for k in range(10):
+        letters = [chr(0x4E00 + 50 * k + i) for i in range(40)]
+        texts = [" ".join("".join(letters[(i * j + n) % 40] for j in range(1, 5)) for n in range(20)) for i in range(1, 6)]
+        rows += [(f"l{k}", texts[0])] * 3000 + [(f"l{k}", t) for t in texts[1:]]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    model = train(df)
+    assert set(model.languages) == {f"l{k}" for k in range(10)}
+    assert predict(df.distinct(), model).where("nearest_lang <> lang").count() == 0
+
+
+def test_long_texts_and_helper_columns(spark):
+    english, german = "the house is near the river and the old mill ", "das Haus steht nahe dem Fluss und der alten Mühle "
+    df = spark.createDataFrame([(english * 20_000, "en", 1), (german * 20_000, "de", 2)], "text string, lang string, text_to_judge int")
+    got = predict(df, train(df)).collect()
+    assert [(r.lang_pred, r.text_to_judge) for r in got] == [("en", 1), ("de", 2)]

@@ -1,6 +1,7 @@
 """Quality classifier: held-out accuracy, shrinkage of site shares, odd rows."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from triplake.llm.quality import acceptable, score, site_shares, train
@@ -38,3 +39,10 @@ def test_odd_rows(spark):
         found = got.collect()
         assert len(found) == 4 and all(0 <= r.quality <= 1 for r in found)
         assert score(df.limit(0), model).count() == 0
+
+
+def test_scores_in_a_session_that_observed_a_write(spark, scratch):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).write.parquet(f"{scratch}/observed")
+    df = spark.createDataFrame([(i, "good words" if i % 2 else "bad words", "s") for i in range(40)], "doc_id int, text string, source string")
+    model = train(df, df.select("doc_id", (F.col("doc_id") % 2 == 1).alias("good")), ["source"])
+    assert {r.quality >= 0.5 for r in score(df, model).where("doc_id % 2 = 1").collect()} == {True}

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.columns import spare_name
 from triplake.llm.words import Words, mix, range_hashes, ranges_of, split_words
 
 SHINGLE_WORDS = 5
@@ -193,7 +194,7 @@ def _with_leaks(documents: DataFrame, index, text_col: str, similarity: float) -
                 columns = [leaks if i == before else c for i, c in enumerate(part.columns[:-1])]
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    return documents.withColumn("_text", F.col(text_col).cast("string")).mapInArrow(rows, documents.schema)
+    return documents.withColumn(spare_name(documents, "text_to_search"), F.col(text_col).cast("string")).mapInArrow(rows, documents.schema)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

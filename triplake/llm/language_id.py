@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triplake.llm.columns import spare_name
 from triplake.llm.words import mix, row_slices
 
 UNKNOWN = "und"
@@ -118,8 +119,8 @@ def train(
     """Learn centroids from texts with known languages.
 
     Document frequencies come from every labelled text; the clusters of a
-    language from at most ``sample_per_language`` of its texts, taken by text
-    hash.  A text is too far out below nine tenths of the cosine that all but the
+    language from at most ``sample_per_language`` of its distinct texts, taken by
+    text hash, so copies of one text never crowd out others.  A text is too far out below nine tenths of the cosine that all but the
     share ``rejected`` of a centroid's own training texts reach.
     Rows without text, letters or language teach nothing.
     """
@@ -130,10 +131,11 @@ def train(
         df[gram + 1] = n
     idf = np.log((1 + df[0]) / (1 + df[1:])) + 0.1
 
-    # A hash threshold thins every language to about the sample size before any text is sorted.
+    # A hash threshold thins every language to about twice the sample size before any text is sorted.
     order = (F.xxhash64("text") / F.lit(2.0**64)) + 0.5
-    share = F.broadcast(rows.groupBy("lang").agg((F.lit(2.0 * sample_per_language) / F.count("*")).alias("share")))
-    thin = rows.withColumn("order", order).join(share, "lang").where("order <= share + 1e-9")
+    rows = rows.withColumn("order", order).where("text IS NOT NULL")
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(2.0 * sample_per_language) / F.approx_count_distinct("order", 0.02)).alias("share")))
+    thin = rows.join(share, "lang").where("order <= share").dropDuplicates(["lang", "order"])
     sample = thin.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("place") <= sample_per_language)
     fitted = sample.select("lang", "order", "text").groupBy("lang").applyInPandas(_cluster(idf, clusters, rounds, rejected), "lang string, centroid array<double>, least double")
     found = sorted(fitted.collect(), key=lambda r: (r.lang, r.centroid))  # a few centroids per language
@@ -162,7 +164,7 @@ def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text")
         for batch in row_slices(batches):
             nearest = np.full(batch.num_rows, UNKNOWN, object)
             lang, score = nearest.copy(), np.zeros(batch.num_rows)
-            vectors, at = text_vectors(batch.column("_text"), m.idf)
+            vectors, at = text_vectors(batch.column(batch.num_columns - 1), m.idf)
             if len(at) and len(m.languages):
                 cosine = vectors @ m.centroids.T
                 best = np.argmax(cosine, 1)
@@ -175,7 +177,7 @@ def predict(documents: DataFrame, model: LanguageModel, text_col: str = "text")
             )
 
     schema = kept.withColumns({"nearest_lang": F.lit(""), "lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return kept.withColumn("_text", documents[text_col].cast("string")).mapInArrow(rows, schema)
+    return kept.withColumn(spare_name(kept, "text_to_judge"), documents[text_col].cast("string")).mapInArrow(rows, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.stored import stored
+from triplake.llm.stored import stored, stored_model
 from triplake.operators.joins import bounded_broadcast
 
 BUCKETS = 1 << 17
@@ -131,7 +131,7 @@ def train(
     names = tuple(f"level{i}" for i in range(len(levels)))
     of_site = documents.select(F.col(id_col).alias("id"), *site_columns).join(known, "id")
     shares, share = site_shares(of_site, names)
-    return QualityModel(PipelineModel(stages), tuple(levels), stored(shares, "site-shares"), share)
+    return QualityModel(stored_model(spark, PipelineModel(stages), "text-model"), tuple(levels), stored(shares, "site-shares"), share)
 
 
 def score(documents: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

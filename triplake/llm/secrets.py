@@ -19,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.stored import stored
+from triplake.llm.columns import spare_name
+from triplake.llm.stored import stored, stored_model
 
 RUN = r"[A-Za-z0-9+/_-]{12,}={0,2}"
 #: Prefixes that issuers give their keys.
@@ -224,7 +225,8 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
 def train(labelled: DataFrame, trees: int = 30, depth: int = 8) -> PipelineModel:
     """Fit the forest on findings with a ``label`` of 1 (secret) or 0."""
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(with_features(labelled))
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(with_features(labelled))
+    return stored_model(labelled.sparkSession, fitted, "secret-forest")
 
 
 def judged(found: DataFrame, model: PipelineModel) -> DataFrame:
@@ -252,8 +254,9 @@ def redact(documents: DataFrame, model: PipelineModel, text_col: str = "text", p
     # Longer secrets go first, in case one holds another.
     longest_first = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
     clean = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col(f"row.`{text_col}`").cast("string"), without)
-    changed = suspects.join(secrets, "number", "left").select("row.*", clean.alias("_clean"))
-    changed = changed.select(*(F.col("_clean").alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns))
+    cleaned = spare_name(documents, "cleaned")
+    changed = suspects.join(secrets, "number", "left").select("row.*", clean.alias(cleaned))
+    changed = changed.select(*(F.col(cleaned).alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns))
     return documents.where(~may_hold).unionByName(changed)
 
 

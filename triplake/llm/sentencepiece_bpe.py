@@ -22,6 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.columns import spare_name
 from triplake.llm.words import range_hashes, ranges_of, row_slices, text_slices
 
 SPACE = "▁"
@@ -202,14 +203,14 @@ def encode(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             row = 0
-            for ids in _pieces(model).encode(batch.column("_text")):
+            for ids in _pieces(model).encode(batch.column(batch.num_columns - 1)):
                 part = batch.slice(row, len(ids))
                 row += len(ids)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*batch.schema.names[:-1], ids_col])
 
     kept = df.drop(ids_col)
     out = kept.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
-    return kept.withColumn("_text", df[text_col].cast("string")).mapInArrow(rows, out)
+    return kept.withColumn(spare_name(kept, "text_to_encode"), df[text_col].cast("string")).mapInArrow(rows, out)
 
 
 def decode(df: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.columns import spare_name
 from triplake.llm.connected import connected_components
 from triplake.llm.stored import stored
 from triplake.llm.words import SLICE_TEXTS, Words, mix, range_hashes, split_words, window_hashes
@@ -230,7 +231,8 @@ def one_of_each_class(documents: DataFrame, id_col: str = "doc_id", text_col: st
     classes = similar_classes(documents, id_col, text_col, shingle_words, percent)
     kept = classes.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
     rows = documents.join(kept, documents[id_col].eqNullSafe(kept["_kept"]), "left_semi")
-    return rows.withColumn("_tag", F.xxhash64(text_col)).dropDuplicates([id_col, "_tag"]).drop("_tag")
+    text_hash = spare_name(documents, "text_hash")
+    return rows.withColumn(text_hash, F.xxhash64(text_col)).dropDuplicates([id_col, text_hash]).drop(text_hash)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ class VantageTree:
         return np.sqrt(np.maximum(2 * (self.longest**2 - product), 0))
 
     def search(self, queries: np.ndarray, k: int, relax: float) -> np.ndarray:
-        """Positions of ``k`` near vectors of each query, padded with -1."""
+        """Positions of ``k`` near vectors of each query, padded with -1; ties go to the smaller position."""
         norm = np.einsum("ij,ij->i", queries, queries) + self.longest**2
         score = np.full((len(queries), k), -np.inf)
         found = np.full((len(queries), k), -1)
@@ -67,11 +67,11 @@ class VantageTree:
                 return
             if node.points is not None:
                 product = queries[active] @ self.vectors[node.points].T
-                better = product.max(1) > score[active, -1]
+                better = product.max(1) >= score[active, -1]
                 active, product = active[better], product[better]
                 both = np.hstack([score[active], product])
                 which = np.hstack([found[active], np.broadcast_to(node.points, product.shape)])
-                top = np.argsort(-both, axis=1, kind="stable")[:, :k]
+                top = np.lexsort((which, -both), axis=1)[:, :k]
                 score[active] = np.take_along_axis(both, top, 1)
                 found[active] = np.take_along_axis(which, top, 1)
                 return
@@ -127,7 +127,10 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": asked["id"][:0], "id": stored["id"][:0], "score": np.zeros(0)})
         stored = stored.sort_values("id")
         every, queries = np.stack(stored["vector"].to_numpy()), np.stack(asked["vector"].to_numpy())
-        distinct, of_row = np.unique(every, axis=0, return_inverse=True)
+        _, first, of_row = np.unique(every, axis=0, return_index=True, return_inverse=True)
+        # Distinct vectors stand in the order of their smallest ids, by which the tree settles ties.
+        by_id = np.argsort(first)
+        distinct, of_row = every[first[by_id]], np.argsort(by_id)[of_row.ravel()]
         # Of equal vectors only the k + 1 smallest ids can ever be among a query's k nearest.
         order = np.argsort(of_row, kind="stable")
         starts = np.searchsorted(of_row[order], np.arange(len(distinct) + 1))
