@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.functions.contract import TRIP_COLUMNS
-from triplake.plans.lake import LAYERS, Lake
+from triplake.plans.lake import LAYERS, Lake, of_layer
 from triplake.plans.load import Loader, StageFailed, seed_lake
 from triplake.sources.listing import list_landing, qualified_path
 from triplake.sources.raw import conform_layouts, read_trip_files
@@ -198,10 +198,12 @@ def test_incremental_sequence_equals_full_rebuild(spark, landing, scratch):
     assert landing.loader(lake).refresh() == [(2023, 1), (2023, 2)]
     assert_equal_to_full_rebuild(spark, landing, lake, scratch, "a")
 
-    # Nothing new: every stage is skipped and nothing changes.
+    # Nothing new: bronze is skipped, the other stages find nothing to rebuild.
     loader = landing.loader(lake)
     assert loader.refresh() == []
-    assert [e[2] for e in loader.log.events] == ["SKIPPED", "SKIPPED", "SKIPPED"]
+    assert [e[1:3] for e in loader.log.events] == [
+        ("bronze", "SKIPPED"), ("silver", "START"), ("silver", "SUCCESS"), ("gold", "START"), ("gold", "SUCCESS")]
+    assert loader.appended_ledger_rows().count() == 0
     assert_equal_to_full_rebuild(spark, landing, lake, scratch, "b")
 
     # A new month, and a second file for January in another drop folder.
@@ -319,7 +321,7 @@ def test_command_line_loads_refreshes_and_reports(spark, landing, scratch, capsy
     assert main(["load", *base], spark) == 0
     capsys.readouterr()
     assert main(["load", *base], spark) == 0
-    assert capsys.readouterr().out.count("SKIPPED") == 3
+    assert capsys.readouterr().out.count("SKIPPED") == 1
 
     lake = Lake(spark, lake_root, database=database).create()
     rebuilt = seed_lake(Lake(spark, os.path.join(scratch, "cli-full")))
@@ -430,3 +432,81 @@ def test_refresh_reads_only_files_of_pending_periods(spark, landing, scratch, mo
     landing.put("trips_2023-02.parquet", trips(2, 20, 40), "no_fee")
     assert cli.main(args, spark) == 0
     assert [os.path.basename(p) for p in opened[1]] == ["trips_2023-02.parquet"]
+
+
+def stored_files(lake: Lake, table: str, month: int) -> set:
+    return {f for f in lake.read(table).inputFiles() if f"dataset_month={month}/" in f}
+
+
+def test_a_stop_after_bronze_rebuilds_only_the_lagging_periods(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh()
+    landing.put("trips_2023-02.parquet", trips(2, 25, 40), "no_fee")
+    landing.loader(lake).full_rebuild(stages=("bronze",))  # leaves no file pending
+    before = {t: stored_files(lake, t, 1) for t in ("silver", "rejects", "daily_fact")}
+    lake.published["silver"] |= {(2023, 1): (lake.published["silver"][2023, 1][0], 10**6)}  # January is up to date
+    lake.published["daily_fact"] |= {(2023, 1): (lake.published["daily_fact"][2023, 1][0], 10**6)}
+    landing.loader(lake).refresh()
+    assert {t: stored_files(lake, t, 1) for t in before} == before
+    assert_equal_to_full_rebuild(spark, landing, lake, scratch, "lag")
+
+
+def test_deleted_files_leave_every_layer(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    landing.put("trips_2023-01.parquet", trips(1, 10, 300), "no_fee", folder="drop_002")
+    landing.put("trips_2023-02.parquet", trips(2, 25, 40), "no_fee")
+    landing.put("trips_2023-03.parquet", trips(3, 25, 80), "no_fee")
+    landing.put("trips.parquet", trips(1, 5), "no_fee")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh()
+    assert landing.loader(lake).withdraw_deleted() == []
+    march = {t: stored_files(lake, t, 3) for t in LAYERS}
+    for path in ("drop_002/trips_2023-01.parquet", "drop_001/trips_2023-02.parquet", "drop_001/trips.parquet"):
+        os.remove(os.path.join(landing.root, path))
+    assert landing.loader(lake).withdraw_deleted() == [(2023, 1), (2023, 2)]
+    assert_equal_to_full_rebuild(spark, landing, lake, scratch, "less")
+    assert all(lake.read(t).where("dataset_month = 2").count() == 0 for t in LAYERS)
+    assert {t: stored_files(lake, t, 3) for t in LAYERS} == march
+    assert landing.loader(lake).withdraw_deleted() == []  # done once
+    # A file that comes back is loaded again.
+    landing.put("trips_2023-02.parquet", trips(2, 25, 40), "no_fee")
+    assert landing.loader(lake).refresh() == [(2023, 2)]
+    assert_equal_to_full_rebuild(spark, landing, lake, scratch, "back")
+
+
+def test_readers_keep_the_old_rows_until_a_write_is_whole(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh()
+    before = {t: layer_rows(lake, t) for t in LAYERS}
+    running = lake.read("bronze")
+    for table in LAYERS:
+        rows = lake.read(table)
+        lake.write(of_layer(rows, table))  # stored whole, but the load stops before it is published
+        with pytest.raises(Exception, match="stop here"):
+            lake.replace([of_layer(rows.where(F.raise_error(F.lit("stop here")).isNull()), table)], [table])
+    assert {t: layer_rows(lake, t) for t in LAYERS} == before
+    again = Lake(spark, lake.root, database=lake.database + "_again").create()
+    assert {t: layer_rows(again, t) for t in LAYERS} == before
+    landing.put("trips_2023-02.parquet", trips(2, 25, 40), "no_fee")
+    landing.loader(lake).refresh()
+    assert running.count() == 25  # a reader that began before still sees its rows
+    assert_equal_to_full_rebuild(spark, landing, lake, scratch, "whole")
+
+
+def test_published_tables_have_their_own_folders_types_and_columns(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 25), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    assert lake.column_profile().where("rows = 0 AND filled_rows = 0").count() == 104
+    landing.loader(lake).refresh()
+    folders = {t: {f.split("/dataset_year=")[0] for f in lake.read(t).inputFiles()} for t in LAYERS}
+    assert len(set.union(*folders.values())) == 6 and all(len(f) == 1 for f in folders.values())
+    profile = lake.column_profile().collect()
+    assert len(profile) == 104
+    for table in LAYERS:
+        df = lake.read(table)
+        listed = sorted((r for r in profile if r.table_name == table), key=lambda r: r.position)
+        assert [(r.column_name, r.data_type) for r in listed] == df.dtypes
+        assert [r.position for r in listed] == list(range(1, len(listed) + 1))
+        assert all((r.rows, r.filled_rows) == (df.count(), df.where(F.col(r.column_name).isNotNull()).count()) for r in listed[:6])

@@ -32,13 +32,13 @@ def test_reports_on_stored_facts_prune_partitions(spark, small):
     assert "dataset_month#" in text.split("PartitionFilters:")[1].split("]")[0]
 
 
-def test_silver_and_rejects_read_only_their_outcome(spark, small):
+def test_silver_and_rejects_read_only_their_own_files(spark, small):
     snap = Snapshot(spark, small)
     lake = seed_lake(Lake(spark, fresh_folder(spark, "plan-lake")))
     Loader(lake, snap.conformed, snap.listing, snap.landing_root).full_rebuild(stages=("bronze", "silver"))
-    for layer, outcome in (("silver", "valid"), ("rejects", "rejected")):
-        filters = plan(lake.read(layer)).split("PartitionFilters:")[1].split("]")[0]
-        assert f"= {outcome})" in filters, layer
+    for table in ("silver", "rejects"):
+        files = lake.read(table).inputFiles()
+        assert files and all(f"/layer={table}/" in f for f in files)
     assert lake.read("silver").count() + lake.read("rejects").count() == lake.read("bronze").count()
 
 

@@ -28,15 +28,18 @@ from triplake.operators import (
     bronze,
     cleanse,
     clusters,
+    drift,
     facts,
     forecast,
     ledger,
+    misfiled,
     models,
+    movements,
     reports,
     runlog,
 )
-from triplake.plans.lake import DAILY_TYPES, HOURLY_TYPES, Lake
-from triplake.plans.load import Loader, layer_counts_for, seed_lake
+from triplake.plans.lake import DAILY_TYPES, HOURLY_TYPES, Lake, period_filter
+from triplake.plans.load import STAGES, Loader, layer_counts_for, seed_lake
 from triplake.session import fresh_folder, prepare
 from triplake.sources import tables
 from triplake.sources.listing import MANIFEST_COLUMNS, invalid_file_names
@@ -280,6 +283,32 @@ def vendor_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vendor_daily_summary(_snap(spark, folder).trip_metrics(extra=("vendor_desc",)))
 
 
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Each date's peak of simultaneous trips, its time, and the hours driven."""
+    return movements.trips_under_way(_snap(spark, folder).silver())
+
+
+def zone_taxi_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis arriving in and leaving each zone by hour, with the balance since midnight."""
+    return movements.zone_taxi_balance(_snap(spark, folder).silver())
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of trips between the same zones that could have shared a taxi."""
+    return movements.shared_ride_potential(_snap(spark, folder).silver())
+
+
+def period_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column's values moved from one file month to the next."""
+    return drift.period_drift(_snap(spark, folder).bronze())
+
+
+def recover_misfiled_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips quarantined only for their file's month, returned to the month they took place in."""
+    snap = _snap(spark, folder)
+    return misfiled.recover_misfiled(snap.bronze(), snap.silver(), snap.rejects())
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -424,6 +453,55 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return layer_counts_for(loader.lake, periods)
 
 
+def published_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rebuild; every column of the six published tables with its type and filled rows."""
+    loader = _new_loader(spark, folder)
+    loader.full_rebuild()
+    return loader.lake.column_profile()
+
+
+def withdraw_deleted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed files, then take the files deleted since out of every layer.
+
+    One row per table and affected period: rows before and after, and the
+    amounts left.
+    """
+    snap = _snap(spark, folder)
+    lake = seed_lake(Lake(spark, fresh_folder(spark, "lake")))
+    Loader(lake, snap.conformed, snap.listing, snap.landing_root).full_rebuild()
+    before = lake.period_counts().withColumnRenamed("rows", "rows_before").checkpoint(eager=True)
+    later = Snapshot(prepare(spark), folder, settled=True)
+    periods = Loader(lake, later.conformed, later.listing, later.landing_root).withdraw_deleted()
+    after = lake.period_totals().withColumnsRenamed({"rows": "rows_after", "revenue": "revenue_after"})
+    return _rows_before_and_after(before, after, "revenue_after").where(period_filter(periods))
+
+
+def refresh_nothing_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a lake whose landed files are all loaded: bronze is skipped and nothing changes.
+
+    One row per table and period: rows before and after, and the events that
+    the table's stage logged.
+    """
+    snap = Snapshot(prepare(spark), folder, settled=True)
+    lake = seed_lake(Lake(spark, fresh_folder(spark, "lake")), snap.ledger)
+    loader = Loader(lake, snap.conformed, snap.listing, snap.landing_root)
+    for build in (loader.build_bronze, loader.build_silver, loader.build_gold):
+        build()  # the layers as an earlier load left them; the ledger already knows its files
+    before = lake.period_counts().withColumnRenamed("rows", "rows_before").checkpoint(eager=True)
+    loader.refresh()
+    logged = {stage: ",".join(e[2] for e in loader.log.events if e[1] == stage) for stage in STAGES}
+    table = F.col("table_name")
+    events = F.when(table == "bronze", logged["bronze"]).when(table.isin("silver", "rejects"), logged["silver"]).otherwise(logged["gold"])
+    after = lake.period_counts().withColumnRenamed("rows", "rows_after")
+    return _rows_before_and_after(before, after).withColumn("stage_events", events)
+
+
+def _rows_before_and_after(before: DataFrame, after: DataFrame, *more: str) -> DataFrame:
+    keys = ["table_name", "dataset_year", "dataset_month"]
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("rows_before", "rows_after")]
+    return before.join(after, on=keys, how="full_outer").select(*keys, *counts, *more)
+
+
 def stage_runner(spark: SparkSession, folder: str) -> DataFrame:
     """Run all stages, only when files are pending; the run-log events appended."""
     loader = _new_loader(spark, folder)

@@ -42,7 +42,7 @@ def lost_rows(rejects: DataFrame) -> DataFrame:
     return rejects.where(only_missing).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("lost_rows"))
 
 
-def _canonical(df: DataFrame, col: str) -> Column:
+def canonical(df: DataFrame, col: str) -> Column:
     """A value that hashes equal exactly when grouping treats it as equal.
 
     Grouping treats every NaN as one value and -0.0 as 0.0; hashing does not,
@@ -73,7 +73,7 @@ def repeats_with_totals(df: DataFrame, value_cols: tuple[str, ...] | list[str],
     row value occurring more than once.
     """
     keys, value_cols, measures = list(keys), list(value_cols), dict(measures or {})
-    digest = F.xxhash64(*[_canonical(df, c) for c in value_cols]).alias("_row_hash")
+    digest = F.xxhash64(*[canonical(df, c) for c in value_cols]).alias("_row_hash")
     flags = [F.when(m, 1).otherwise(0).alias(name) for name, m in measures.items()]
     per_hash = df.select(*keys, digest, *flags).groupBy(*keys, "_row_hash").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(name).alias(name) for name in measures]

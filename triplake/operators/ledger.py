@@ -17,6 +17,8 @@ from triplake.operators.joins import bounded_broadcast
 
 SUCCESS = "SUCCESS"
 ERROR = "ERROR"
+# The file was loaded once, has been deleted since, and its trips were taken out again.
+WITHDRAWN = "WITHDRAWN"
 
 LEDGER_COLUMNS = ("file_name", "file_path", "file_mod_time", "file_size", "status", "processed_at")
 
@@ -65,6 +67,19 @@ def pending_files(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def deleted_files(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Validly named files whose last load succeeded but that are no longer landed."""
+    loaded = latest_attempts(ledger).where((F.col("last_status") == SUCCESS) & periods.has_valid_period("file_path"))
+    return loaded.join(manifest.select("file_path"), on="file_path", how="left_anti").select(
+        "file_path",
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.col("last_size").alias("file_size"),
+        F.col("last_mod_time").alias("file_mod_time"),
+        periods.name_year("file_path").alias("file_year"),
+        periods.name_month("file_path").alias("file_month"),
+    )
+
+
 def unseen_file_names(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed files whose name appears nowhere in the ledger, whatever the status.
 

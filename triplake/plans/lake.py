@@ -1,37 +1,34 @@
-"""The lake: six period-partitioned layer tables and two control tables.
-
-Layer tables are Parquet tables registered in the session catalog over
-folders under the lake root, partitioned by file period
-(``dataset_year``, ``dataset_month``).  Silver and the reject quarantine are
-stored together in one split table, partitioned by period and outcome, so a
-single scan of bronze writes both; each is published as a view over its
-outcome's partitions.  Every layer is published under its own name as a
-view that restores the contract column order (partition columns are stored
-last).  Rewrites go through the catalog: a full load overwrites the whole
-table; an incremental load overwrites only the periods it rebuilt, and
-partitions left without rows are overwritten with nothing, so no stale month
-survives.
+"""The lake: six period-partitioned layer tables and three control tables.
+
+Every write goes to new folders, which no reader sees:
+``layers/layer=<table>/dataset_year=<y>/dataset_month=<m>/load=<load>``.  Only when the
+write is whole is it published: the catalog gets a table over the folders that now
+make up the layer, and the layer's view switches to it in one step.  A write that fails
+midway therefore leaves readers the old rows, and a layer never shows old and new
+rows mixed.  Periods that a load does not touch keep their folders.
+
+The control table ``layer_periods`` records what was published: which loads make up
+each period of each layer, and in which order they were published.  A new session
+finds the current folders there, and a refresh sees which periods of a later layer lag
+behind an earlier one.  It has one row per rebuilt period and layer.  One job at a
+time may write to a lake.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.contract import (
-    BRONZE_TYPES,
-    OUTCOME,
-    REJECT_TYPES,
-    REJECTED_OUTCOME,
-    SILVER_TYPES,
-    SPLIT_TYPES,
-    VALID_OUTCOME,
-    schema_of,
-)
+from triplake.functions.contract import BRONZE_TYPES, REJECT_TYPES, SILVER_TYPES, schema_of
+
+Period = tuple[int, int]
 
 PERIOD = ("dataset_year", "dataset_month")
 
@@ -60,29 +57,20 @@ LAYERS: dict[str, tuple[tuple[str, str], ...]] = {
     "hourly_fact": HOURLY_TYPES,
 }
 
-# Stored tables: silver and rejects share the split table.
-SPLIT_TABLE = "split"
-STORED: dict[str, tuple[tuple[str, str], ...]] = {
-    "bronze": BRONZE_TYPES,
-    SPLIT_TABLE: SPLIT_TYPES,
-    "daily_fact": DAILY_TYPES,
-    "payment_fact": PAYMENT_TYPES,
-    "hourly_fact": HOURLY_TYPES,
-}
-# Layers published as views over one outcome of the split table.
-SPLIT_VIEWS = {"silver": VALID_OUTCOME, "rejects": REJECTED_OUTCOME}
-SPLIT_OUTCOMES = (VALID_OUTCOME, REJECTED_OUTCOME)
-
-
-def partition_columns(table: str) -> tuple[str, ...]:
-    """Partition columns of a stored table, in folder order."""
-    return PERIOD + ((OUTCOME,) if table == SPLIT_TABLE else ())
-
+# Sums and counts of each trip file, from which the facts can be kept up file by file.
+SHARES_TABLE = "file_shares"
+SHARE_MEASURES = ("total", "distance", "duration", "speed", "tip", "rpm")
+SHARE_TYPES = (
+    ("dataset_year", "int"), ("dataset_month", "int"), ("source_file", "string"), ("trip_date", "date"),
+    ("trip_hour", "int"), ("payment_type", "int"), ("payment_desc", "string"), ("trips", "bigint"),
+    *((f"s_{m}", "double") for m in SHARE_MEASURES), *((f"n_{m}", "bigint") for m in SHARE_MEASURES),
+)
 
-def stored_table(layer: str) -> str:
-    """The stored table holding a layer's rows."""
-    return SPLIT_TABLE if layer in SPLIT_VIEWS else layer
+# Every stored table: the six layers, and what is kept beside them.
+STORED = LAYERS | {SHARES_TABLE: SHARE_TYPES}
 
+# Folder levels of the stored files, next to the period.
+LAYER, LOAD = "layer", "load"
 
 LEDGER_TYPES = (
     ("file_name", "string"), ("file_path", "string"), ("file_mod_time", "timestamp"), ("file_size", "bigint"),
@@ -92,7 +80,14 @@ RUN_LOG_TYPES = (
     ("stage", "string"), ("started_at", "timestamp"), ("finished_at", "timestamp"), ("status", "string"),
     ("message", "string"),
 )
-CONTROL_TABLES = {"ingestion_log": LEDGER_TYPES, "run_log": RUN_LOG_TYPES}
+LAYER_PERIOD_TYPES = (
+    ("table_name", "string"), ("dataset_year", "int"), ("dataset_month", "int"), ("loads", "array<string>"),
+    ("publication", "bigint"), ("published_at", "timestamp"),
+)
+CONTROL_TABLES = {"ingestion_log": LEDGER_TYPES, "run_log": RUN_LOG_TYPES, "layer_periods": LAYER_PERIOD_TYPES}
+
+# Catalog tables kept per layer: the published one, and the one before it for running readers.
+KEPT_TABLES = 2
 
 _SQL_TYPES = {"int": "INT", "bigint": "BIGINT", "double": "DOUBLE", "string": "STRING", "timestamp": "TIMESTAMP",
               "date": "DATE", "array<string>": "ARRAY<STRING>"}
@@ -102,12 +97,6 @@ def _ddl(columns) -> str:
     return ", ".join(f"`{n}` {_SQL_TYPES[t]}" for n, t in columns)
 
 
-def _stored(columns, parts: tuple[str, ...] = PERIOD) -> tuple[tuple[str, str], ...]:
-    """Storage order: data columns, then the partition columns in folder order."""
-    types = dict(columns)
-    return tuple(c for c in columns if c[0] not in parts) + tuple((p, types[p]) for p in parts)
-
-
 def period_filter(periods) -> F.Column:
     """Predicate on the period columns; prunes partitions of stored tables."""
     cond = F.lit(False)
@@ -123,51 +112,32 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or "lake_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid4().hex[:12])
+        # Per table and period: the loads that make it up, and the number of their publication.
+        self.published: dict[str, dict[Period, tuple[tuple[str, ...], int]]] = {t: {} for t in STORED}
+        self._shown: dict[str, list[str]] = defaultdict(list)
 
-    # ------------------------------------------------------------ names
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def data_name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}_data`"
-
     # ------------------------------------------------------------ setup
     def create(self) -> "Lake":
-        """Create missing tables (never touching existing data) and publish views."""
+        """Create missing control tables and publish every layer as it was last published."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
-        for table, columns in STORED.items():
-            parts = partition_columns(table)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.data_name(table)} ({_ddl(_stored(columns, parts))}) "
-                f"USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.root}/{table}'"
-            )
-            if _path_exists(self.spark, f"{self.root}/{table}"):
-                # Tables registered over existing data see no partitions until
-                # the catalog learns them from the folder layout.
-                self.spark.catalog.recoverPartitions(f"{self.database}.{table}_data")
-            self._add_missing_columns(table, columns)
-        for layer, columns in LAYERS.items():
-            cols = ", ".join(f"`{n}`" for n, _ in columns)
-            source = self.data_name(stored_table(layer))
-            where = f" WHERE `{OUTCOME}` = '{SPLIT_VIEWS[layer]}'" if layer in SPLIT_VIEWS else ""
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer)} AS SELECT {cols} FROM {source}{where}")
         for table, columns in CONTROL_TABLES.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(columns)}) USING parquet "
                 f"LOCATION '{self.root}/{table}'"
             )
+        latest = self.read("layer_periods").groupBy("table_name", *PERIOD).agg(
+            F.max_by(F.struct("loads", "publication"), "publication").alias("latest"))
+        for row in latest.collect():  # one row per table and month
+            if row["table_name"] in STORED:
+                period = (row["dataset_year"], row["dataset_month"])
+                self.published[row["table_name"]][period] = (tuple(row["latest"]["loads"]), row["latest"]["publication"])
+        for table in STORED:
+            self._show(table)
         return self
 
-    def _add_missing_columns(self, table: str, columns) -> None:
-        """Evolve an existing table: columns the layer gained are added as NULL.
-
-        Stored rows read the new columns as NULL; nothing is rewritten.
-        """
-        present = set(self.spark.table(f"{self.database}.{table}_data").columns)
-        missing = [(n, t) for n, t in columns if n not in present]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.data_name(table)} ADD COLUMNS ({_ddl(missing)})")
-
     # ------------------------------------------------------------ reads
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")
@@ -178,17 +148,31 @@ class Lake:
     def run_log(self) -> DataFrame:
         return self.read("run_log")
 
+    def periods(self) -> set[Period]:
+        """Every period that any table was ever published for."""
+        return {period for table in self.published.values() for period in table}
+
+    def lagging(self, table: str, source: str) -> set[Period]:
+        """Periods whose ``source`` was published after the ``table`` built from it."""
+        built = self.published[table]
+        return {p for p, (_, at) in self.published[source].items() if p not in built or built[p][1] < at}
+
     def period_counts(self, tables=tuple(LAYERS)) -> DataFrame:
         """Rows per table and period, read back from storage."""
+        return self.period_totals(tables).drop("revenue")
+
+    def period_totals(self, tables=tuple(LAYERS)) -> DataFrame:
+        """Rows and summed amounts per table and period, read back from storage.
+
+        Trip tables sum ``total_amount``, facts their ``revenue``.
+        """
         parts = [
-            self.read(t).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(t).alias("table_name"), *PERIOD, "rows")
+            self.read(t).groupBy(*PERIOD)
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue" if t.endswith("_fact") else "total_amount").alias("revenue"))
+            .select(F.lit(t).alias("table_name"), *PERIOD, "rows", "revenue")
             for t in tables
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
     def period_contents(self, tables=tuple(LAYERS)) -> DataFrame:
         """Rows per table and period with a checksum that ignores their order.
@@ -205,61 +189,95 @@ class Lake:
             parts.append(rows.select(F.lit(table).alias("table_name"), *PERIOD, "rows", "checksum"))
         return reduce(DataFrame.unionByName, parts)
 
-    # ------------------------------------------------------------ writes
-    def _prepared(self, table: str, df: DataFrame) -> DataFrame:
-        parts = partition_columns(table)
-        # Rebalanced on the partition columns, a partition's rows land in few
-        # files; adaptive execution splits the large ones.
-        return df.select(*[n for n, _ in _stored(STORED[table], parts)]).hint("rebalance", *parts)
+    def column_profile(self, tables=tuple(LAYERS)) -> DataFrame:
+        """Every column of every table with its place, type, and how many rows have a value.
 
-    def replace_all(self, table: str, df: DataFrame) -> None:
-        """Replace every partition of a stored table with ``df``."""
-        with _overwrite_mode(self.spark, "static"):
-            self._prepared(table, df).write.insertInto(f"{self.database}.{table}_data", overwrite=True)
+        One pass over each table counts all of its columns.
+        """
+        def profile(table: str) -> DataFrame:
+            columns = LAYERS[table]
+            counts = self.read(table).agg(F.count(F.lit(1)).alias("rows"), *[F.count(n).alias(n) for n, _ in columns])
+            each = [F.struct(F.lit(n).alias("column_name"), F.lit(i).alias("position"), F.lit(t).alias("data_type"),
+                             F.col(n).alias("filled_rows")) for i, (n, t) in enumerate(columns, 1)]
+            return counts.select(F.lit(table).alias("table_name"), "rows", F.explode(F.array(*each)).alias("c")).select(
+                "table_name", "c.column_name", "c.position", "c.data_type", "rows", "c.filled_rows")
 
-    def replace_periods(self, table: str, df: DataFrame, periods) -> None:
-        """Replace only ``periods``: partitions with rows are rewritten, the rest emptied.
+        return reduce(DataFrame.unionByName, [profile(t) for t in tables])
 
-        The partitions that received rows are observed while writing (a set
-        of a few partition keys, gathered with the write itself), so finding
-        the partitions to empty costs no extra pass over the data.
+    # ------------------------------------------------------------ writes
+    def write(self, rows: DataFrame, label: str = "load") -> str:
+        """Store ``rows``, whose ``layer`` column names their table, as a new load that no reader sees yet."""
+        load = f"{label}-{uuid.uuid4().hex[:12]}"
+        parts = (LAYER, *PERIOD)
+        # Rebalanced on the partition columns, a partition's rows land in few
+        # files; adaptive execution splits the large ones.
+        (
+            rows.hint("rebalance", *parts).withColumn(LOAD, F.lit(load))
+            .write.mode("append").partitionBy(*parts, LOAD).parquet(f"{self.root}/layers")
+        )
+        return load
+
+    def stored_periods(self, load: str) -> dict[str, set[Period]]:
+        """The tables and periods that a load has files of."""
+        found: dict[str, set[Period]] = defaultdict(set)
+        pattern = f"{self.root}/layers/{LAYER}=*/dataset_year=*/dataset_month=*/{LOAD}={load}"
+        for path in _matching_paths(self.spark, pattern):
+            table, year, month = (part.split("=")[1] for part in path.split("/")[-4:-1])
+            found[table].add((int(year), int(month)))
+        return found
+
+    def replace(self, frames: Sequence[DataFrame], tables: Sequence[str], periods: Iterable[Period] | None = None) -> None:
+        """Replace ``periods`` (all, if None) of ``tables`` by the rows of ``frames``, and publish them together.
+
+        A ``layer`` column says which table a row belongs to.  Periods left
+        without rows become empty.
         """
-        periods = sorted(set(periods))
-        if not periods:
+        found: dict[str, dict[Period, tuple[str, ...]]] = {t: {} for t in tables}
+        for frame in frames:
+            load = self.write(frame)
+            for table, stored in self.stored_periods(load).items():
+                found[table] |= {period: (load,) for period in stored}
+        scope = self.periods() | {p for t in found.values() for p in t} if periods is None else set(periods)
+        self.publish({t: {p: found[t].get(p, ()) for p in scope} for t in tables})
+
+    def publish(self, changes: dict[str, dict[Period, tuple[str, ...]]]) -> None:
+        """Show readers new content: per table, the loads that from now on make up the given periods."""
+        changes = {table: periods for table, periods in changes.items() if periods}
+        if not changes:
             return
-        parts = partition_columns(table)
-        seen = Observation(f"partitions_{table}")
-        observed = df.where(period_filter(periods)).observe(
-            seen, F.collect_set(F.struct(*parts)).alias("partitions")
-        )
-        with _overwrite_mode(self.spark, "dynamic"):
-            self._prepared(table, observed).write.insertInto(f"{self.database}.{table}_data", overwrite=True)
-        try:
-            rows = seen.get["partitions"]
-        except Exception:
-            # No metrics arrive when the optimizer prunes an empty input away;
-            # ask the data itself in that case.
-            rows = df.where(period_filter(periods)).select(*parts).distinct().collect()
-        present = {(int(r[0]), int(r[1]), *r[2:]) for r in rows}
-        outcomes = [(o,) for o in SPLIT_OUTCOMES] if table == SPLIT_TABLE else [()]
-        for year, month in periods:
-            for rest in outcomes:
-                key = (int(year), int(month), *rest)
-                if key not in present:
-                    self.clear_partition(table, dict(zip(parts, key)))
-
-    def clear_partition(self, table: str, values: dict) -> None:
-        """Overwrite one partition of a stored table with no rows."""
-        parts = partition_columns(table)
-        data_cols = [c for c in _stored(STORED[table], parts) if c[0] not in parts]
-        view = f"empty_{table}_{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([], schema_of(data_cols)).createOrReplaceTempView(view)
-        cols = ", ".join(f"`{n}`" for n, _ in data_cols)
-        spec = ", ".join(f"{k}={_sql_literal(values[k])}" for k in parts)
+        number = 1 + max((at for t in self.published.values() for _, at in t.values()), default=0)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, *period, list(loads), number, now) for t, periods in changes.items() for period, loads in periods.items()]
+        # One file, so the record appears as a whole or not at all.
+        self.append("layer_periods", self.spark.createDataFrame(rows, schema_of(LAYER_PERIOD_TYPES)).coalesce(1))
+        for table, periods in changes.items():
+            self.published[table] |= {period: (tuple(loads), number) for period, loads in periods.items()}
+            self._show(table)
+
+    def _show(self, table: str) -> None:
+        """Put a catalog table over the table's current folders and switch its view to it."""
+        current, columns = self.published[table], STORED[table]
+        number = max((at for _, at in current.values()), default=0)
+        backing = f"{table}_{number}"
+        types = dict(columns)
+        parts = [(p, types[p]) for p in PERIOD] + [(LOAD, "string")]
+        data = [c for c in columns if c[0] not in PERIOD]
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(backing)}")  # its files stay: the table only refers to them
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.data_name(table)} PARTITION ({spec}) SELECT {cols} FROM `{view}`"
+            f"CREATE TABLE {self.name(backing)} ({_ddl([*data, *parts])}) USING parquet "
+            f"PARTITIONED BY ({', '.join(n for n, _ in parts)}) LOCATION '{self.root}/layers/{LAYER}={table}'"
         )
-        self.spark.catalog.dropTempView(view)
+        specs = [f"PARTITION (dataset_year={y}, dataset_month={m}, {LOAD}='{load}')"
+                 for (y, m), (loads, _) in sorted(current.items()) for load in loads]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name(backing)} ADD {' '.join(specs)}")
+        names = ", ".join(f"`{n}`" for n, _ in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {names} FROM {self.name(backing)}")
+        shown = self._shown[table]
+        if backing not in shown:
+            shown.append(backing)
+        while len(shown) > KEPT_TABLES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(shown.pop(0))}")
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to a control table."""
@@ -267,26 +285,13 @@ class Lake:
         df.select(*cols).write.insertInto(f"{self.database}.{table}", overwrite=False)
 
 
-def _sql_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(int(value))
+def of_layer(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with the columns of ``table`` and its name as their ``layer``."""
+    return rows.select(*[n for n, _ in STORED[table]], F.lit(table).alias(LAYER))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-class _overwrite_mode:
-    def __init__(self, spark: SparkSession, mode: str):
-        self.spark, self.mode = spark, mode
-
-    def __enter__(self):
-        self.prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.mode)
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.prev)
-        return False
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob)
+    return [status.getPath().toString() for status in found or []]

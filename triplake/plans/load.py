@@ -5,7 +5,9 @@ SUCCESS (or ERROR with the message cut to 500 characters, after which the
 run stops) to the lake's run log with real UTC times.  Every fact is keyed
 by file period, so rebuilding whole periods is exact: an incremental refresh
 finds the periods that have pending files and rebuilds every layer for just
-those periods from all landed files of the period.  Ledger SUCCESS rows are
+those periods from all landed files of the period.  Later stages also rebuild
+the periods in which they lag behind an earlier one, so a run that stopped
+midway is made up for without touching other periods.  Ledger SUCCESS rows are
 appended only after gold is written, so a run that stops earlier leaves its
 files pending and the next run loads them again.
 """
@@ -18,11 +20,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.contract import schema_of
+from triplake.functions.contract import OUTCOME, VALID_OUTCOME, schema_of
 from triplake.operators import audits, cleanse, facts
 from triplake.operators.bronze import bronze_rows, rows_of_periods
-from triplake.operators.ledger import ERROR, SUCCESS, ledger_entries, pending_files
-from triplake.plans.lake import PERIOD, RUN_LOG_TYPES, SPLIT_TABLE, Lake, period_filter
+from triplake.operators.ledger import ERROR, SUCCESS, WITHDRAWN, deleted_files, ledger_entries, pending_files
+from triplake.plans.lake import LAYER, PERIOD, RUN_LOG_TYPES, Lake, of_layer, period_filter
 from triplake.sources.listing import landed_files
 
 STAGES = ("bronze", "silver", "gold")
@@ -92,31 +94,28 @@ class Loader:
         """Write bronze for ``periods`` (all periods when None)."""
         manifest, conformed = self.manifest, self.conformed
         if periods is not None:
+            if not periods:
+                return
             manifest = manifest.where(_file_period_filter(periods))
             conformed = rows_of_periods(conformed, periods)
-        rows = bronze_rows(conformed, manifest)
-        if periods is None:
-            self.lake.replace_all("bronze", rows)
-        else:
-            self.lake.replace_periods("bronze", rows, periods)
+        self.lake.replace([of_layer(bronze_rows(conformed, manifest), "bronze")], ["bronze"], periods)
         self._audit("bronze", audits.bronze_audit, periods)
 
     def build_silver(self, periods=None) -> None:
         """Write silver and rejects from stored bronze for ``periods``.
 
-        Both come from one scan of bronze, written as one split table whose
-        outcome partitions the silver and reject views read.
+        Both come from one scan of bronze and one write, which deals the rows
+        to the folders of the two tables.
         """
         bronze = self.lake.read("bronze")
         if periods is not None:
+            if not periods:
+                return
             bronze = bronze.where(period_filter(periods))
-        split = cleanse.split(bronze)
-        if periods is None:
-            self.lake.replace_all(SPLIT_TABLE, split)
-        else:
-            self.lake.replace_periods(SPLIT_TABLE, split, periods)
-        for layer in ("silver", "rejects"):
-            self._audit(layer, lambda rows: audits.row_counts(rows, PERIOD), periods)
+        layer = F.when(F.col(OUTCOME) == VALID_OUTCOME, F.lit("silver")).otherwise(F.lit("rejects")).alias(LAYER)
+        self.lake.replace([cleanse.split(bronze).select("*", layer).drop(OUTCOME)], ["silver", "rejects"], periods)
+        for table in ("silver", "rejects"):
+            self._audit(table, lambda rows: audits.row_counts(rows, PERIOD), periods)
 
     def build_gold(self, periods=None) -> None:
         """Write the three facts from stored silver for ``periods``.
@@ -126,13 +125,12 @@ class Loader:
         """
         silver = self.lake.read("silver")
         if periods is not None:
+            if not periods:
+                return
             silver = silver.where(period_filter(periods))
         cube = facts.gold_cube(facts.trip_metrics(silver)).checkpoint(eager=True)
-        for table, frame in facts.facts_from_cube(cube).items():
-            if periods is None:
-                self.lake.replace_all(table, frame)
-            else:
-                self.lake.replace_periods(table, frame, periods)
+        built = facts.facts_from_cube(cube)
+        self.lake.replace([of_layer(frame, table) for table, frame in built.items()], list(built), periods)
 
     # ------------------------------------------------------------ ledger
     def _record(self, files: DataFrame, only_status: str | None = None) -> None:
@@ -179,60 +177,51 @@ class Loader:
         """Rebuild the periods of pending files in the chosen stages.
 
         Returns the affected periods.  With ``only_new`` and nothing pending,
-        every chosen stage logs SKIPPED and nothing else changes.  Without
-        ``only_new`` every landed period is rebuilt.
+        bronze logs SKIPPED; silver and gold still run, to rebuild periods in
+        which they lag behind.  Without ``only_new`` every landed period is
+        rebuilt.
         """
         wanted = [s for s in STAGES if s in set(stages)]
         pending = pending_files(self.manifest, self.lake.ledger()).checkpoint(eager=True)
-        if only_new:
-            scope = pending
-        else:
-            scope = self.manifest
-        periods = sorted(
-            (r["file_year"], r["file_month"])
-            for r in scope.where(F.col("file_month").between(1, 12))
-            .select("file_year", "file_month").distinct().collect()
-        )
-        stale = self._stale_stages()
-        if only_new and pending.limit(1).count() == 0 and not stale & set(wanted):
-            for stage in wanted:
-                self._event(stage, "SKIPPED", _now(), "no pending files")
-            return []
+        nothing_new = only_new and pending.isEmpty()
+        periods = _valid_periods(pending if only_new else self.manifest)
 
         def bronze_work():
             self._record(pending, only_status=ERROR)
             self.build_bronze(periods)
 
-        def bronze_failed(exc):
-            self._record_failed(pending)
-
         if "bronze" in wanted:
-            self._run("bronze", bronze_work, on_error=bronze_failed)
-        if "silver" in wanted:
-            self._run("silver", lambda: self.build_silver(None if "silver" in stale else periods))
-        if "gold" in wanted:
-            self._run("gold", lambda: self.build_gold(None if "gold" in stale else periods))
-        if wanted == list(STAGES):
+            if nothing_new:
+                self._event("bronze", "SKIPPED", _now(), "no pending files")
+            else:
+                self._run("bronze", bronze_work, on_error=lambda exc: self._record_failed(pending))
+        self._follow(wanted, periods)
+        if wanted == list(STAGES) and not nothing_new:
             self._record(pending, only_status=SUCCESS)
         return periods
 
-    def _stale_stages(self) -> set[str]:
-        """Later stages that have not succeeded since the last success of an earlier one.
+    def _follow(self, wanted, periods) -> None:
+        """Run silver and gold, if wanted, for ``periods`` and those in which they lag."""
+        for stage, build, table, source in (("silver", self.build_silver, "silver", "bronze"),
+                                            ("gold", self.build_gold, "daily_fact", "silver")):
+            if stage in wanted:
+                self._run(stage, lambda: build(sorted({*periods, *self.lake.lagging(table, source)})))
+
+    def withdraw_deleted(self) -> list[tuple[int, int]]:
+        """Take trips of files that are gone from the landing folders out of every layer.
 
-        Those layers lag behind and are rebuilt whole.  A lake without bronze
-        rows has nothing to catch up with, whatever its run log says.
+        A file is gone when its last load succeeded and the listing no longer
+        has it.  Only the periods of such files are rebuilt, from their
+        remaining files; a period without any becomes empty.  The ledger then
+        marks the files as withdrawn.  Returns the affected periods.
         """
-        if self.lake.read("bronze").limit(1).count() == 0:
-            return set()
-        done = self.lake.read("run_log").where(F.col("status") == SUCCESS).groupBy("stage").agg(F.max("finished_at").alias("at"))
-        last = {r["stage"]: r["at"] for r in done.collect()}
-        stale, newest = set(), None
-        for stage in STAGES:
-            at = last.get(stage)
-            if newest is not None and (at is None or at < newest):
-                stale.add(stage)
-            newest = max((t for t in (at, newest) if t is not None), default=None)
-        return stale
+        gone = deleted_files(self.lake.ledger(), self.manifest).checkpoint(eager=True)
+        periods = _valid_periods(gone)
+        if periods:
+            self._run("bronze", lambda: self.build_bronze(periods))
+            self._follow(STAGES, periods)
+            self._append_ledger(ledger_entries(gone, self.lake.ledger()).withColumn("status", F.lit(WITHDRAWN)))
+        return periods
 
     def _record_failed(self, pending: DataFrame) -> None:
         # Invalidly named files already got their row before bronze was written.
@@ -240,6 +229,11 @@ class Loader:
         self._append_ledger(rows)
 
 
+def _valid_periods(files: DataFrame) -> list[tuple[int, int]]:
+    months = files.where(F.col("file_month").between(1, 12)).select("file_year", "file_month").distinct()
+    return sorted((r["file_year"], r["file_month"]) for r in months.collect())
+
+
 def _file_period_filter(periods):
     cond = F.lit(False)
     for year, month in periods:

@@ -24,26 +24,28 @@ class Snapshot:
     """Lazy DataFrames over one folder of input tables.
 
     ``periods`` (year, month) limits the trips to files named for them, as a
-    filter that reaches the scans.
+    filter that reaches the scans.  ``settled`` takes the landing folders and the
+    ledger as they were after the clean-up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing_root: str = LANDING_ROOT,
-                 periods: list[tuple[int, int]] | None = None):
+                 periods: list[tuple[int, int]] | None = None, settled: bool = False):
         self.spark = spark
         self.folder = folder
         self.landing_root = landing_root
         self.periods = periods
+        self.settled = settled
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
 
     @cached_property
     def listing(self) -> DataFrame:
-        return self.table(tables.RAW_LISTING)
+        return self.table(tables.SETTLED_LISTING if self.settled else tables.RAW_LISTING)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self.table(tables.INGESTION_LOG)
+        return self.table(tables.SETTLED_LOG if self.settled else tables.INGESTION_LOG)
 
     @cached_property
     def run_log(self) -> DataFrame:

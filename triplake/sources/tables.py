@@ -10,6 +10,9 @@ LEGACY_TRIPS = "yellow_trips_legacy"
 RAW_LISTING = "raw_listing"
 INGESTION_LOG = "ingestion_log"
 RUN_LOG = "run_log"
+# The landing folders and the ledger at a later time, after a clean-up.
+SETTLED_LISTING = "settled_listing"
+SETTLED_LOG = "settled_log"
 
 TRIP_LAYOUTS = (CURRENT_TRIPS, LEGACY_TRIPS)
 
