@@ -17,10 +17,10 @@ WITH vals AS (
   UNION ALL SELECT dataset_year, dataset_month, 'total_amount', true, NULL, total_amount + 0.0 FROM bronze
   UNION ALL SELECT dataset_year, dataset_month, 'congestion_surcharge', true, NULL, congestion_surcharge + 0.0 FROM bronze
   UNION ALL SELECT dataset_year, dataset_month, 'airport_fee', true, NULL, airport_fee + 0.0 FROM bronze
+), counted AS (
+  SELECT dataset_year AS y, dataset_month AS m, count(*) AS n FROM bronze GROUP BY ALL
 ), sizes AS (
-  SELECT dataset_year AS y, dataset_month AS m, count(*) AS n,
-         lag(struct_pack(y := dataset_year, m := dataset_month, n := count(*))) OVER (ORDER BY dataset_year, dataset_month) AS before
-  FROM bronze GROUP BY ALL
+  SELECT *, lag(struct_pack(y := y, m := m, n := n)) OVER (ORDER BY y, m) AS before FROM counted
 ), pairs AS (
   SELECT * FROM sizes WHERE before IS NOT NULL
 ), sides AS (

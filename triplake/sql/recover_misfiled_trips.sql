@@ -3,7 +3,7 @@ WITH misfiled AS (
   SELECT * FROM rejects r WHERE reject_reasons = ['outside_period']
      AND EXISTS (SELECT 1 FROM bronze b WHERE b.dataset_year = r.pickup_year AND b.dataset_month = r.pickup_month)
 ), held AS (
-  SELECT COLUMNS(c -> c <> 'is_pickup_outside_dataset' AND NOT c LIKE '%_desc') FROM silver
+  SELECT * EXCLUDE (is_pickup_outside_dataset, vendor_desc, ratecode_desc, payment_desc) FROM silver
 ), moved AS (
   SELECT * EXCLUDE (is_pickup_outside_dataset, reject_reasons, dataset_year, dataset_month),
          dataset_year AS filed_year, dataset_month AS filed_month FROM misfiled

@@ -2,7 +2,7 @@
 WITH trips AS (
   SELECT DISTINCT * FROM silver WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL
 ), gaps AS (
-  SELECT pulocationid, dolocationid, tpep_pickup_datetime AS at, row_number() OVER zones AS place,
+  SELECT pulocationid, dolocationid, row_number() OVER zones AS place,
          CASE WHEN epoch_us(tpep_pickup_datetime) - lag(epoch_us(tpep_pickup_datetime)) OVER zones <= 300000000 THEN 0 ELSE 1 END AS starts
   FROM trips WINDOW zones AS (PARTITION BY pulocationid, dolocationid ORDER BY tpep_pickup_datetime)
 ), chains AS (
