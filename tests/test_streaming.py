@@ -10,6 +10,8 @@ from tests.compare import same_rows
 from triplake import jobs, streaming
 from triplake.functions.contract import BRONZE_COLUMNS, REJECT_COLUMNS, REJECTED_OUTCOME
 from triplake.operators.bronze import bronze_rows
+from triplake.plans.lake import Lake
+from triplake.plans.load import Loader, seed_lake
 from triplake.sources.raw import conform_layouts
 from triplake.sources.snapshot import Snapshot
 
@@ -138,3 +140,49 @@ def test_streams_without_rows_give_empty_results(spark, small, scratch):
         assert streaming.latest_snapshot(spark, out["daily"]).count() == 0
     assert streaming.read_partitioned(spark, out["bronze"], BRONZE_COLUMNS).count() == 0
     assert streaming.read_split(spark, out["split"], REJECTED_OUTCOME, REJECT_COLUMNS).count() == 0
+
+
+class StopsOnce(streaming.ContinuousLoad):
+    """Stops the first time a batch is done, before the stream notes that it is."""
+
+    stopped = False
+
+    def add_batch(self, batch, number):
+        super().add_batch(batch, number)
+        if not self.stopped:
+            self.stopped = True
+            raise RuntimeError("stopped for the test")
+
+
+@pytest.mark.parametrize("order", [["trips-1", "listing", "trips-2"], ["listing", "trips-1", "trips-2"]])
+def test_continuous_load_equals_a_full_load_in_any_order(spark, small, scratch, order):
+    trips = pq.read_table(os.path.join(small, "yellow_trips.parquet"))
+    half = trips.num_rows // 2
+    files = {"trips-1": trips.slice(0, half), "trips-2": trips.slice(half), "listing": pq.read_table(os.path.join(small, "raw_listing.parquet"))}
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    for name, table in files.items():
+        pq.write_table(table.slice(0, 0), os.path.join(incoming, f"{name.split('-')[0]}-0.parquet"))  # the layouts
+
+    snap = Snapshot(spark, small)
+    load = StopsOnce(seed_lake(Lake(spark, os.path.join(scratch, "lake"))), snap.landing_root)
+
+    def run():
+        listing = streaming.StreamSource(incoming, "listing-*.parquet").read_stream(spark)
+        load.run(streaming.arrivals(streaming.conformed_trip_stream(spark, [streaming.StreamSource(incoming, "trips-*.parquet")]), listing))
+
+    for name in order:
+        pq.write_table(files[name], os.path.join(incoming, f"{name.split('-')[0]}-{name[-1]}.parquet"))
+        try:
+            run()
+        except Exception as stop:
+            assert "stopped for the test" in str(stop)
+            run()
+
+    full = seed_lake(Lake(spark, os.path.join(scratch, "full")))
+    current = conform_layouts([spark.read.parquet(os.path.join(small, "yellow_trips.parquet"))])
+    Loader(full, current, snap.listing, snap.landing_root).full_rebuild()
+    ok, msg = same_rows(rows(load.lake.period_contents()), rows(full.period_contents()))
+    assert ok, msg
+    ok, msg = same_rows(rows(load.lake.period_totals()), rows(full.period_totals()))
+    assert ok, msg

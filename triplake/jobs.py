@@ -585,6 +585,17 @@ def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.read_partitioned(spark, f"{run}/bronze", BRONZE_COLUMNS)
 
 
+def continuous_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream listing and trips into all six layers; rows and amounts per table and period."""
+    sources = [streaming.StreamSource(folder, f"{name}.parquet") for name in tables.TRIP_LAYOUTS]
+    snap = _snap(spark, folder)
+    listing = streaming.StreamSource(folder, f"{tables.RAW_LISTING}.parquet").read_stream(spark)
+    lake = seed_lake(Lake(spark, fresh_folder(spark, "lake")))
+    stream = streaming.arrivals(streaming.conformed_trip_stream(spark, sources), listing)
+    streaming.ContinuousLoad(lake, snap.landing_root).run(stream)
+    return lake.period_totals()
+
+
 def streaming_silver_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split streamed trips into silver and rejects; the silver rows."""
     _, bronze_stream = _trip_stream(spark, folder)

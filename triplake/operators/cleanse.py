@@ -21,10 +21,10 @@ def classify(bronze: DataFrame) -> DataFrame:
     return rules.with_defaults(bronze).withColumn("reject_reasons", rules.reject_reasons())
 
 
-def silver(bronze: DataFrame) -> DataFrame:
-    """Valid trips after defaults, with readable labels."""
+def silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid trips after defaults, with readable labels; columns named in ``keep`` ride along."""
     defaulted = rules.with_defaults(bronze).where(rules.is_valid())
-    return labels.with_labels(defaulted).select(*SILVER_COLUMNS)
+    return labels.with_labels(defaulted).select(*SILVER_COLUMNS, *keep)
 
 
 def rejects(bronze: DataFrame) -> DataFrame:

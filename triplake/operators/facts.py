@@ -118,7 +118,7 @@ CUBE_MEASURES = {
 }
 
 
-def gold_cube(trip_rows: DataFrame) -> DataFrame:
+def gold_cube(trip_rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Sums and non-NULL counts of every fact measure at the finest fact grain.
 
     Building the three facts from this cube scans the trips once instead of
@@ -130,7 +130,7 @@ def gold_cube(trip_rows: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("trips")]
     for short, col in CUBE_MEASURES.items():
         aggs += [F.sum(col).alias(f"s_{short}"), F.count(col).alias(f"n_{short}")]
-    return trip_rows.groupBy(*CUBE_KEYS).agg(*aggs)
+    return trip_rows.groupBy(*CUBE_KEYS, *extra_keys).agg(*aggs)
 
 
 def _rolled_mean(short: str) -> Column:

@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.contract import BRONZE_TYPES, REJECT_TYPES, SILVER_TYPES, schema_of
+from triplake.functions.contract import BRONZE_TYPES, REJECT_TYPES, SILVER_TYPES, TRIP_CONTRACT, schema_of
 
 Period = tuple[int, int]
 
@@ -66,8 +66,13 @@ SHARE_TYPES = (
     *((f"s_{m}", "double") for m in SHARE_MEASURES), *((f"n_{m}", "bigint") for m in SHARE_MEASURES),
 )
 
+# What a continuous load keeps: files listed so far, and trips that wait for their file.
+LISTED_TABLE, PARKED_TABLE = "listed_files", "parked_trips"
+LISTED_TYPES = (("file_path", "string"), ("dataset_year", "int"), ("dataset_month", "int"))
+PARKED_TYPES = TRIP_CONTRACT + (("source_file", "string"), ("dataset_year", "int"), ("dataset_month", "int"))
+
 # Every stored table: the six layers, and what is kept beside them.
-STORED = LAYERS | {SHARES_TABLE: SHARE_TYPES}
+STORED = LAYERS | {SHARES_TABLE: SHARE_TYPES, LISTED_TABLE: LISTED_TYPES, PARKED_TABLE: PARKED_TYPES}
 
 # Folder levels of the stored files, next to the period.
 LAYER, LOAD = "layer", "load"
@@ -82,7 +87,7 @@ RUN_LOG_TYPES = (
 )
 LAYER_PERIOD_TYPES = (
     ("table_name", "string"), ("dataset_year", "int"), ("dataset_month", "int"), ("loads", "array<string>"),
-    ("publication", "bigint"), ("published_at", "timestamp"),
+    ("replaced", "array<string>"), ("label", "string"), ("publication", "bigint"), ("published_at", "timestamp"),
 )
 CONTROL_TABLES = {"ingestion_log": LEDGER_TYPES, "run_log": RUN_LOG_TYPES, "layer_periods": LAYER_PERIOD_TYPES}
 
@@ -148,6 +153,18 @@ class Lake:
     def run_log(self) -> DataFrame:
         return self.read("run_log")
 
+    def rows_of(self, table: str, load: str) -> DataFrame:
+        """The rows of one load, published or not."""
+        schema, base = schema_of(STORED[table]), f"{self.root}/layers/{LAYER}={table}"
+        paths = [f"{base}/dataset_year={y}/dataset_month={m}/{LOAD}={load}" for y, m in sorted(self.stored_periods(load).get(table, ()))]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+    def loads(self, table: str, period: Period) -> tuple[str, ...]:
+        """The loads that make up a period of a table."""
+        return self.published[table].get(period, ((), 0))[0]
+
     def periods(self) -> set[Period]:
         """Every period that any table was ever published for."""
         return {period for table in self.published.values() for period in table}
@@ -240,14 +257,29 @@ class Lake:
         scope = self.periods() | {p for t in found.values() for p in t} if periods is None else set(periods)
         self.publish({t: {p: found[t].get(p, ()) for p in scope} for t in tables})
 
-    def publish(self, changes: dict[str, dict[Period, tuple[str, ...]]]) -> None:
-        """Show readers new content: per table, the loads that from now on make up the given periods."""
+    def take_back(self, label: str) -> None:
+        """Undo the publication of a labelled write, if there was one, by publishing what it replaced."""
+        before = self.read("layer_periods").where(F.col("label") == label).select("table_name", *PERIOD, "replaced").collect()
+        current = {(t, p): loads for t, periods in self.published.items() for p, (loads, _) in periods.items()}
+        changes: dict[str, dict[Period, tuple[str, ...]]] = defaultdict(dict)
+        for row in before:  # one row per table and month of that write
+            table, period = row["table_name"], (row["dataset_year"], row["dataset_month"])
+            if any(load.startswith(f"{label}-") for load in current[table, period]):
+                changes[table][period] = tuple(row["replaced"])
+        self.publish(changes)
+
+    def publish(self, changes: dict[str, dict[Period, tuple[str, ...]]], label: str | None = None) -> None:
+        """Show readers new content: per table, the loads that from now on make up the given periods.
+
+        A ``label`` allows taking the publication back as long as it is the latest of its periods.
+        """
         changes = {table: periods for table, periods in changes.items() if periods}
         if not changes:
             return
         number = 1 + max((at for t in self.published.values() for _, at in t.values()), default=0)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, *period, list(loads), number, now) for t, periods in changes.items() for period, loads in periods.items()]
+        rows = [(t, *period, list(loads), list(self.loads(t, period)), label, number, now)
+                for t, periods in changes.items() for period, loads in periods.items()]
         # One file, so the record appears as a whole or not at all.
         self.append("layer_periods", self.spark.createDataFrame(rows, schema_of(LAYER_PERIOD_TYPES)).coalesce(1))
         for table, periods in changes.items():

@@ -1,5 +1,6 @@
 """Structured Streaming versions of the bronze load, silver split, facts and monitors."""
 
+from triplake.streaming.continuous import ContinuousLoad, arrivals
 from triplake.streaming.ingest import (
     StreamSource,
     append_to_sink,
@@ -19,6 +20,8 @@ from triplake.streaming.ingest import (
 )
 
 __all__ = [
+    "ContinuousLoad",
+    "arrivals",
     "StreamSource",
     "append_to_sink",
     "bronze_stream",
