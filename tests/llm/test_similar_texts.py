@@ -1,6 +1,7 @@
 """Similar texts against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def merged(ids, links):
 def all_pairs(rows):
     sets = {i: shingles(t) for i, t in rows}
     links = [(i, j) for i in sets for j in sets if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
-    return {i: (len(sets[i]), c) for i, c in merged(sets, links).items()}
+    partners = Counter(i for link in links for i in link)
+    return {i: (len(sets[i]), c, partners[i]) for i, c in merged(sets, links).items()}
 
 
 def varied_texts():
@@ -53,10 +55,10 @@ def test_equals_all_pairs(spark, monkeypatch):
     rows = varied_texts()
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"node": F.lit(1), "n": F.lit("x"), "id": F.lit(None)})
     expected = all_pairs(rows)
-    assert len({c for _, c in expected.values()}) < len(rows) - 100
+    assert len({c for _, c, _ in expected.values()}) < len(rows) - 100
     for texts_per_task in (2000, 7):  # the second splits families into blocks
         monkeypatch.setattr(similar_texts, "TASK_TEXTS", texts_per_task)
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_classes(df).collect()} == expected
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_classes(df).collect()} == expected
 
 
 def test_tree_finds_every_link():

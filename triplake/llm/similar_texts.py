@@ -95,7 +95,7 @@ def _member_sets(size: int):
                 shingles, starts = shingle_sets(words, size)
                 kept = batch.slice(words.first_row, words.n_texts)
                 sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(kept.column(c) for c in ("node", "family", "blocks")), sets], ["node", "family", "blocks", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(kept.column(c) for c in ("node", "copies", "family", "blocks")), sets], ["node", "copies", "family", "blocks", "shingles"])
 
     return rows
 
@@ -131,6 +131,15 @@ class CountTree:
 
 def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the texts connected by pairs with 100 * overlap >= percent * union."""
+    return compare_sets(sets, np.ones(len(sets), np.int64), np.arange(len(sets)), percent)[0]
+
+
+def compare_sets(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect what ``percent`` connects, and with how many copies of other texts each text links.
+
+    Only texts of different blocks are compared.  Every pair within the bounds is
+    checked; only as many links are returned as it takes to connect their texts.
+    """
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     shingles = np.concatenate(sets)
@@ -145,28 +154,36 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     np.bitwise_or.at(bits, (holder, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
 
     label = np.arange(len(sets))
-    links = []
+    links, partners = [], np.zeros(len(sets), np.int64)
     for a, b in CountTree(counts, np.arange(len(sets))).candidates(counts, size, np.arange(len(sets)), percent / (100 + percent)):
-        apart = label[a] != label[b]
+        apart = block[a] != block[b]
         a, b = a[apart], b[apart]
         for at in range(0, len(a), 4096):
             x, y = a[at : at + 4096], b[at : at + 4096]
             overlap = np.bitwise_count(bits[x] & bits[y]).sum(1, dtype=np.int64)
             near = 100 * overlap >= percent * (size[x] + size[y] - overlap)
-            for i, j in zip(x[near].tolist(), y[near].tolist(), strict=True):
-                if label[i] != label[j]:
-                    links.append((i, j))
-                    label[label == label[j]] = label[i]
-    return links
+            x, y = x[near], y[near]
+            np.add.at(partners, x, copies[y])
+            np.add.at(partners, y, copies[x])
+            while len(unconnected := np.flatnonzero(label[x] != label[y])):
+                i, j = int(x[unconnected[0]]), int(y[unconnected[0]])
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links, partners
 
 
 def _compare(percent: int):
     def links(part: pd.DataFrame) -> pd.DataFrame:
+        """Links between nodes, and for each node a link with itself that holds its number of partners."""
         found = []
         for _, family in part.groupby("family"):
-            nodes = family["node"].to_numpy()
-            found += [(nodes[i], nodes[j]) for i, j in similar_links(family["shingles"].tolist(), percent)]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            nodes, own = family["node"].to_numpy(), family["own"].to_numpy()
+            # Texts of one block meet in a task of their own; where two blocks meet, only pairs across count.
+            block = np.arange(len(family)) if (own == own[0]).all() and not family["across"].iloc[0] else own
+            linked, partners = compare_sets(family["shingles"].tolist(), family["copies"].to_numpy(), block, percent)
+            found += [(nodes[i], nodes[j], 0) for i, j in linked]
+            found += [(node, node, n) for node, n in zip(nodes, partners.tolist(), strict=True) if n]
+        return pd.DataFrame(found, columns=["a", "b", "partners"], dtype="int64")
 
     return links
 
@@ -175,8 +192,8 @@ def similar_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """Connect texts with ``100 * overlap >= percent * union`` of their distinct word shingles.
 
     ``percent`` should be 80 or more, where the families are complete.  A-Z count
-    as a-z.  Returns the id column, ``n_shingles`` and ``component_id``, the
-    smallest id in the row's class, one row per input row.  A text without words
+    as a-z.  Returns the id column, ``n_shingles``, ``component_id``, the smallest id in
+    the row's class, and ``n_links``, the number of rows it links with, one row per input row.  A text without words
     has no shingles and its own id.  Null ids are never a class's smallest unless
     it has no other.  Other input columns are ignored.
     """
@@ -184,14 +201,14 @@ def similar_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = stored(texts.mapInArrow(_sketches(shingle_words), f"id {id_type}, tag int, n_shingles bigint, node bigint, bands array<bigint>"), "sketches")
     nodes = stored(
-        sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.min(F.struct("id", "tag")).alias("holder"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
+        sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.min(F.struct("id", "tag")).alias("holder"), F.first("n_shingles").alias("n"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
         "nodes",
     )
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
     families = connected_components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))).select("node", F.col("component").alias("family"))
-    members = stored(families.join(nodes.select("node", "holder", "n"), "node"), "members")
+    members = stored(families.join(nodes.select("node", "holder", "n", "copies"), "node"), "members")
 
     totals = members.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("texts"))
     blocks = F.ceil(F.greatest(F.col("shingles") / TASK_SHINGLES, F.col("texts") / TASK_TEXTS)).cast("int")
@@ -200,24 +217,29 @@ def similar_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str
     members = members.join(totals.select("family", blocks.alias("blocks")), "family").hint("shuffle_merge")
     sets = (
         texts.alias("t").join(members.alias("m"), F.col("t.id").eqNullSafe(F.col("m.holder.id")) & (F.col("t.tag") == F.col("m.holder.tag")))
-        .select("t.text", "m.node", "m.family", "m.blocks")
-        .mapInArrow(_member_sets(shingle_words), "node bigint, family bigint, blocks int, shingles array<bigint>")
+        .select("t.text", "m.node", "m.copies", "m.family", "m.blocks")
+        .mapInArrow(_member_sets(shingle_words), "node bigint, copies bigint, family bigint, blocks int, shingles array<bigint>")
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     alone = F.col("blocks") == 1
     place = F.when(alone, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.col("family"))
-    pairs = pairs.select("node", "family", "shingles", alone.alias("alone"), place.alias("place"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    links = pairs.groupBy("alone", "place", "low", "high").applyInPandas(_compare(percent), "a bigint, b bigint")
+    across = F.col("own") != F.col("other")
+    pairs = pairs.select("node", "copies", "family", "shingles", "own", across.alias("across"), alone.alias("alone"), place.alias("place"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    links = stored(pairs.groupBy("alone", "place", "low", "high").applyInPandas(_compare(percent), "a bigint, b bigint, partners bigint"), "similar-links")
+    partners = links.where("partners > 0").groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
 
-    linked = connected_components(links).join(nodes.select("node", "least_id"), "node")
+    linked = connected_components(links.select("a", "b")).join(nodes.select("node", "least_id"), "node")
     classes = linked.groupBy("component").agg(F.min("least_id").alias("class_id"))
     class_of = linked.join(classes, "component").select("node", "class_id")
-    smallest = nodes.select("node", "least_id").join(class_of, "node", "left").select("node", F.coalesce("class_id", "least_id").alias("component_id"))
+    # Copies of a text link with each other as well.
+    n_links = (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
+    smallest = nodes.select("node", "least_id", "copies").join(class_of, "node", "left").join(partners, "node", "left")
+    smallest = smallest.select("node", F.coalesce("class_id", "least_id").alias("component_id"), n_links)
     with_words, without = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
     return (
-        with_words.join(smallest, "node").select("id", "n_shingles", "component_id")
-        .union(without.select("id", "n_shingles", F.col("id")))
+        with_words.join(smallest, "node").select("id", "n_shingles", "component_id", "n_links")
+        .union(without.select("id", "n_shingles", F.col("id"), F.lit(0).cast("bigint")))
         .withColumnRenamed("id", id_col)
     )
 
