@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from triplake.llm.stored import stored, stored_model
 from triplake.operators.joins import bounded_broadcast
 
-BUCKETS = 1 << 17
+#: A vector of this many doubles stays just below a megabyte, so it fits one region of a
+#: small driver's heap and comes back from a task without a detour.
+BUCKETS = 130_000
 MAX_BROADCAST_SITES = 200_000
 
 
