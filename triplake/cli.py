@@ -7,8 +7,8 @@
 
 ``load`` lists the landing folder, groups the landed files by footer schema,
 and runs the stages in bronze, silver, gold order: an incremental refresh of
-the periods with pending files (the default, skipping every stage when none
-is pending), a refresh of every landed period (``--all-periods``), or a full
+the periods with pending files (the default, skipping bronze when none is
+pending), a refresh of every landed period (``--all-periods``), or a full
 rebuild (``--full``).  It prints the run-log events the run appended and the
 row counts of what it wrote.
 ``report`` prints one of the three reports over the lake's stored facts,
