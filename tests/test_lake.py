@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.functions.contract import TRIP_COLUMNS
+from triplake.plans.housekeeping import data_files, merge_small_files, remove_leftovers
 from triplake.plans.lake import LAYERS, Lake, of_layer
 from triplake.plans.load import Loader, StageFailed, seed_lake
 from triplake.sources.listing import list_landing, qualified_path
@@ -510,3 +511,39 @@ def test_published_tables_have_their_own_folders_types_and_columns(spark, landin
         assert [(r.column_name, r.data_type) for r in listed] == df.dtypes
         assert [r.position for r in listed] == list(range(1, len(listed) + 1))
         assert all((r.rows, r.filled_rows) == (df.count(), df.where(F.col(r.column_name).isNotNull()).count()) for r in listed[:6])
+
+
+def test_housekeeping_merges_files_and_keeps_every_row(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 400), "mixed_case")
+    landing.put("trips_2023-02.parquet", trips(2, 3), "no_fee")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh()
+    for table in LAYERS:  # every row of January is there twice, in several loads
+        rows = of_layer(lake.read(table).where("dataset_month = 1"), table)
+        lake.publish({table: {(2023, 1): (*lake.loads(table, (2023, 1)), lake.write(rows.where("dataset_month = 1")), lake.write(rows.limit(1)))}})
+        lake.write(rows)  # stored, but never published
+    before, lagging = {t: layer_rows(lake, t) for t in LAYERS}, lake.lagging("silver", "bronze")
+    kept = lake.loads("bronze", (2023, 2))
+    assert merge_small_files(lake) == len(LAYERS)
+    assert {t: layer_rows(lake, t) for t in LAYERS} == before
+    assert lake.loads("bronze", (2023, 2)) == kept and lake.lagging("silver", "bronze") == lagging
+    assert remove_leftovers(lake) > 0 and merge_small_files(lake) == remove_leftovers(lake) == 0
+    files = data_files(lake).where(F.col("table_name").isin(*LAYERS)).collect()
+    assert all(f.published for f in files) and len({f[:4] for f in files}) == len(files)
+    again = Lake(spark, lake.root, database=lake.database + "_again").create()
+    assert {t: layer_rows(again, t) for t in LAYERS} == before
+    with pytest.raises(ValueError, match="not written here"):  # only its own loads may go
+        again.remove([("bronze", (2023, 2), "load-of-another-session")])
+
+
+def test_large_periods_are_merged_into_files_of_the_wanted_size(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 4000), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh()
+    pieces = [lake.write(of_layer(lake.read("bronze").where(F.col("pulocationid") % 10 == n), "bronze")) for n in range(10)]
+    lake.publish({"bronze": {(2023, 1): tuple(pieces)}})
+    before, target_mb = layer_rows(lake, "bronze"), 0.04
+    merge_small_files(lake, target_mb)
+    sizes = sorted(f.bytes for f in data_files(lake).where("published AND table_name = 'bronze'").collect())
+    assert 1 < len(sizes) < 10 and all(s >= target_mb * 2**19 for s in sizes[1:])
+    assert layer_rows(lake, "bronze") == before

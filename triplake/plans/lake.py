@@ -88,6 +88,7 @@ RUN_LOG_TYPES = (
 LAYER_PERIOD_TYPES = (
     ("table_name", "string"), ("dataset_year", "int"), ("dataset_month", "int"), ("loads", "array<string>"),
     ("replaced", "array<string>"), ("label", "string"), ("publication", "bigint"), ("published_at", "timestamp"),
+    ("changed", "bigint"),
 )
 CONTROL_TABLES = {"ingestion_log": LEDGER_TYPES, "run_log": RUN_LOG_TYPES, "layer_periods": LAYER_PERIOD_TYPES}
 
@@ -117,8 +118,10 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or "lake_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid4().hex[:12])
-        # Per table and period: the loads that make it up, and the number of their publication.
+        # Per table and period: the loads that make it up, and the publication that last changed its rows.
         self.published: dict[str, dict[Period, tuple[tuple[str, ...], int]]] = {t: {} for t in STORED}
+        self.publication = 0
+        self.written: set[str] = set()  # loads stored through this object, whole or broken off
         self._shown: dict[str, list[str]] = defaultdict(list)
 
     def name(self, table: str) -> str:
@@ -134,11 +137,12 @@ class Lake:
                 f"LOCATION '{self.root}/{table}'"
             )
         latest = self.read("layer_periods").groupBy("table_name", *PERIOD).agg(
-            F.max_by(F.struct("loads", "publication"), "publication").alias("latest"))
+            F.max_by(F.struct("loads", "publication", F.coalesce("changed", "publication").alias("changed")), "publication").alias("latest"))
         for row in latest.collect():  # one row per table and month
             if row["table_name"] in STORED:
                 period = (row["dataset_year"], row["dataset_month"])
-                self.published[row["table_name"]][period] = (tuple(row["latest"]["loads"]), row["latest"]["publication"])
+                self.published[row["table_name"]][period] = (tuple(row["latest"]["loads"]), row["latest"]["changed"])
+                self.publication = max(self.publication, row["latest"]["publication"])
         for table in STORED:
             self._show(table)
         return self
@@ -170,7 +174,7 @@ class Lake:
         return {period for table in self.published.values() for period in table}
 
     def lagging(self, table: str, source: str) -> set[Period]:
-        """Periods whose ``source`` was published after the ``table`` built from it."""
+        """Periods whose ``source`` changed after the ``table`` built from it."""
         built = self.published[table]
         return {p for p, (_, at) in self.published[source].items() if p not in built or built[p][1] < at}
 
@@ -222,14 +226,18 @@ class Lake:
         return reduce(DataFrame.unionByName, [profile(t) for t in tables])
 
     # ------------------------------------------------------------ writes
-    def write(self, rows: DataFrame, label: str = "load") -> str:
-        """Store ``rows``, whose ``layer`` column names their table, as a new load that no reader sees yet."""
+    def write(self, rows: DataFrame, label: str = "load", dealt: bool = False) -> str:
+        """Store ``rows``, whose ``layer`` column names their table, as a new load that no reader sees yet.
+
+        ``dealt`` rows are partitioned as their files should be.  Others are
+        rebalanced on the partition columns, so that a partition's rows land in
+        few files; adaptive execution splits the large ones.
+        """
         load = f"{label}-{uuid.uuid4().hex[:12]}"
+        self.written.add(load)
         parts = (LAYER, *PERIOD)
-        # Rebalanced on the partition columns, a partition's rows land in few
-        # files; adaptive execution splits the large ones.
         (
-            rows.hint("rebalance", *parts).withColumn(LOAD, F.lit(load))
+            (rows if dealt else rows.hint("rebalance", *parts)).withColumn(LOAD, F.lit(load))
             .write.mode("append").partitionBy(*parts, LOAD).parquet(f"{self.root}/layers")
         )
         return load
@@ -268,29 +276,30 @@ class Lake:
                 changes[table][period] = tuple(row["replaced"])
         self.publish(changes)
 
-    def publish(self, changes: dict[str, dict[Period, tuple[str, ...]]], label: str | None = None) -> None:
+    def publish(self, changes: dict[str, dict[Period, tuple[str, ...]]], label: str | None = None, same_rows: bool = False) -> None:
         """Show readers new content: per table, the loads that from now on make up the given periods.
 
         A ``label`` allows taking the publication back as long as it is the latest of its periods.
+        With ``same_rows``, the loads hold the rows that were there before, and later layers do not lag.
         """
         changes = {table: periods for table, periods in changes.items() if periods}
         if not changes:
             return
-        number = 1 + max((at for t in self.published.values() for _, at in t.values()), default=0)
+        number = self.publication = self.publication + 1
+        changed = {(t, p): self.published[t][p][1] if same_rows else number for t, periods in changes.items() for p in periods}
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, *period, list(loads), list(self.loads(t, period)), label, number, now)
+        rows = [(t, *period, list(loads), list(self.loads(t, period)), label, number, now, changed[t, period])
                 for t, periods in changes.items() for period, loads in periods.items()]
         # One file, so the record appears as a whole or not at all.
         self.append("layer_periods", self.spark.createDataFrame(rows, schema_of(LAYER_PERIOD_TYPES)).coalesce(1))
         for table, periods in changes.items():
-            self.published[table] |= {period: (tuple(loads), number) for period, loads in periods.items()}
+            self.published[table] |= {period: (tuple(loads), changed[table, period]) for period, loads in periods.items()}
             self._show(table)
 
     def _show(self, table: str) -> None:
         """Put a catalog table over the table's current folders and switch its view to it."""
         current, columns = self.published[table], STORED[table]
-        number = max((at for _, at in current.values()), default=0)
-        backing = f"{table}_{number}"
+        backing = f"{table}_{self.publication}"
         types = dict(columns)
         parts = [(p, types[p]) for p in PERIOD] + [(LOAD, "string")]
         data = [c for c in columns if c[0] not in PERIOD]
@@ -308,8 +317,22 @@ class Lake:
         shown = self._shown[table]
         if backing not in shown:
             shown.append(backing)
-        while len(shown) > KEPT_TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(shown.pop(0))}")
+        self._forget_tables(table, KEPT_TABLES)
+
+    def _forget_tables(self, table: str, kept: int) -> None:
+        while len(self._shown[table]) > kept:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(self._shown[table].pop(0))}")
+
+    def remove(self, loads: Iterable[tuple[str, Period, str]]) -> None:
+        """Delete the files of loads (table, period, load) that this object wrote and no reader sees."""
+        for table in STORED:
+            self._forget_tables(table, 1)
+        for table, period, load in loads:
+            if load not in self.written or load in self.loads(table, period):
+                raise ValueError(f"{load} of {table} is in use or was not written here")
+            path = f"{self.root}/layers/{LAYER}={table}/dataset_year={period[0]}/dataset_month={period[1]}/{LOAD}={load}"
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to a control table."""
