@@ -10,9 +10,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from pyspark.sql import functions as F
-
-from triplake.operators.audits import repeated_values, repeats_with_totals
+from triplake.operators.audits import repeated_values
 
 SCHEMA = "k int, a double, b string, c bigint"
 DOUBLES = st.sampled_from([None, 0.0, -0.0, 1.5, -1.5, float("nan"), 1e300])
@@ -51,14 +49,7 @@ def test_repeats_match_plain_grouping(spark, rows, copies):
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS)
-def test_totals_ride_along_with_the_hash_pass(spark, rows):
-    df = spark.createDataFrame(rows, SCHEMA)
-    groups, totals = repeats_with_totals(df, ["a", "b", "c"], keys=["k"], measures={"positive": F.col("a") > 0})
-    got = {r["k"]: (r["rows"], r["positive"]) for r in totals.collect()}
-    want = {}
-    for k, a, _, _ in rows:
-        n, pos = want.get(k, (0, 0))
-        # Spark ranks NaN above every number, so NaN counts as positive.
-        want[k] = (n + 1, pos + (1 if a is not None and (math.isnan(a) or a > 0) else 0))
-    assert got == want
-    assert Counter((r["k"], r["n"]) for r in groups.collect()) == _by_hand(rows)
+def test_many_repeats_are_grouped_at_once(spark, rows):
+    df = spark.createDataFrame(rows + rows, SCHEMA)
+    got = Counter((r["k"], r["n"]) for r in repeated_values(df, ["a", "b", "c"], keys=["k"], max_hashes=0).collect())
+    assert got == _by_hand(rows + rows)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Four digits, a dash, two digits and the Parquet suffix at the end of a name.
 PERIOD_PATTERN = r"(\d{4})-(\d{2})\.parquet$"
+VALID_PERIOD_PATTERN = r"\d{4}-(0[1-9]|1[0-2])\.parquet$"
 
 
 def _as_col(c: str | Column) -> Column:
@@ -41,4 +42,14 @@ def name_problem(name: str | Column) -> Column:
 
 
 def has_valid_period(name: str | Column) -> Column:
-    return name_month(name).between(1, 12) & name_month(name).isNotNull()
+    return F.coalesce(_as_col(name).rlike(VALID_PERIOD_PATTERN), F.lit(False))
+
+
+def valid_name_period(name: str | Column) -> tuple[Column, Column]:
+    """Year and month of a name known to carry a valid period.
+
+    They are taken from their fixed places before the suffix.  Where every
+    row has its own file name, this is much cheaper than the pattern.
+    """
+    n = _as_col(name)
+    return F.substring(n, -15, 4).try_cast("int"), F.substring(n, -10, 2).try_cast("int")

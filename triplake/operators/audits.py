@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from triplake.functions import labels, rules
 from triplake.functions.contract import BRONZE_COLUMNS, TRIP_COLUMNS
-from triplake.operators.joins import bounded_broadcast
+from triplake.operators.joins import MAX_BROADCAST_ROWS
 
 PERIOD = ("dataset_year", "dataset_month")
 
@@ -54,70 +54,24 @@ def canonical(df: DataFrame, col: str) -> Column:
     return F.col(col)
 
 
-def repeats_with_totals(df: DataFrame, value_cols: tuple[str, ...] | list[str],
-                        keys: tuple[str, ...] | list[str] = (),
-                        measures: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Repeated row values per key, and per-key totals of row measures, in two scans.
-
-    Exact, but the full rows are never shuffled: the first scan counts a
-    64-bit hash of each row per key (rows whose hash occurs once are unique)
-    and sums the boolean ``measures`` alongside.  Its two small results, the
-    repeated hashes and the per-key totals (``rows`` plus one column per
-    measure), are checkpointed together from one shared aggregation.  The
-    second scan regroups only rows whose hash repeats (true repeats and rare
-    collisions) on their full values; the repeated hashes are broadcast when
-    their number is bounded, and partial aggregation collapses a large group
-    of copies on the map side.
-
-    Returns ``(groups, totals)``: ``groups`` has the keys and ``n`` for every
-    row value occurring more than once.
-    """
-    keys, value_cols, measures = list(keys), list(value_cols), dict(measures or {})
-    digest = F.xxhash64(*[canonical(df, c) for c in value_cols]).alias("_row_hash")
-    flags = [F.when(m, 1).otherwise(0).alias(name) for name, m in measures.items()]
-    per_hash = df.select(*keys, digest, *flags).groupBy(*keys, "_row_hash").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(name).alias(name) for name in measures]
-    )
-    empty = F.lit(None).cast("bigint")
-    totals_part = per_hash.groupBy(*keys).agg(
-        F.sum("n").alias("rows"), *[F.sum(name).alias(name) for name in measures]
-    ).select(F.lit(False).alias("_repeated"), *keys, empty.alias("_row_hash"), "rows", *measures)
-    # This branch keeps every per-hash column, so both branches read the same
-    # aggregate and share its exchange: one scan feeds both.
-    repeated_part = per_hash.where(F.col("n") > 1).select(
-        F.lit(True).alias("_repeated"), *keys, "_row_hash", F.col("n").alias("rows"), *measures
-    )
-    both = totals_part.unionByName(repeated_part).checkpoint(eager=True)
-    totals = both.where(~F.col("_repeated")).select(*keys, "rows", *measures)
-    # The repeated side gets names of its own, so the join reads unambiguously.
-    repeated = bounded_broadcast(both.where(F.col("_repeated")).select(
-        *[F.col(k).alias(f"_repeated_key{i}") for i, k in enumerate(keys)],
-        F.col("_row_hash").alias("_repeated_hash"),
-    ))
-
-    hashed = df.select(*keys, *value_cols, digest)
-    # Keys match null-safely: rows of a NULL key repeat like any others.
-    match = F.col("_row_hash") == F.col("_repeated_hash")
-    for i, k in enumerate(keys):
-        match = match & F.col(k).eqNullSafe(F.col(f"_repeated_key{i}"))
-    candidates = hashed.join(repeated, on=match, how="left_semi")
-    groups = (
-        candidates.groupBy(*keys, *value_cols).agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(*keys, "n")
-    )
-    return groups, totals
-
-
 def repeated_values(df: DataFrame, value_cols: tuple[str, ...] | list[str],
-                    keys: tuple[str, ...] | list[str] = ()) -> DataFrame:
+                    keys: tuple[str, ...] | list[str] = (), max_hashes: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Row values occurring more than once per key, with their count ``n``.
 
-    See ``repeats_with_totals``: exact, in two scans, never shuffling whole
-    rows.
+    Exact.  A first scan shuffles nothing but a 64-bit hash of each row.  If few
+    hashes repeat, they are broadcast, and only their rows are grouped on full
+    values.  If more than ``max_hashes`` do, as when a month has landed twice,
+    picking rows would save nothing, and all are grouped at once.  Either way
+    large groups of copies collapse before the shuffle.
     """
-    groups, _ = repeats_with_totals(df, value_cols, keys)
-    return groups
+    keys, value_cols = list(keys), list(value_cols)
+    digest = F.xxhash64(*[canonical(df, c) for c in keys + value_cols]).alias("_row_hash")
+    hashes = df.select(digest).groupBy("_row_hash").agg(F.count(F.lit(1)).alias("n"))
+    repeated = hashes.where(F.col("n") > 1).select("_row_hash").checkpoint(eager=True)
+    rows = df.select(*keys, *value_cols)
+    if repeated.count() <= max_hashes:
+        rows = df.select(*keys, *value_cols, digest).join(F.broadcast(repeated), "_row_hash", "left_semi")
+    return rows.groupBy(*keys, *value_cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys, "n")
 
 
 def duplicate_trips(bronze: DataFrame) -> DataFrame:
@@ -136,28 +90,23 @@ def duplicate_trips(bronze: DataFrame) -> DataFrame:
 def file_quality_scorecard(bronze_with_source: DataFrame) -> DataFrame:
     """Per loaded file: rows read, valid, rejected, late, incomplete and repeated.
 
-    Row outcomes are summed in the same pass that counts row hashes, so the
-    trips are read twice in all: once for the outcomes and hashes, once for
-    the few rows whose hash repeats.  Extra repeats are rows minus distinct
-    values of the 19 contract columns, after the cleaning defaults: a missing
-    passenger count repeats a count of one.
+    Row outcomes are summed per file before any shuffle.  Extra repeats are rows
+    minus distinct values of the 19 contract columns, after the cleaning
+    defaults: a missing passenger count repeats a count of one.
     """
     flagged = rules.with_defaults(bronze_with_source)
     reasons = rules.reject_reasons()
     valid = rules.is_valid()
-    keys = ("source_file", *PERIOD)
-    groups, totals = repeats_with_totals(flagged, TRIP_COLUMNS, keys=keys, measures={
-        "silver_rows": valid,
-        "reject_rows": ~valid,
-        "outside_period_rows": F.array_contains(reasons, "outside_period"),
-        "missing_value_rows": F.array_contains(reasons, "missing_value"),
-    })
-    repeats = groups.groupBy(*keys).agg(F.sum(F.col("n") - 1).alias("extra_repeats"))
-    return totals.join(repeats, on=list(keys), how="left").select(
-        "source_file", *PERIOD, F.col("rows").alias("raw_rows"), "silver_rows", "reject_rows",
-        "outside_period_rows", "missing_value_rows",
-        F.coalesce("extra_repeats", F.lit(0).cast("bigint")).alias("extra_repeats"),
+    keys = ["source_file", *PERIOD]
+    totals = flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(valid).alias("silver_rows"),
+        F.count_if(~valid).alias("reject_rows"),
+        F.count_if(F.array_contains(reasons, "outside_period")).alias("outside_period_rows"),
+        F.count_if(F.array_contains(reasons, "missing_value")).alias("missing_value_rows"),
     )
+    repeats = repeated_values(flagged, TRIP_COLUMNS, keys).groupBy(*keys).agg(F.sum(F.col("n") - 1).alias("extra_repeats"))
+    return totals.join(repeats, on=keys, how="left").withColumn("extra_repeats", F.coalesce("extra_repeats", F.lit(0).cast("bigint")))
 
 
 def layer_outcomes(bronze: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.contract import OUTCOME, SOURCE_FILE, TRIP_COLUMNS, VALID_OUTCOME
-from triplake.functions.periods import has_valid_period, name_month, name_year
+from triplake.functions.periods import has_valid_period, valid_name_period
 from triplake.operators import cleanse, facts
 from triplake.operators.bronze import to_bronze
 from triplake.operators.joins import bounded_broadcast
@@ -70,7 +70,7 @@ class ContinuousLoad:
             {"file_path": path, "file_name": F.substring_index(path, "/", -1)})
         # Rows of files that no listing could ever make valid are not kept.
         trips = named.where(is_landed(self.landing_root) & has_valid_period("file_name")).select(
-            *TRIP_COLUMNS, SOURCE_FILE, name_year("file_name").alias("dataset_year"), name_month("file_name").alias("dataset_month"))
+            *TRIP_COLUMNS, SOURCE_FILE, *[part.alias(name) for name, part in zip(PERIOD, valid_name_period("file_name"))])
 
         def of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
             return rows.join(bounded_broadcast(files.select(F.col("file_path").alias(SOURCE_FILE))), SOURCE_FILE, how)

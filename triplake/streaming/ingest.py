@@ -32,7 +32,7 @@ from triplake.functions.contract import (
     conform,
     schema_of,
 )
-from triplake.functions.periods import has_valid_period, name_month, name_year
+from triplake.functions.periods import has_valid_period, valid_name_period
 from triplake.operators import cleanse, facts
 from triplake.operators.bronze import to_bronze
 from triplake.operators.ledger import pending_files
@@ -73,7 +73,7 @@ def bronze_stream(trips: DataFrame, landing_root: str) -> DataFrame:
     path = F.col(SOURCE_FILE)
     named = trips.withColumns({"file_path": path, "file_name": F.substring_index(path, "/", -1)})
     landed = named.where(is_landed(landing_root) & has_valid_period("file_name"))
-    filed = landed.withColumns({"dataset_year": name_year("file_name"), "dataset_month": name_month("file_name")})
+    filed = landed.withColumns(dict(zip(PERIOD, valid_name_period("file_name"))))
     return to_bronze(filed).select(*BRONZE_COLUMNS)
 
 
