@@ -4,6 +4,11 @@
 ``folder`` holds the tables ``labels`` and ``benchmark``, and returns the documents
 that go on; the last returns token ids.  ``run`` applies them to ``documents``,
 writing each step's result before the next reads it.
+
+Odd rows pass every step.  A null text counts as empty, and a text without words is
+judged by its site alone, is like no other text, and has no tokens if it is empty.  Of
+rows with equal texts one stays, and of rows that repeat both id and text one.  Further
+columns go along unchanged up to the last step.  Empty tables give empty results.
 """
 
 from __future__ import annotations
