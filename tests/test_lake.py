@@ -547,3 +547,15 @@ def test_large_periods_are_merged_into_files_of_the_wanted_size(spark, landing,
     sizes = sorted(f.bytes for f in data_files(lake).where("published AND table_name = 'bronze'").collect())
     assert 1 < len(sizes) < 10 and all(s >= target_mb * 2**19 for s in sizes[1:])
     assert layer_rows(lake, "bronze") == before
+
+
+def test_housekeeping_leaves_a_stream_able_to_take_its_last_batch_back(spark, landing, scratch):
+    landing.put("trips_2023-01.parquet", trips(1, 60), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh(stages=("bronze",))
+    before = layer_rows(lake, "bronze")
+    batch = lake.write(of_layer(lake.read("bronze").limit(5), "bronze"), "batch-7")
+    lake.publish({"bronze": {(2023, 1): (*lake.loads("bronze", (2023, 1)), batch)}}, "batch-7")
+    assert merge_small_files(lake) == remove_leftovers(lake) == 0
+    lake.take_back("batch-7")
+    assert layer_rows(lake, "bronze") == before
