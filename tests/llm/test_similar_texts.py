@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm import similar_texts
 from triplake.llm.connected import connected_components
-from triplake.llm.similar_texts import similar_classes, similar_links
+from triplake.llm.similar_texts import similar_classes, similar_links, sketch_links
 
 
 def shingles(text):
@@ -56,8 +56,9 @@ def test_equals_all_pairs(spark, monkeypatch):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"node": F.lit(1), "n": F.lit("x"), "id": F.lit(None)})
     expected = all_pairs(rows)
     assert len({c for _, c, _ in expected.values()}) < len(rows) - 100
-    for texts_per_task in (2000, 7):  # the second splits families into blocks
+    for texts_per_task, sketches in ((2000, 20_000), (7, 20_000), (2000, 4)):  # families in blocks, then wide buckets
         monkeypatch.setattr(similar_texts, "TASK_TEXTS", texts_per_task)
+        monkeypatch.setattr(similar_texts, "BUCKET_SKETCHES", sketches)
         assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_classes(df).collect()} == expected
 
 
@@ -70,6 +71,25 @@ def test_tree_finds_every_link():
     assert merged(range(300), similar_links(sets, 85)) == merged(range(300), pairs)
 
 
+def test_sketches_link_what_may_be_similar_and_nothing_far():
+    rng = np.random.default_rng(5)
+    far, near = rng.integers(0, 256, (2, 12, 112), np.uint8)
+    near = np.repeat(near, 25, 0)  # every sketch differs from its group's first in up to a third of its values
+    near = np.where(rng.random(near.shape) < rng.random((300, 1)) / 3, rng.integers(0, 256, near.shape), near).astype(np.uint8)
+    sketch = np.concatenate([near, far, near])
+    bucket = np.repeat([7, -3], [312, 300])
+    links = list(zip(*(side.tolist() for side in sketch_links(bucket, np.arange(612), sketch, 85)), strict=True))
+    family = merged(range(612), links)
+    alike = (sketch[:, None] == sketch).mean(2)
+    for i in range(612):
+        for j in range(i):
+            if bucket[i] == bucket[j] and alike[i, j] >= 0.58:
+                assert family[i] == family[j]
+            if bucket[i] != bucket[j] or i // 25 != j // 25 and i < 300:
+                assert family[i] != family[j]
+    assert len(links) < 2 * 612  # not all pairs of a group
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(i, i + 1) for i in range(70)] + [(200 + i, 100) for i in range(50)] + [(500, 500), (7, 6), (7, 6), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -9,8 +9,11 @@ and the rest is compared exactly.
 
 Count vectors of unrelated texts of one length lie close together, so a single tree
 over a corpus would compare nearly all of them.  Texts are therefore first gathered
-into families by min-hash bands, and each family gets its tree.  At the threshold of
-0.85 two texts share none of the 28 bands with a probability of one in a billion.
+into families, and each family gets its tree.  Texts that share one of 28 min-hash
+bands meet in a bucket, where their sketches of 112 min-hash values are compared, and only
+those with enough equal values join one family.  So texts with a common boilerplate, which
+often share a band, do not chain into one giant family.  At the threshold of 0.85 two texts
+share no band, or have too few equal values, with a probability of one in a billion each.
 """
 
 from __future__ import annotations
@@ -32,8 +35,16 @@ from triplake.llm.words import SLICE_TEXTS, Words, mix, range_hashes, split_word
 BANDS, BAND_ROWS = 28, 4
 GROUPS = 64
 LEAF = 32
-#: Shingles and texts that one task compares; larger families are compared in pairs of blocks.
-TASK_SHINGLES, TASK_TEXTS = 3_000_000, 2_000
+#: Shingles and texts of one block and bytes of one overlap table; larger families are compared in pairs of blocks.
+TASK_SHINGLES, TASK_TEXTS, TABLE_BYTES = 3_000_000, 2_000, 400_000_000
+#: Shingles of small families that share a task.
+PACKED_SHINGLES = 500_000
+#: How far the share of equal sketch values of two similar texts may lie below the threshold.
+SKETCH_SLACK = 0.27
+#: Texts this close to a bucket's leader need no comparison of their own.
+LEADER_RADIUS = 0.1
+#: Sketches compared in one task; texts of a larger bucket all join one family.
+TASK_SKETCHES, BUCKET_SKETCHES = 50_000, 20_000
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -65,14 +76,17 @@ def _sketches(size: int):
                 n = np.diff(starts)
                 some = np.flatnonzero(n)
                 bands = np.zeros((words.n_texts, BANDS), np.uint64)
+                sketch = np.zeros((words.n_texts, BANDS * BAND_ROWS), np.uint8)
                 set_hash = np.zeros(words.n_texts, np.uint64)
                 if len(some):
                     at = starts[some]
                     set_hash[some] = mix(np.add.reduceat(mix(shingles), at) + n[some].astype(np.uint64))
                     for band in range(BANDS):
                         total = np.full(len(some), band + 1, np.uint64)
-                        for factor in _FACTORS[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
-                            total = mix(total ^ np.minimum.reduceat((shingles ^ factor) * factor, at))
+                        for row in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
+                            least = np.minimum.reduceat((shingles ^ _FACTORS[row]) * _FACTORS[row], at)
+                            sketch[some, row] = least & np.uint64(255)
+                            total = mix(total ^ least)
                         bands[some, band] = total
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -81,13 +95,57 @@ def _sketches(size: int):
                         pa.array(n),
                         pa.array(set_hash.view(np.int64)),
                         pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
+                        pa.FixedSizeBinaryArray.from_buffers(pa.binary(BANDS * BAND_ROWS), words.n_texts, [None, pa.py_buffer(sketch)]).cast(pa.binary()),
                     ],
-                    ["id", "tag", "n_shingles", "node", "bands"],
+                    ["id", "tag", "n_shingles", "node", "bands", "sketch"],
                 )
 
     return rows
 
 
+def sketch_links(bucket: np.ndarray, node: np.ndarray, sketch: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all nodes of a bucket whose sketches allow a similarity of ``percent``.
+
+    In each pass every bucket has a leader.  Nodes near it leave with it; whatever
+    is similar to one of them is, by the triangle inequality, within a somewhat larger
+    distance of the leader and is linked to it, unless earlier links connect them.
+    """
+    order = np.argsort(bucket, kind="stable")
+    bucket, node, sketch = bucket[order], node[order], sketch[order]
+    group = np.arange(len(node))  # nodes of one group are connected by the links so far
+    a, b = [], []
+    while len(bucket):
+        first = np.append(True, bucket[1:] != bucket[:-1])
+        leader = np.flatnonzero(first)[np.cumsum(first) - 1]
+        equal = (sketch == sketch[leader]).mean(1)
+        linked = (equal >= percent / 100 - SKETCH_SLACK - LEADER_RADIUS) & (group != group[leader])
+        group = np.where(linked, group[leader], group)
+        a.append(node[leader[linked]])
+        b.append(node[linked])
+        left = equal < 1 - LEADER_RADIUS
+        bucket, node, sketch, group = bucket[left], node[left], sketch[left], group[left]
+    return np.concatenate([*a, node[:0]]), np.concatenate([*b, node[:0]])
+
+
+def _families(nodes: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``family`` of all nodes that may be similar to another."""
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+    # Near copies meet in many buckets; of those with the same members one is enough.
+    buckets = stored(buckets.groupBy("hub", "n", "members").agg(F.min("key").alias("key")), "buckets")
+    wide = F.col("n") > BUCKET_SKETCHES
+    tasks = max(1, math.ceil((buckets.where(~wide).agg(F.sum("n")).first()[0] or 0) / TASK_SKETCHES))
+
+    def links(part: pd.DataFrame) -> pd.DataFrame:
+        sketch = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(len(part), -1)
+        return pd.DataFrame(dict(zip("ab", sketch_links(part["key"].to_numpy(), part["node"].to_numpy(), sketch, percent), strict=True)))
+
+    met = keys.join(buckets.where(~wide).select("key"), "key").join(nodes.select("node", "sketch"), "node")
+    near = met.groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks))).applyInPandas(links, "a bigint, b bigint")
+    together = keys.join(buckets.where(wide).select("key", "hub"), "key").select("node", "hub")
+    return connected_components(near.union(together)).select("node", F.col("component").alias("family"))
+
+
 def _member_sets(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,20 +257,19 @@ def similar_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = documents.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("tag"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sketches = stored(texts.mapInArrow(_sketches(shingle_words), f"id {id_type}, tag int, n_shingles bigint, node bigint, bands array<bigint>"), "sketches")
+    sketches = stored(texts.mapInArrow(_sketches(shingle_words), f"id {id_type}, tag int, n_shingles bigint, node bigint, bands array<bigint>, sketch binary"), "sketches")
     nodes = stored(
-        sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.min(F.struct("id", "tag")).alias("holder"), F.first("n_shingles").alias("n"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
+        sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.min(F.struct("id", "tag")).alias("holder"), F.first("n_shingles").alias("n"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "nodes",
     )
 
-    keys = nodes.select("node", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
-    families = connected_components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))).select("node", F.col("component").alias("family"))
-    members = stored(families.join(nodes.select("node", "holder", "n", "copies"), "node"), "members")
+    members = stored(_families(nodes, percent).join(nodes.select("node", "holder", "n", "copies"), "node"), "members")
 
     totals = members.groupBy("family").agg(F.sum("n").alias("shingles"), F.count("*").alias("texts"))
-    blocks = F.ceil(F.greatest(F.col("shingles") / TASK_SHINGLES, F.col("texts") / TASK_TEXTS)).cast("int")
-    tasks = max(1, math.ceil((members.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
+    # Where two blocks meet, the table has a bit for each of their texts and shared shingles.
+    table = F.sqrt(F.col("shingles") / (4 * TABLE_BYTES) * F.col("texts"))
+    blocks = F.ceil(F.greatest(F.col("shingles") / TASK_SHINGLES, F.col("texts") / TASK_TEXTS, table)).cast("int")
+    tasks = max(1, math.ceil((members.agg(F.sum("n")).first()[0] or 0) / PACKED_SHINGLES))
     # Members grow with the corpus, so this join shuffles at every size instead of broadcasting them while they are few.
     members = members.join(totals.select("family", blocks.alias("blocks")), "family").hint("shuffle_merge")
     sets = (
