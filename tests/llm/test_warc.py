@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+from collections import Counter
+from pathlib import Path
 
 from triplake.llm.warc import archived_pages, read_archives, salvage, write_archives
 
@@ -40,6 +42,29 @@ def test_page_report(spark, data_dir):
     assert got == expected
 
 
+def test_files_are_bounded_by_bytes(spark, scratch):
+    texts = [f"{i} " + "x" * (200_000 if i % 50 == 0 else 9_000 if i % 7 == 0 else i % 90) for i in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").selectExpr("*", "'http://x' AS url").coalesce(1)
+    write_archives(df, f"{scratch}/b", file_bytes=100_000)
+    rows = read_archives(spark, f"{scratch}/b").collect()
+    assert sorted(r.payload.decode() for r in rows) == sorted(texts)
+    records = Counter(Path(r.path).name + Path(r.path).parent.name for r in rows)
+    files = list(Path(f"{scratch}/b").rglob("*.txt"))
+    assert len(files) == len(records) < 100
+    assert all(f.stat().st_size <= 100_000 or records[f.name + f.parent.name] == 1 for f in files)
+
+
+def test_repeated_and_null_ids(spark, scratch):
+    rows = [(1, "a"), (7, "a"), (7, "a"), (None, "a"), (None, "b"), (2, None), (3, "")]
+    write_archives(spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://x' AS url"), f"{scratch}/c")
+    got = Counter((r.headers["warc-record-id"], r.headers["warc-type"], r.headers.get("warc-refers-to")) for r in read_archives(spark, f"{scratch}/c").collect())
+    name = "<urn:x-page:{}>".format
+    assert got == {
+        (name(1), "revisit", name(7)): 1, (name(7), "response", None): 2, (name(""), "revisit", name(7)): 1,
+        (name(""), "response", None): 1, (name(2), "revisit", name(3)): 1, (name(3), "response", None): 1,
+    }
+
+
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert read_archives(spark, f"{scratch}/none").where("problem IS NULL").count() == 0

@@ -27,6 +27,8 @@ from triplake.session import fresh_folder
 RECORD_ID = "urn:x-page:"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 MAX_BROADCAST_PAYLOADS = 500_000
+#: Records in a file, if they are small.
+FILE_RECORDS = 5000
 ROWS = "path string, offset bigint, length bigint, problem string, headers map<string,string>, http_headers map<string,string>, payload binary"
 
 _BASE32_OF_CONV = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -39,7 +41,7 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", date: str = "1970-01-01T00:00:00Z", records_per_file: int = 5000
+    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", date: str = "1970-01-01T00:00:00Z", file_bytes: int = 128_000_000
 ) -> None:
     """Write one record per page to uncompressed archives in ``folder``.
 
@@ -47,7 +49,8 @@ def write_archives(
     with the payload; the others become revisits that refer to it and keep its
     length in their HTTP headers.  A null payload is an empty one.  Rows that
     repeat the largest id are all responses; null ids come last.  Line breaks in
-    an address are percent-encoded, a null address is the record's id.
+    an address are percent-encoded, a null address is the record's id.  A file holds
+    at most ``file_bytes``, or a single record.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("string").alias("name"), F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -79,13 +82,20 @@ def write_archives(
         "block",
     )
     # Every record ends with two line breaks, which the text writer puts after each row.
-    (
-        rows.withColumn("block", block)
-        .select(record.alias("value"))
-        .write.option("lineSep", "\r\n\r\n")
-        .option("maxRecordsPerFile", records_per_file)
-        .text(folder)
-    )
+    records = rows.withColumn("block", block).select(record.alias("value"))
+    records.withColumn("volume", _volume(F.octet_length("value") + 4, file_bytes)).write.partitionBy("volume").option("lineSep", "\r\n\r\n").text(folder)
+
+
+def _volume(size: Column, file_bytes: int) -> Column:
+    """The archive of a task's record, such that none grows beyond ``file_bytes``.
+
+    Records are told apart by size, each class up to twice as large as the one before.  As many
+    consecutive rows as records of a class fit into a file share that class's file.
+    """
+    size_class = F.greatest(F.lit(0), F.ceil(F.log2(size * FILE_RECORDS / F.lit(file_bytes)))).cast("int")
+    fitting = F.greatest(F.lit(1), F.floor(F.lit(FILE_RECORDS) / F.pow(F.lit(2), size_class)))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.concat_ws("-", size_class, F.floor(row / fitting))
 
 
 _RECORD_START = re.compile(b"WARC/|" + GZIP_MAGIC)
@@ -187,13 +197,13 @@ def _salvage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records and gaps of the archives under ``path``.
+    """Records and gaps of the archives under ``path`` and its subfolders.
 
     Records have a null ``problem``; gaps have the first failed check there and a
     null ``payload``.  Header names are in lower case.  One task holds a file at
     a time, so archives should stay below a few hundred megabytes.
     """
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_salvage_rows, ROWS)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content").mapInArrow(_salvage_rows, ROWS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
