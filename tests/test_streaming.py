@@ -1,6 +1,7 @@
 """Streaming loads: results equal the batch jobs, and a restart neither loses nor repeats rows."""
 
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from triplake.functions.contract import BRONZE_COLUMNS, REJECT_COLUMNS, REJECTED
 from triplake.operators.bronze import bronze_rows
 from triplake.plans.lake import Lake
 from triplake.plans.load import Loader, seed_lake
+from triplake.sources import tables
 from triplake.sources.raw import conform_layouts
 from triplake.sources.snapshot import Snapshot
 
@@ -42,6 +44,24 @@ def test_stream_results_equal_batch(spark, small):
         assert ok, (stream_job.__name__, msg)
 
 
+@pytest.fixture(scope="module")
+def in_folders(spark, small):
+    """The same tables, each stored as a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in (*tables.TRIP_LAYOUTS, tables.RAW_LISTING, tables.INGESTION_LOG):
+        spark.read.parquet(tables.table_path(small, name)).repartition(2).write.parquet(tables.table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.continuous_load,
+])
+def test_streams_read_tables_stored_as_folders(spark, small, in_folders, job):
+    got, want = job(spark, in_folders), job(spark, small)
+    ok, msg = same_rows(rows(got), rows(want))
+    assert rows(want) and ok, msg
+
+
 def test_restart_resumes_without_loss_or_repeats(spark, small, scratch):
     # Split one trip table into two files that land one after the other.
     table = pq.read_table(os.path.join(small, "yellow_trips.parquet"))

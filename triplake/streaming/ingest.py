@@ -44,18 +44,22 @@ PERIOD = ("dataset_year", "dataset_month")
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder of Parquet files of one layout, picked by a file-name glob."""
+    """Parquet data of one layout in a folder, picked by a name glob.
+
+    Each match is a file, or a table stored as a folder of part files.
+    """
 
     folder: str
     glob: str = "*.parquet"
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """Stream the folder's files; a batch takes all new ones unless a limit is given."""
-        schema = spark.read.option("pathGlobFilter", self.glob).parquet(self.folder).schema
-        stream = spark.readStream.schema(schema).option("pathGlobFilter", self.glob)
+        # In braces, a plain name is a pattern too: a stream takes a single file only through one.
+        path = f"{self.folder.rstrip('/')}/{{{self.glob}}}"
+        stream = spark.readStream.schema(spark.read.parquet(path).schema)
         if max_files_per_trigger is not None:
             stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-        return stream.parquet(self.folder)
+        return stream.parquet(path)
 
 
 def conformed_trip_stream(spark: SparkSession, sources: list[StreamSource], max_files_per_trigger: int | None = None) -> DataFrame:
