@@ -56,6 +56,7 @@ def in_folders(spark, small):
 @pytest.mark.parametrize("job", [
     jobs.continuous_load,
     jobs.streaming_bronze_ingest,
+    jobs.streaming_daily_fact,
 ])
 def test_streams_read_tables_stored_as_folders(spark, small, in_folders, job):
     got, want = job(spark, in_folders), job(spark, small)
