@@ -58,6 +58,7 @@ def in_folders(spark, small):
     jobs.streaming_bronze_ingest,
     jobs.streaming_daily_fact,
     jobs.streaming_file_arrivals,
+    jobs.streaming_hourly_fact,
 ])
 def test_streams_read_tables_stored_as_folders(spark, small, in_folders, job):
     got, want = job(spark, in_folders), job(spark, small)
