@@ -60,6 +60,7 @@ def in_folders(spark, small):
     jobs.streaming_file_arrivals,
     jobs.streaming_hourly_fact,
     jobs.streaming_reject_monitor,
+    jobs.streaming_silver_split,
 ])
 def test_streams_read_tables_stored_as_folders(spark, small, in_folders, job):
     got, want = job(spark, in_folders), job(spark, small)
