@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.contract import SILVER_COLUMNS
-from triplake.operators.running import with_previous, with_running_total
+from triplake.operators.running import with_running_total
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 DAY_MICROS = 86_400_000_000
@@ -82,12 +82,29 @@ def shared_ride_potential(silver: DataFrame, max_wait_seconds: float = MAX_WAIT_
     """
     zones = ["pulocationid", "dolocationid"]
     known = silver.where(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
-    trips = known.groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("entries"))
+    # The only shuffle of trips: all steps up to the days' chains group by these columns and more.
+    day = [*zones, "date"]
+    dealt = known.select(*SILVER_COLUMNS, F.to_date(PICKUP).alias("date")).repartition(*day)
+    trips = dealt.groupBy(*day, *[c for c in SILVER_COLUMNS if c not in zones]).agg(F.count(F.lit(1)).alias("entries"))
     # Trips with one pickup time are neighbours in any order, so their number is enough.
-    pickups = trips.groupBy(*zones, F.col(PICKUP).alias("at")).agg(F.count(F.lit(1)).alias("trips"))
-    pickups = with_previous(pickups.withColumn("date", F.to_date("at")), zones, "date", "at", "previous")
-    apart = F.coalesce(_micros(F.col("at")) - _micros(F.col("previous")) > F.lit(int(max_wait_seconds * 1_000_000)), F.lit(True))
-    chains = with_running_total(pickups.withColumn("starts", F.when(apart, 1).otherwise(0)), zones, "date", "at", "starts", "chain")
-    sizes = chains.groupBy(*zones, "chain").agg(F.sum("trips").alias("trips"))
-    totals = sizes.groupBy(*zones).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs"))
+    pickups = trips.groupBy(*day, F.col(PICKUP).alias("at")).agg(F.count(F.lit(1)).alias("trips"))
+
+    def apart(previous: Column) -> Column:
+        return F.coalesce(_micros(F.col("at")) - _micros(previous) > F.lit(int(max_wait_seconds * 1_000_000)), F.lit(True)).cast("int")
+
+    in_day = Window.partitionBy(*day).orderBy("at")
+    numbered = pickups.withColumn("starts", apart(F.lag("at").over(in_day))).withColumn("piece", F.sum("starts").over(in_day))
+    pieces = numbered.groupBy(*day, "piece").agg(F.min("at").alias("at"), F.max("at").alias("until"), F.sum("trips").alias("trips"))
+    # Only a day's first and last piece can go on over midnight; those between are whole chains.
+    whole_day = Window.partitionBy(*day)
+    pieces = pieces.withColumn("inner", (F.col("piece") > 1) & (F.col("piece") < F.max("piece").over(whole_day)))
+    place = F.when(F.col("inner"), 0).when(F.col("piece") == 1, 1).otherwise(2)
+    parts = pieces.groupBy(*day, place.alias("place")).agg(
+        F.min("at").alias("at"), F.max("until").alias("until"), F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("pairs"))
+    inner = parts.where("place = 0").select(*zones, "trips", "pairs")
+    by_time = Window.partitionBy(*zones).orderBy("at")
+    edges = parts.where("place > 0").withColumn("starts", apart(F.lag("until").over(by_time)))
+    chains = edges.withColumn("chain", F.sum("starts").over(by_time)).groupBy(*zones, "chain").agg(F.sum("trips").alias("trips"))
+    sizes = inner.unionByName(chains.select(*zones, "trips", F.floor(F.col("trips") / 2).alias("pairs")))
+    totals = sizes.groupBy(*zones).agg(F.sum("trips").alias("trips"), F.sum("pairs").alias("shared_pairs"))
     return totals.select(*zones, "trips", "shared_pairs", (F.col("shared_pairs") / F.col("trips")).alias("saved_share"))

@@ -1,7 +1,7 @@
-"""Running totals and predecessors over ordered rows too many for one task.
+"""Running totals over ordered rows too many for one task.
 
 Rows are ordered by a coarse bucket first and by their exact place second.  One small
-table with a row per bucket carries the total, or the last place, from bucket to
+table with a row per bucket carries the total from bucket to
 bucket; each bucket is then finished on its own.  The bucket must rise with the order.
 """
 
@@ -30,12 +30,3 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], bucket: str, order:
         "carried", F.coalesce(F.sum("carried").over(earlier), F.lit(0)))
     within = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return _with_carried(rows, keys, bucket, carried).withColumn(name, F.col("carried") + F.sum(value).over(within)).drop("carried")
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], bucket: str, order: str, name: str) -> DataFrame:
-    """Add ``name``: the ``order`` of the row before, per ``keys``; NULL for the first."""
-    by_bucket = Window.partitionBy(*keys).orderBy(bucket)
-    carried = rows.groupBy(*keys, bucket).agg(F.max(order).alias("carried")).withColumn("carried", F.lag("carried").over(by_bucket))
-    within = Window.partitionBy(*keys, bucket).orderBy(order)
-    return _with_carried(rows, keys, bucket, carried).withColumn(name, F.coalesce(F.lag(order).over(within), "carried")).drop("carried")
-
