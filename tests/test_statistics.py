@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import bronze_frame, bronze_row
 from triplake import jobs
-from triplake.operators import anomalies, cleanse, facts
+from triplake.operators import anomalies, cleanse, facts, models
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +110,24 @@ def test_anomalies_flag_planted_trips(spark):
     assert {r["trip_distance"] for r in flagged} >= {900.0}
     assert any(r["total_amount"] == -20.0 for r in flagged)
     assert len(flagged) <= 10
+
+
+@pytest.mark.parametrize("label, features, log_target", [
+    ("total_amount", models.FARE_FEATURES, False),
+])
+def test_no_task_trains_on_too_many_rows(spark, monkeypatch, label, features, log_target):
+    """Training rows that lie in one partition are dealt to several tasks."""
+    class Training(Exception):
+        pass
+
+    class Recorded:
+        def fit(self, rows):
+            raise Training(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+
+    monkeypatch.setattr(models, "_pipeline", lambda *args: Recorded())
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 20)
+    rows = [bronze_row(f"2023-01-01 08:{n % 60:02d}:00", "2023-01-01 09:30:00", distance=1.0 + n) for n in range(200)]
+    trips = models.trip_features(cleanse.silver(bronze_frame(spark, rows).coalesce(1)))
+    with pytest.raises(Training) as held:
+        models.evaluate_by_month(trips, trips, label, features, log_target=log_target)
+    assert sum(held.value.args[0]) == 200 and max(held.value.args[0]) <= 25
