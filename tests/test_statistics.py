@@ -114,6 +114,7 @@ def test_anomalies_flag_planted_trips(spark):
 
 @pytest.mark.parametrize("label, features, log_target", [
     ("total_amount", models.FARE_FEATURES, False),
+    ("duration_min", models.DURATION_FEATURES, True),
 ])
 def test_no_task_trains_on_too_many_rows(spark, monkeypatch, label, features, log_target):
     """Training rows that lie in one partition are dealt to several tasks."""
