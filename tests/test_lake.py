@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from triplake.functions.contract import TRIP_COLUMNS
 from triplake.plans.housekeeping import data_files, merge_small_files, remove_leftovers
@@ -559,3 +560,27 @@ def test_housekeeping_leaves_a_stream_able_to_take_its_last_batch_back(spark, la
     assert merge_small_files(lake) == remove_leftovers(lake) == 0
     lake.take_back("batch-7")
     assert layer_rows(lake, "bronze") == before
+
+
+@pytest.fixture()
+def trips_stay(monkeypatch):
+    """Fails a test that deals trips out to other tasks; small tables may be dealt."""
+    def only_small(method):
+        def checked(rows, *args):
+            assert "tpep_pickup_datetime" not in rows.columns
+            return method(rows, *args)
+        return checked
+
+    for name in ("hint", "repartition"):
+        monkeypatch.setattr(DataFrame, name, only_small(getattr(DataFrame, name)))
+
+
+def test_small_files_are_merged_without_a_shuffle_of_trips(spark, landing, scratch, trips_stay):
+    landing.put("trips_2023-01.parquet", trips(1, 40), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild(stages=("bronze",))
+    half = [lake.write(of_layer(lake.read("bronze").where(F.col("pulocationid") % 2 == n), "bronze"), dealt=True) for n in range(2)]
+    lake.publish({"bronze": {(2023, 1): tuple(half)}})
+    before = layer_rows(lake, "bronze")
+    assert merge_small_files(lake) == 1 and len(lake.read("bronze").inputFiles()) == 1
+    assert layer_rows(lake, "bronze") == before

@@ -80,10 +80,10 @@ class ContinuousLoad:
         released = of_files(lake.read(PARKED_TABLE).where(period_filter(months)), new_files, "left_semi")
         ready = of_files(trips, known, "left_semi").unionByName(released)
 
-        changes["bronze"] = lake.write(of_layer(to_bronze(ready), "bronze"), label)
+        changes["bronze"] = lake.write_trips(of_layer(to_bronze(ready), "bronze"), label)
         layer = F.when(F.col(OUTCOME) == VALID_OUTCOME, F.lit("silver")).otherwise(F.lit("rejects")).alias(LAYER)
         split = cleanse.split(lake.rows_of("bronze", changes["bronze"])).select("*", layer).drop(OUTCOME)
-        changes["silver"] = changes["rejects"] = lake.write(split, label)
+        changes["silver"] = changes["rejects"] = lake.write_trips(split, label)
         cube = facts.gold_cube(facts.trip_metrics(lake.rows_of("silver", changes["silver"])))
         shares = cube.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
         changes[SHARES_TABLE] = lake.write(of_layer(shares, SHARES_TABLE), label)
