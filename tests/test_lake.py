@@ -584,3 +584,11 @@ def test_small_files_are_merged_without_a_shuffle_of_trips(spark, landing, scrat
     before = layer_rows(lake, "bronze")
     assert merge_small_files(lake) == 1 and len(lake.read("bronze").inputFiles()) == 1
     assert layer_rows(lake, "bronze") == before
+
+
+def test_a_refresh_after_a_stop_shuffles_no_trips(spark, landing, scratch, trips_stay):
+    landing.put("trips_2023-01.parquet", trips(1, 40), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).refresh(stages=("bronze",))
+    landing.loader(lake).refresh()
+    assert lake.read("bronze").count() == 40 == lake.read("silver").count() + lake.read("rejects").count()
