@@ -592,3 +592,14 @@ def test_a_refresh_after_a_stop_shuffles_no_trips(spark, landing, scratch, trips
     landing.loader(lake).refresh(stages=("bronze",))
     landing.loader(lake).refresh()
     assert lake.read("bronze").count() == 40 == lake.read("silver").count() + lake.read("rejects").count()
+
+
+def test_an_overwrite_of_trips_that_fails_shuffles_none_and_keeps_the_old(spark, landing, scratch, trips_stay):
+    landing.put("trips_2023-01.parquet", trips(1, 40), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild(stages=("bronze",))
+    before = layer_rows(lake, "bronze")
+    fails = F.when(F.col("pulocationid") > 0, F.raise_error(F.lit("made up for the test"))).otherwise(F.lit(True)).cast("boolean")
+    with pytest.raises(Exception, match="made up for the test"):
+        lake.replace([of_layer(lake.read("bronze").where(fails), "bronze")], ["bronze"], trips=True)
+    assert layer_rows(lake, "bronze") == before
