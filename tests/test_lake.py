@@ -603,3 +603,13 @@ def test_an_overwrite_of_trips_that_fails_shuffles_none_and_keeps_the_old(spark,
     with pytest.raises(Exception, match="made up for the test"):
         lake.replace([of_layer(lake.read("bronze").where(fails), "bronze")], ["bronze"], trips=True)
     assert layer_rows(lake, "bronze") == before
+
+
+def test_withdrawing_files_shuffles_no_trips(spark, landing, scratch, trips_stay):
+    for name, number in (("trips_2023-01.parquet", 40), ("more_2023-01.parquet", 30)):
+        landing.put(name, trips(1, number), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild()
+    later = landing.loader(lake)
+    later.manifest = later.manifest.where("file_name NOT LIKE 'more%'")
+    assert later.withdraw_deleted() == [(2023, 1)] and lake.read("bronze").count() == 40
