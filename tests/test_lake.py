@@ -613,3 +613,16 @@ def test_withdrawing_files_shuffles_no_trips(spark, landing, scratch, trips_stay
     later = landing.loader(lake)
     later.manifest = later.manifest.where("file_name NOT LIKE 'more%'")
     assert later.withdraw_deleted() == [(2023, 1)] and lake.read("bronze").count() == 40
+
+
+def test_a_rebuild_after_a_failed_overwrite_stores_trips_once(spark, landing, scratch, monkeypatch):
+    monkeypatch.setattr("triplake.plans.lake.FILE_BYTES", 100_000)
+    for name in ("trips_2023-01.parquet", "more_2023-01.parquet"):
+        landing.put(name, trips(1, 200), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild(stages=("bronze",))
+    fails = F.raise_error(F.lit("made up for the test")).cast("boolean")
+    with pytest.raises(Exception, match="made up for the test"):
+        lake.replace([of_layer(lake.read("bronze").where(fails), "bronze")], ["bronze"], trips=True)
+    landing.loader(lake).full_rebuild(stages=("bronze",))
+    assert lake.read("bronze").count() == 400 and len(lake.read("bronze").inputFiles()) == 2
