@@ -586,6 +586,19 @@ def test_small_files_are_merged_without_a_shuffle_of_trips(spark, landing, scrat
     assert layer_rows(lake, "bronze") == before
 
 
+def test_only_small_files_of_a_load_are_stored_again(spark, landing, scratch, monkeypatch):
+    landing.put("trips_2023-01.parquet", trips(1, 4000), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild(stages=("bronze",))
+    before = layer_rows(lake, "bronze")
+    rows = of_layer(lake.read("bronze"), "bronze").repartition(6).checkpoint()
+    for file_bytes, files in ((3 * sum(f.bytes for f in data_files(lake).collect()), 6), (2**30, 1)):
+        monkeypatch.setattr("triplake.plans.lake.FILE_BYTES", file_bytes)
+        lake.replace([rows], ["bronze"], trips=True)
+        assert len(lake.read("bronze").inputFiles()) == files
+        assert layer_rows(lake, "bronze") == before
+
+
 def test_a_refresh_after_a_stop_shuffles_no_trips(spark, landing, scratch, trips_stay):
     landing.put("trips_2023-01.parquet", trips(1, 40), "mixed_case")
     lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
