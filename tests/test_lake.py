@@ -639,3 +639,15 @@ def test_a_rebuild_after_a_failed_overwrite_stores_trips_once(spark, landing, sc
         lake.replace([of_layer(lake.read("bronze").where(fails), "bronze")], ["bronze"], trips=True)
     landing.loader(lake).full_rebuild(stages=("bronze",))
     assert lake.read("bronze").count() == 400 and len(lake.read("bronze").inputFiles()) == 2
+
+
+def test_withdrawing_a_file_stores_the_other_trips_once(spark, landing, scratch, monkeypatch):
+    monkeypatch.setattr("triplake.plans.lake.FILE_BYTES", 100_000)
+    for name in ("trips_2023-01.parquet", "more_2023-01.parquet", "gone_2023-01.parquet"):
+        landing.put(name, trips(1, 200), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild()
+    later = landing.loader(lake)
+    later.manifest = later.manifest.where("file_name NOT LIKE 'gone%'")
+    assert later.withdraw_deleted() == [(2023, 1)] and lake.read("bronze").count() == 400
+    assert len(lake.read("bronze").inputFiles()) > 1
