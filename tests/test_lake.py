@@ -662,3 +662,15 @@ def test_a_refresh_after_a_stop_stores_trips_in_files_of_fair_size_once(spark, l
     monkeypatch.setattr("triplake.plans.lake.FILE_BYTES", 40 * small)
     landing.loader(lake).refresh()
     assert layer_rows(lake, "bronze") == before and len(lake.read("bronze").inputFiles()) == 2
+
+
+def test_withdrawing_a_file_leaves_files_of_fair_size_as_they_were_written(spark, landing, scratch, monkeypatch):
+    for name in ("trips_2023-01.parquet", "more_2023-01.parquet", "gone_2023-01.parquet"):
+        landing.put(name, trips(1, 200), "mixed_case")
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    landing.loader(lake).full_rebuild()
+    later = landing.loader(lake)
+    later.manifest = later.manifest.where("file_name NOT LIKE 'gone%'")
+    monkeypatch.setattr("triplake.plans.lake.FILE_BYTES", 40 * min(f.bytes for f in data_files(lake).where("table_name = 'bronze'").collect()))
+    assert later.withdraw_deleted() == [(2023, 1)] and lake.read("bronze").count() == 400
+    assert len(lake.read("bronze").inputFiles()) == 2
