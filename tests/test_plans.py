@@ -102,3 +102,13 @@ def test_shared_aggregates_read_the_trips_once(spark, small, name):
 def test_period_reports_filter_files_at_the_scan(spark, small, name):
     scans = [line for line in plan(getattr(jobs, name)(spark, small)).splitlines() if "yellow_trips" in line]
     assert scans and all("StringEndsWith(source_file,2023-01.parquet)" in s for s in scans)
+
+
+def test_withdrawn_files_are_counted_in_their_periods_only(spark, small):
+    counted = jobs.withdraw_deleted_files(spark, small)
+    affected = {(r["dataset_year"], r["dataset_month"]) for r in counted.collect()}
+    lines = counted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [above for above, line in zip(lines, lines[1:]) if "Relation " in line]
+    assert affected and len(filters) == 12  # six tables, before and after
+    for line in filters:
+        assert "Filter" in line and all(f"= {year})" in line and f"= {month})" in line for year, month in affected), line
