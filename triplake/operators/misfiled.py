recover_misfiled_trips: pick misfiled trips once and stop shuffling valid ones

Symptom: The raw trips were scanned seven times, and a hash of every valid trip was shuffled twice.
Evidence: On 0.01 GB the query read 2,979,340 rows, seven times its 425,600 trips. Sizing a broadcast ran three of the scans, which the result then ran again.
Fix: Misfiled trips are picked once and kept in the shared folder. Their hashes are broadcast to a single scan of the valid trips. Above two million hashes, a shuffle of hashes alone first finds those on both sides, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 522 s, shuffle 1.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 2.18 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 305 -> 81 MB; at 6 GB of input CPU 5723 -> 2275 s, shuffle 6.58 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 32.63 -> 13.06 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 372 -> 476 MB; with hot keys, at 1 GB of input CPU 1124 -> 554 s, shuffle 1.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 2.17 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 305 -> 81 MB.

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from triplake.functions import labels
 from triplake.functions.contract import SILVER_COLUMNS, TRIP_COLUMNS
 from triplake.operators.audits import canonical
-from triplake.operators.joins import bounded_broadcast
+from triplake.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 PERIOD = ["dataset_year", "dataset_month"]
 
 
-def recover_misfiled(bronze: DataFrame, silver: DataFrame, rejects: DataFrame) -> DataFrame:
+def recover_misfiled(bronze: DataFrame, silver: DataFrame, rejects: DataFrame,
+                     max_hashes: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Trips rejected only for their file's month, as valid trips of the month they took place in.
 
     A trip is recovered if bronze has that month and its valid trips do not already
@@ -21,12 +22,13 @@ def recover_misfiled(bronze: DataFrame, silver: DataFrame, rejects: DataFrame) -
     trip is judged alone, so repeats stay repeated.  ``filed_year`` and ``filed_month``
     tell which file it came in.
 
-    Trips meet by a 64-bit hash first: only hashes are shuffled, and only trips whose
-    hash occurs on both sides are compared in full.
+    Misfiled trips are picked once and kept in the shared folder.  Their 64-bit hashes are
+    broadcast, and only valid trips with one of them are compared in full.  If there are
+    more than ``max_hashes``, a shuffle of hashes alone first finds those that occur on
+    both sides.
     """
     # A trip as one value: structs are equal where all their fields are, NULL and NaN included.
     trip = F.struct(*TRIP_COLUMNS).alias("trip")
-    keys = [*PERIOD, "digest"]
 
     def digest(rows: DataFrame) -> Column:
         return F.xxhash64(*[canonical(rows, c) for c in TRIP_COLUMNS]).alias("digest")
@@ -35,10 +37,12 @@ def recover_misfiled(bronze: DataFrame, silver: DataFrame, rejects: DataFrame) -
     misfiled = rejects.where(F.col("reject_reasons") == F.array(F.lit("outside_period"))).select(
         F.col("pickup_year").alias("dataset_year"), F.col("pickup_month").alias("dataset_month"), digest(rejects), trip,
         F.col("dataset_year").alias("filed_year"), F.col("dataset_month").alias("filed_month"),
-    ).join(loaded, PERIOD, "left_semi")
-    on_both = silver.select(*PERIOD, digest(silver)).join(misfiled.select(*keys), keys, "left_semi").distinct()
-    held = silver.select(*PERIOD, digest(silver), trip).join(bounded_broadcast(on_both), keys, "left_semi")
-    recovered = misfiled.join(held, [*keys, "trip"], "left_anti").select(
+    ).join(loaded, PERIOD, "left_semi").checkpoint(eager=True)
+    hashes = misfiled.select("digest").distinct()
+    if hashes.count() > max_hashes:
+        hashes = silver.select(digest(silver)).join(hashes, "digest", "left_semi").distinct().checkpoint(eager=True)
+    held = silver.select(*PERIOD, digest(silver), trip).join(bounded_broadcast(hashes), "digest", "left_semi")
+    recovered = misfiled.join(held, [*PERIOD, "digest", "trip"], "left_anti").select(
         "trip.*", *PERIOD, F.col("dataset_year").alias("pickup_year"), F.col("dataset_month").alias("pickup_month"),
         F.lit(0).alias("is_pickup_outside_dataset"), "filed_year", "filed_month")
     return labels.with_labels(recovered).select(*SILVER_COLUMNS, "filed_year", "filed_month")
