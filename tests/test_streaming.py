@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
+from tests.rows import bronze_frame, bronze_row, ts
 from triplake import jobs, streaming
 from triplake.functions.contract import BRONZE_COLUMNS, REJECT_COLUMNS, REJECTED_OUTCOME
 from triplake.operators.bronze import bronze_rows
@@ -212,3 +213,30 @@ def test_continuous_load_equals_a_full_load_in_any_order(spark, small, scratch,
     assert ok, msg
     ok, msg = same_rows(rows(load.lake.period_totals()), rows(full.period_totals()))
     assert ok, msg
+
+
+def test_a_batch_stores_listed_and_waiting_trips_in_one_write(spark, scratch):
+    may, june = (f"/landing/drop_1/trips_2023-0{month}.parquet" for month in (5, 6))
+
+    def trips_of(path, *rows):
+        return bronze_frame(spark, [*rows]).withColumn("source_file", F.lit(path).cast("string"))
+
+    def listing(*paths):
+        return spark.createDataFrame([(p, p.rsplit("/", 1)[1], 1, ts("2023-07-01 00:00:00")) for p in paths],
+                                     "file_path string, file_name string, file_size bigint, file_mod_time timestamp")
+
+    def stored(table):
+        return sorted((r.dataset_month, r.pickup_month or 0) for r in lake.read(table).collect())
+
+    in_may, in_june = (bronze_row(f"2023-0{month}-01 08:00:00", f"2023-0{month}-01 08:30:00") for month in (5, 6))
+    without_times = bronze_row(None, None, distance=None)
+    trips = trips_of(may, in_may, in_may, without_times).union(trips_of(june, in_june, without_times)).union(trips_of(None, in_may))
+    lake = seed_lake(Lake(spark, os.path.join(scratch, "lake")))
+    load = streaming.ContinuousLoad(lake, "/landing/")
+    load.add_batch(streaming.arrivals(trips, listing(may, may)), 0)
+    assert stored("bronze") == [(5, 0), (5, 5), (5, 5)]
+    assert [r.source_file for r in lake.read("parked_trips").collect()] == [june] * 2
+    assert lake.loads("parked_trips", (2023, 6)) == lake.loads("bronze", (2023, 5))
+    load.add_batch(streaming.arrivals(trips.limit(0), listing(june)), 1)
+    assert stored("bronze") == [(5, 0), (5, 5), (5, 5), (6, 0), (6, 6)]
+    assert stored("silver") == [(5, 5), (5, 5), (6, 6)] and stored("rejects") == [(5, 0), (6, 0)]

continuous_load: deal the trips of a batch to bronze and parked trips in one write

Symptom: Each batch of the stream was read three times: for its listing rows, for trips that wait for their file, and for trips that go to bronze.
Evidence: On 0.01 GB, three stages each read all 425,628 rows of the batch. The one that looked for waiting trips found none and wrote nothing.
Fix: One read marks which trips have a listed file, and one write stores them as bronze or as parked trips. Parked trips are no longer shuffled before they are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 929 -> 1114 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.58 GB, longest task 27 -> 56 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 5795 -> 4449 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 33.87 -> 27.36 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 1283 -> 1071 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.58 GB, longest task 34 -> 55 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -72,15 +72,19 @@ class ContinuousLoad:
         trips = named.where(is_landed(self.landing_root) & has_valid_period("file_name")).select(
             *TRIP_COLUMNS, SOURCE_FILE, *[part.alias(name) for name, part in zip(PERIOD, valid_name_period("file_name"))])
 
-        def of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
-            return rows.join(bounded_broadcast(files.select(F.col("file_path").alias(SOURCE_FILE))), SOURCE_FILE, how)
+        def paths(files: DataFrame) -> DataFrame:
+            return files.select(F.col("file_path").alias(SOURCE_FILE))
 
-        changes[PARKED_TABLE] = lake.write(of_layer(of_files(trips, known, "left_anti"), PARKED_TABLE), label)
         months = [(r[0], r[1]) for r in new_files.select(*PERIOD).distinct().collect()]
-        released = of_files(lake.read(PARKED_TABLE).where(period_filter(months)), new_files, "left_semi")
-        ready = of_files(trips, known, "left_semi").unionByName(released)
+        released = lake.read(PARKED_TABLE).where(period_filter(months)).join(bounded_broadcast(paths(new_files)), SOURCE_FILE, "left_semi")
+        # One read of the batch deals its trips to bronze and to the parked ones; only the latter keep their path.
+        listed = paths(known).distinct().withColumn("is_listed", F.lit(True))
+        arrived = trips.join(bounded_broadcast(listed), SOURCE_FILE, "left").withColumn(
+            SOURCE_FILE, F.when(F.col("is_listed").isNull(), path)).drop("is_listed")
+        dealt = to_bronze(arrived.unionByName(released.withColumn(SOURCE_FILE, F.lit(None).cast("string"))), keep_source=True)
+        waits = F.when(path.isNull(), F.lit("bronze")).otherwise(F.lit(PARKED_TABLE)).alias(LAYER)
+        changes["bronze"] = changes[PARKED_TABLE] = lake.write_trips(dealt.select("*", waits), label)
 
-        changes["bronze"] = lake.write_trips(of_layer(to_bronze(ready), "bronze"), label)
         layer = F.when(F.col(OUTCOME) == VALID_OUTCOME, F.lit("silver")).otherwise(F.lit("rejects")).alias(LAYER)
         split = cleanse.split(lake.rows_of("bronze", changes["bronze"])).select("*", layer).drop(OUTCOME)
         changes["silver"] = changes["rejects"] = lake.write_trips(split, label)
