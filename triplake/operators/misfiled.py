recover_misfiled_trips: broadcast at most 100,000 hashes of misfiled trips

Symptom: The hashes of misfiled trips that every task receives grew with the trips, up to two million of them.
Evidence: On 0.11 GB, 4 MB were broadcast at once, against 2 MB on 0.01 GB.
Fix: Above 100,000 hashes, those that valid trips have too are found first by a join of hashes alone, and only these are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 522 s, shuffle 1.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 2.18 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 305 -> 81 MB; at 6 GB of input CPU 5723 -> 2275 s, shuffle 6.58 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 32.63 -> 13.06 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 372 -> 476 MB; with hot keys, at 1 GB of input CPU 1124 -> 554 s, shuffle 1.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 2.17 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 305 -> 81 MB.

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from triplake.functions import labels
 from triplake.functions.contract import SILVER_COLUMNS, TRIP_COLUMNS
 from triplake.operators.audits import canonical
-from triplake.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from triplake.operators.joins import bounded_broadcast
 
 PERIOD = ["dataset_year", "dataset_month"]
 
+# Most hashes of misfiled trips that are broadcast.  They take less than 10 MB, the size up to
+# which Spark broadcasts by default.
+MAX_HASHES = 100_000
+
 
 def recover_misfiled(bronze: DataFrame, silver: DataFrame, rejects: DataFrame,
-                     max_hashes: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     max_hashes: int = MAX_HASHES) -> DataFrame:
     """Trips rejected only for their file's month, as valid trips of the month they took place in.
 
     A trip is recovered if bronze has that month and its valid trips do not already
